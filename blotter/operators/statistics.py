@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
+from blotter.functions.parsing import col_of
 from blotter.functions.distributions import (
     chi2_2_upper_tail, f_upper_tail, kurtosis_z, skew_z, t_quantile, t_two_sided_p,
 )
@@ -22,12 +23,12 @@ from blotter.functions.distributions import (
 
 def pearson(x, y) -> Column:
     """Pearson r over rows where both are non-NULL; NULL for under two pairs or a constant side."""
-    x, y = F.col(x).cast("double"), F.col(y).cast("double")
+    x, y = col_of(x).cast("double"), col_of(y).cast("double")
     return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
 
 
 def pairs(x, y) -> Column:
-    return F.regr_count(F.col(y).cast("double"), F.col(x).cast("double"))
+    return F.regr_count(col_of(y).cast("double"), col_of(x).cast("double"))
 
 
 @F.pandas_udf(T.DoubleType())

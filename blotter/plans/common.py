@@ -67,3 +67,24 @@ COMPLAINTS_CTE = (
     "c AS (SELECT *, " + LEVEL_SQL + " AS lvl, " + mdy_sql("rpt_dt") + " AS rdate, "
     + EVENT_DATE_SQL + " AS edate FROM complaints)"
 )
+
+
+def t_test_p_sql(r: str, n: str) -> str:
+    """Two-sided p of the t test of correlation ``r`` = 0 over ``n`` pairs (DuckDB).
+
+    Uses the finite series for integer degrees of freedom (Abramowitz and
+    Stegun 26.7.3-4) with theta = asin(|r|), written independently of the
+    incomplete-beta evaluation the jobs use.
+    """
+    df = f"({n} - 2)"
+    th = f"asin(abs({r}))"
+    even = (f"sin({th}) * (1 + coalesce(list_sum(list_transform(range(1, {df} // 2), "
+            f"lambda k: exp(lgamma(k + 0.5) - lgamma(k + 1)) / sqrt(pi()) "
+            f"* pow(cos({th}), 2 * k))), 0))")
+    odd = (f"2 / pi() * ({th} + sin({th}) * cos({th}) * (1 + coalesce(list_sum(list_transform("
+           f"range(1, ({df} - 1) // 2), lambda k: sqrt(pi()) / 2 * exp(lgamma(k + 1) - "
+           f"lgamma(k + 1.5)) * pow(cos({th}), 2 * k))), 0)))")
+    return (f"CASE WHEN {n} < 3 OR {r} IS NULL THEN NULL WHEN abs({r}) >= 1 THEN 0.0 "
+            f"WHEN {df} = 1 THEN 1 - 2 * {th} / pi() "
+            f"WHEN {df} % 2 = 0 THEN greatest(0.0, least(1.0, 1 - {even})) "
+            f"ELSE greatest(0.0, least(1.0, 1 - {odd})) END")

@@ -10,7 +10,7 @@ from blotter.operators.statistics import (
     ols_diagnostics, ols_fit_summary, pairs, pearson, per_group,
 )
 from blotter.operators.typed import typed_inspections
-from blotter.plans.common import COMPLAINTS_CTE, mdy_sql
+from blotter.plans.common import COMPLAINTS_CTE, mdy_sql, t_test_p_sql
 from blotter.plans.reports import level_counts
 from blotter.session import new_output_dir
 from blotter.sources import tables
@@ -158,3 +158,8 @@ RESTAURANT_CRIME_PANEL_SQL = (
     "WHERE c.year IN (SELECT year FROM opens)) "
     "SELECT level, borough, year, crimes, restaurants, "
     "restaurants - avg(restaurants) OVER (PARTITION BY level) AS restaurants_centered FROM p")
+RESTAURANT_CRIME_CORRELATION_BY_BOROUGH_SQL = (
+    f"WITH panel AS ({RESTAURANT_CRIME_PANEL_SQL}), s AS (SELECT level, borough, count(*) AS pairs, "
+    "CASE WHEN count(*) < 2 OR var_pop(crimes) = 0 OR var_pop(restaurants) = 0 THEN NULL "
+    "ELSE corr(crimes, restaurants) END AS r FROM panel GROUP BY 1, 2) "
+    f"SELECT level, borough, pairs, r, {t_test_p_sql('r', 'pairs')} AS p_value FROM s")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from blotter.functions.parsing import INTEGER_TEXT, col_of
 
@@ -49,14 +49,24 @@ def raw(c) -> Column:
     return F.coalesce(col_of(c), F.lit(""))
 
 
-def _parts(c, sep: str, n: int):
-    """Integer parts of ``c`` split at ``sep`` when there are exactly ``n``."""
-    parts = F.split(raw(c), sep)
-    pieces = [F.get(parts, i) for i in range(n)]
-    shaped = F.size(parts) == n
-    for p in pieces:
-        shaped = shaped & F.coalesce(p.rlike(INTEGER_TEXT), F.lit(False))
-    return shaped, [p.try_cast("bigint") for p in pieces]
+# Dates and times are split into integer parts once per row, in a projection
+# of their own (see ``with_parts``); the rules then read the parts column.
+PARTS_PREFIX = "_parts_"
+
+
+def parts_column(c: str) -> str:
+    return PARTS_PREFIX + c
+
+
+def split_parts(c, sep: str, n: int) -> Column:
+    """Text parts of ``c`` split at ``sep`` when it is exactly ``n`` integers, else NULL."""
+    v = raw(c)
+    shape = "^" + sep.join([INTEGER_TEXT.strip("^$")] * n) + "$"
+    return F.when(v.rlike(shape), F.split(v, sep))
+
+
+def _part(c, i: int) -> Column:
+    return F.get(F.col(parts_column(c)), i).try_cast("bigint")
 
 
 def _within(v: Column, lo, hi) -> Column:
@@ -65,13 +75,13 @@ def _within(v: Column, lo, hi) -> Column:
 
 def date_status(c, years=DATE_YEARS) -> Column:
     """``m/d/y`` with integer parts; month, day and year in range (no calendar check)."""
-    shaped, (m, d, y) = _parts(c, "/", 3)
+    m, d, y = (_part(c, i) for i in range(3))
     ok = _within(m, 1, 12) & _within(d, 1, 31) & _within(y, years[0], years[1])
-    return F.when(~shaped, NULL).when(ok, VALID).otherwise(INVALID)
+    return F.when(F.col(parts_column(c)).isNull(), NULL).when(ok, VALID).otherwise(INVALID)
 
 
 def date_order_key(c) -> Column:
-    _, (m, d, y) = _parts(c, "/", 3)
+    m, d, y = (_part(c, i) for i in range(3))
     return y * 10000 + m * 100 + d
 
 
@@ -84,9 +94,9 @@ def later_date_status(c, start, years=DATE_YEARS) -> Column:
 
 
 def time_status(c) -> Column:
-    shaped, (h, m, s) = _parts(c, ":", 3)
-    ok = _within(h, 0, 23) & _within(m, 0, 59) & _within(s, 0, 59)
-    return F.when(~shaped, NULL).when(ok, VALID).otherwise(INVALID)
+    h, m, sec = (_part(c, i) for i in range(3))
+    ok = _within(h, 0, 23) & _within(m, 0, 59) & _within(sec, 0, 59)
+    return F.when(F.col(parts_column(c)).isNull(), NULL).when(ok, VALID).otherwise(INVALID)
 
 
 def code_status(c, digits: int = 3) -> Column:
@@ -132,6 +142,25 @@ class Rule:
     status: Callable[[], Column]
 
 
+# Fields read as three integer parts, with their separator.
+PARTED_FIELDS = {
+    "cmplnt_fr_dt": "/", "cmplnt_to_dt": "/", "rpt_dt": "/",
+    "cmplnt_fr_tm": ":", "cmplnt_to_tm": ":",
+}
+
+
+def with_parts(df: DataFrame) -> DataFrame:
+    """Add the split integer parts of every date and time field.
+
+    Kept as its own projection: each parts column is read several times by
+    the rules, so the optimizer does not inline it, and each field is split
+    once per row instead of once per reference.
+    """
+    present = [c for c in PARTED_FIELDS if c in df.columns]
+    return df.select("*", *[split_parts(c, PARTED_FIELDS[c], 3).alias(parts_column(c))
+                            for c in present])
+
+
 def complaint_rules() -> list[Rule]:
     """The 22 checked complaint columns in extract order (the id is not checked)."""
     return [

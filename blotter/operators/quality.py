@@ -4,22 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from blotter.functions.quality import STATUSES, Rule, complaint_rules, raw
+from blotter.functions.quality import STATUSES, Rule, complaint_rules, raw, with_parts
 
 
 def annotate_cells(raw_df: DataFrame, rules: list[Rule] | None = None,
                    key: str = "cmplnt_num") -> DataFrame:
     """One row per input row and checked column with its value, base type and status.
 
-    The 22 cells of a row are built as one array and expanded in place, so the
-    labelling is a narrow step with no shuffle.
+    Values and statuses are computed once per row, then ``unpivot`` turns the
+    22 (value, status) pairs into rows with an Expand step: a narrow,
+    code-generated operation with no shuffle.
     """
     rules = rules or complaint_rules()
-    cells = F.array(*[
-        F.struct(F.lit(r.column).alias("column_name"), raw(r.column).alias("value"),
-                 F.lit(r.base_type).alias("base_type"), r.status().alias("status"))
-        for r in rules])
-    return raw_df.select(F.col(key), F.inline(cells))
+    flat = with_parts(raw_df).select(
+        F.col(key), *[raw(r.column).alias(f"v{i}") for i, r in enumerate(rules)],
+        *[r.status().alias(f"s{i}") for i, r in enumerate(rules)])
+    paired = flat.select(key, *[F.struct(F.col(f"v{i}").alias("value"),
+                                         F.col(f"s{i}").alias("status")).alias(r.column)
+                                for i, r in enumerate(rules)])
+    long = paired.unpivot([key], [r.column for r in rules], "column_name", "cell")
+    base_types = F.create_map(*[x for r in rules for x in (F.lit(r.column), F.lit(r.base_type))])
+    return long.select(key, "column_name", F.col("cell.value").alias("value"),
+                       F.element_at(base_types, F.col("column_name")).alias("base_type"),
+                       F.col("cell.status").alias("status"))
 
 
 def status_counts(raw_df: DataFrame, rules: list[Rule] | None = None,
@@ -33,7 +40,8 @@ def status_counts(raw_df: DataFrame, rules: list[Rule] | None = None,
     """
     rules = rules or complaint_rules()
     by = by or []
-    statuses = raw_df.select(*by, *[r.status().alias(f"s{i}") for i, r in enumerate(rules)])
+    statuses = with_parts(raw_df).select(*by, *[r.status().alias(f"s{i}")
+                                                for i, r in enumerate(rules)])
     group_names = statuses.columns[:len(by)]
     sums = [F.count_if(F.col(f"s{i}") == s).alias(f"n{i}_{s}")
             for i in range(len(rules)) for s in STATUSES]

@@ -10,8 +10,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI mode stays on (all parsing uses try_*),
 # dates are compared in UTC, and adaptive execution re-plans joins, coalesces
-# small shuffle partitions and splits skewed ones at run time.
+# small shuffle partitions and splits skewed ones at run time.  Generated
+# methods above the JVM's 8000-byte JIT limit would run interpreted, so
+# whole-stage code generation falls back to split per-expression code beyond
+# it (the quality rules produce such methods).
 DEFAULT_CONF = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -22,21 +22,22 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, partitions: dict,
-                      files_per_folder: int = 8) -> DataFrame:
+                      max_records_per_file: int = 5_000_000) -> DataFrame:
     """Save ``df`` in one folder per value of each partition expression.
 
     The partition values are copies of existing columns (``partitions`` maps a
     folder key name to a Column), so the data files keep every column exactly:
     an empty text and a null would otherwise share one folder name.
-    Rows are shuffled by the partition values plus a hash of the whole row cut
-    into ``files_per_folder`` slices, so a large folder is written by several
-    tasks instead of one, and a small one still gets few files.  The hash is
-    deterministic, so a recomputed task sends every row to the same place.
+
+    The write is narrow: every task writes its own rows into the folders they
+    belong to, sorting them by folder first, so nothing is shuffled and the
+    write keeps the parallelism of the input however few folders there are
+    (a handful of hot folders would otherwise pin the whole output on a
+    handful of tasks).  ``max_records_per_file`` bounds the size of one file.
     """
     names = list(partitions)
     staged = df.select("*", *[c.alias(n) for n, c in partitions.items()])
-    slice_of = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_folder))
-    (staged.repartition(*[F.col(n) for n in names], slice_of)
-     .write.mode("errorifexists").partitionBy(*names).parquet(path))
+    (staged.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
+     .partitionBy(*names).parquet(path))
     back = df.sparkSession.read.option("basePath", path).parquet(path)
     return back.select(*df.columns)

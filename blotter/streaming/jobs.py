@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blotter.functions.calendar import event_date
 from blotter.functions.parsing import mdy_date, text_key
-from blotter.functions.quality import STATUSES, complaint_rules
+from blotter.functions.quality import STATUSES, complaint_rules, with_parts
 from blotter.operators.spatial import assign_neighborhood
 from blotter.operators.typed import normalize_complaints, typed_inspections
 from blotter.plans.neighborhoods import located_complaints
@@ -74,7 +74,7 @@ def quality_profile_stream(spark: SparkSession, landing: str, checkpoint: str, s
     """
     rules = complaint_rules()
     rows = complaint_stream(spark, landing, files_per_batch)
-    statuses = rows.select(*[r.status().alias(f"s{i}") for i, r in enumerate(rules)])
+    statuses = with_parts(rows).select(*[r.status().alias(f"s{i}") for i, r in enumerate(rules)])
     sums = statuses.agg(*[F.count_if(F.col(f"s{i}") == s).alias(f"n{i}_{s}")
                           for i in range(len(rules)) for s in STATUSES])
 

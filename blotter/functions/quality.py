@@ -154,7 +154,7 @@ def with_parts(df: DataFrame) -> DataFrame:
 
     Kept as its own projection: each parts column is read several times by
     the rules, so the optimizer does not inline it, and each field is split
-    once per row instead of once per reference.
+    once per row instead of once per use.
     """
     present = [c for c in PARTED_FIELDS if c in df.columns]
     return df.select("*", *[split_parts(c, PARTED_FIELDS[c], 3).alias(parts_column(c))

@@ -144,12 +144,13 @@ def assign_neighborhood(points: DataFrame, vertices: DataFrame, x: str = "x", y:
                         broadcast_limit: int = BROADCAST_EDGE_LIMIT) -> DataFrame:
     """Left join of points to the polygon containing them; one output row per input row.
 
-    The cell index is broadcast after checking its size (its edge entries
-    depend on the polygons and the cell size, not on the points).  Above
+    The cell index is built once and checkpointed to the shared folder, then
+    broadcast after checking its size (its edge entries depend on the
+    polygons and the cell size, not on the points).  Above
     ``broadcast_limit`` it is shuffled on the cell key instead, where
     adaptive execution splits a cell that holds a large share of the points.
     """
-    index = cell_index(vertices, cell_size)
+    index = cell_index(vertices, cell_size).checkpoint()
     entries = index.select(F.sum(F.aggregate(
         "candidates", F.lit(0).cast("long"),
         lambda acc, c: acc + F.aggregate(

@@ -9,11 +9,11 @@ from blotter.sources import tables
 
 
 def typed_complaints_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize_complaints(tables.complaints(spark, data_dir))
+    return normalize_complaints(tables.spread(tables.complaints(spark, data_dir)))
 
 
 # DuckDB fragments stating the shared derivations over the raw complaint
-# table, used by the reference SQL of each job.
+# table, used by the DuckDB statements of the jobs.
 MDY_SQL = ("CASE WHEN regexp_matches({c}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$') "
            "THEN try_strptime({c}, '%m/%d/%Y')::DATE END")
 INTEGER_SQL = "CASE WHEN regexp_matches({c}, '^[+-]?[0-9]+$') THEN TRY_CAST({c} AS {t}) END"

@@ -50,7 +50,7 @@ def season_report_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_seasons(level_counts(spark, data_dir, ["season"], False))
 
 
-# Reference SQL (DuckDB), built on the reports' SQL.
+# DuckDB statements of the results, built on the reports' statements.
 def _pivot_sql(source: str, keys: str) -> str:
     cols = ", ".join(f"coalesce(sum(n) FILTER (WHERE level = '{lv}'), 0) AS {lv.lower()}"
                      for lv in LEVELS)

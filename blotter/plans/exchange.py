@@ -30,7 +30,7 @@ def count_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
                          "n")
 
 
-# Reference SQL (DuckDB).
+# DuckDB statements of the results.
 _TEXT = ["cmplnt_fr_tm", "cmplnt_to_tm", "ofns_desc", "pd_desc", "crm_atpt_cptd_cd",
          "law_cat_cd", "juris_desc", "boro_nm", "addr_pct_cd", "loc_of_occur_desc",
          "prem_typ_desc", "parks_nm", "hadevelopt"]

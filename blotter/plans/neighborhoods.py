@@ -90,7 +90,7 @@ def borough_slice(spark: SparkSession, data_dir: str,
                              {"level_part": F.col("level"), "year_part": F.col("year")})
 
 
-# Reference SQL (DuckDB): containment by a set-based crossing count over all
+# DuckDB statements of the results: containment by a set-based crossing count over all
 # edges whose vertical extent holds the point, independent of any grid.
 _POINTS = (
     f"{COMPLAINTS_CTE}, pts AS (SELECT cmplnt_num, lvl AS level, CAST(year(rdate) AS INTEGER) AS year, "

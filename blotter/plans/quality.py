@@ -14,8 +14,12 @@ from blotter.sources.sinks import write_partitioned
 from blotter.sources.store import merge_into
 
 
+def _raw(spark, data_dir) -> DataFrame:
+    return tables.spread(tables.complaints(spark, data_dir))
+
+
 def _profile(spark, data_dir, columns) -> DataFrame:
-    return status_counts(tables.complaints(spark, data_dir), rules_for(columns))
+    return status_counts(_raw(spark, data_dir), rules_for(columns))
 
 
 def quality_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,28 +45,32 @@ def quality_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaint_cell_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every checked cell with its status, saved in one folder per column."""
-    cells = annotate_cells(tables.complaints(spark, data_dir))
+    cells = annotate_cells(_raw(spark, data_dir))
     return write_partitioned(cells, new_output_dir(spark, "complaint_cells"),
                              {"column": F.col("column_name")})
 
 
 def complaint_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole quality job: save the labelled cells, then count statuses per column."""
-    raw = tables.complaints(spark, data_dir)
-    write_partitioned(annotate_cells(raw), new_output_dir(spark, "complaint_cells"),
-                      {"column": F.col("column_name")})
-    return status_counts(raw)
+    """The whole quality job: save the labelled cells, then count statuses per column.
+
+    The counts are taken from the saved cells, reading only their column and
+    status (dictionary-encoded, a small fraction of the files), so the rules
+    run once per cell.
+    """
+    cells = write_partitioned(annotate_cells(_raw(spark, data_dir)),
+                              new_output_dir(spark, "complaint_cells"),
+                              {"column": F.col("column_name")})
+    return cells.groupBy("column_name", "status").agg(F.count(F.lit(1)).alias("n"))
 
 
 def quality_profile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status counts per report year (NULL year for undated rows)."""
-    raw = tables.complaints(spark, data_dir)
-    return status_counts(raw, by=[F.year(mdy_date("rpt_dt")).alias("year")])
+    return status_counts(_raw(spark, data_dir), by=[F.year(mdy_date("rpt_dt")).alias("year")])
 
 
 def duplicate_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaint numbers on several rows, with row and distinct-version counts."""
-    return repeated_keys(tables.complaints(spark, data_dir))
+    return repeated_keys(_raw(spark, data_dir))
 
 
 def current_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +79,7 @@ def current_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_into(spark, store, tables.complaints(spark, data_dir), latest_versions)
 
 
-# Reference SQL (DuckDB).  One status expression per checked column.
+# DuckDB statements of the results.  One status expression per checked column.
 def _v(c):
     return f"coalesce({c}, '')"
 

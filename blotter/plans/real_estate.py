@@ -54,7 +54,7 @@ def area_price_crime_correlation(spark: SparkSession, data_dir: str) -> DataFram
     return stats.select("area", "pairs", "r", correlation_p_value("r", "pairs").alias("p_value"))
 
 
-# Reference SQL (DuckDB).
+# DuckDB statements of the results.
 _NUM = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$'"
 _PRICE = "trim(replace(replace(sale_price, '$', ''), ',', ''))"
 _SQFT = "trim(replace(gross_square_feet, ',', ''))"

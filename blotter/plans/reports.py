@@ -123,7 +123,7 @@ def felonies_by_borough_year(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("borough", "year", "n").orderBy("borough", "year"))
 
 
-# Reference SQL for each report (DuckDB, over the raw tables).
+# DuckDB statement of each report, over the raw tables.
 def _report_sql(dims: dict[str, str], dated: bool) -> str:
     keys = ", ".join(f"{expr} AS {name}" for name, expr in dims.items())
     where = "lvl IS NOT NULL" + (" AND rdate IS NOT NULL" if dated else "")

@@ -127,7 +127,7 @@ def restaurant_regression_diagnostics(spark: SparkSession, data_dir: str) -> Dat
                      DIAGNOSTIC_SCHEMA)
 
 
-# Reference SQL (DuckDB).
+# DuckDB statements of the results.
 _TYPED_INSPECTIONS = (
     "SELECT camis, coalesce(boro, '') AS borough, " + mdy_sql("inspection_date")
     + " AS inspection_date, coalesce(inspection_type, '') AS inspection_type FROM inspections")

@@ -71,7 +71,7 @@ def weather_days_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(weather_typed(spark, data_dir), new_output_dir(spark, "weather_typed"))
 
 
-# Reference SQL (DuckDB).
+# DuckDB statements of the results.
 _TYPED_WEATHER = (
     "SELECT stn, date, temperature, visibility, precipitation FROM (SELECT stn, "
     "CASE WHEN regexp_matches(replace(yearmoda, ' ', ''), '^[0-9]{8}$') "

@@ -127,3 +127,18 @@ def nta_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_area_members(spark, table_path(data_dir, "area_members"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute a scan that yields fewer splits than the cluster has cores.
+
+    A single small file or one large row group is read by one task, which
+    would then do all of a job's per-row parsing alone.  Such input is spread
+    round-robin over the default parallelism first; input that already has
+    enough splits (any large table) is returned unchanged, so this never adds
+    a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

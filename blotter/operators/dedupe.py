@@ -25,11 +25,17 @@ def latest_versions(raw: DataFrame, key: str = "cmplnt_num") -> DataFrame:
 
 
 def repeated_keys(raw: DataFrame, key: str = "cmplnt_num") -> DataFrame:
-    """Keys on two or more rows, with their row count and distinct versions."""
-    others = [F.col(c) for c in raw.columns]
-    return (raw.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_distinct(F.struct(*others)).alias("n_versions"))
+    """Keys on two or more rows, with their row count and distinct versions.
+
+    Two plain aggregates instead of a distinct count: rows are first counted
+    per exact version (shuffled on the whole row, so a key with many versions
+    is spread over many tasks), then versions are counted per key with a
+    partial aggregate, which leaves one row per key per task before the
+    second shuffle whatever the key's share of the table.
+    """
+    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    return (versions.groupBy(key)
+            .agg(F.sum("_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
             .where(F.col("n_rows") >= 2))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from blotter.functions.quality import STATUSES, Rule, complaint_rules, raw, with_parts
+from blotter.functions.quality import Rule, complaint_rules, raw, with_parts
 
 
 def annotate_cells(raw_df: DataFrame, rules: list[Rule] | None = None,
@@ -33,24 +33,24 @@ def status_counts(raw_df: DataFrame, rules: list[Rule] | None = None,
                   by: list[Column] | None = None) -> DataFrame:
     """Rows per checked column and status (optionally per ``by`` group).
 
-    Counted as conditional sums of the row-wise statuses in a single
-    aggregate, so the table is scanned once and only one partial row per task
-    (per group) is shuffled, instead of expanding every row into 22 cells.
-    Statuses that do not occur are left out.
+    Each row's statuses are computed once and the rows are counted per
+    combination of statuses: a hash aggregate whose partial step leaves one
+    row per combination per task (a few hundred in practice), so the table is
+    scanned once and almost nothing is shuffled.  The combinations are then
+    spread into (column, status) pairs and summed.  Statuses that do not
+    occur are left out.
     """
     rules = rules or complaint_rules()
     by = by or []
     statuses = with_parts(raw_df).select(*by, *[r.status().alias(f"s{i}")
                                                 for i, r in enumerate(rules)])
     group_names = statuses.columns[:len(by)]
-    sums = [F.count_if(F.col(f"s{i}") == s).alias(f"n{i}_{s}")
-            for i in range(len(rules)) for s in STATUSES]
-    agg = statuses.groupBy(*group_names).agg(*sums)
-    long = F.array(*[
-        F.struct(F.lit(r.column).alias("column_name"), F.lit(s).alias("status"),
-                 F.col(f"n{i}_{s}").alias("n"))
-        for i, r in enumerate(rules) for s in STATUSES])
-    return agg.select(*group_names, F.inline(long)).where(F.col("n") > 0)
+    combos = statuses.groupBy(*statuses.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    pairs = F.array(*[F.struct(F.lit(r.column).alias("column_name"), F.col(f"s{i}").alias("status"))
+                      for i, r in enumerate(rules)])
+    return (combos.select(*group_names, F.inline(pairs), "_rows")
+            .groupBy(*group_names, "column_name", "status")
+            .agg(F.sum("_rows").alias("n")))
 
 
 def rules_for(columns: list[str]) -> list[Rule]:

@@ -12,10 +12,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from blotter.functions.parsing import col_of
+from blotter.session import ship_library
 from blotter.functions.distributions import (
     chi2_2_upper_tail, f_upper_tail, kurtosis_z, skew_z, t_quantile, t_two_sided_p,
 )
@@ -31,9 +32,14 @@ def pairs(x, y) -> Column:
     return F.regr_count(col_of(y).cast("double"), col_of(x).cast("double"))
 
 
-@F.pandas_udf(T.DoubleType())
-def correlation_p_value(r: pd.Series, n: pd.Series) -> pd.Series:
+def correlation_p_value(r, n) -> Column:
     """Two-sided p of the t test of r = 0 with n - 2 degrees of freedom; NULL below three pairs."""
+    ship_library(SparkSession.getActiveSession())
+    return _correlation_p_value(r, n)
+
+
+@F.pandas_udf(T.DoubleType())
+def _correlation_p_value(r: pd.Series, n: pd.Series) -> pd.Series:
     out = []
     for rv, nv in zip(r, n):
         if rv is None or nv is None or pd.isna(rv) or pd.isna(nv) or nv < 3:
@@ -153,6 +159,7 @@ def ols_diagnostics(pdf: pd.DataFrame, y="crimes", x="restaurants_centered",
 
 def per_group(df: DataFrame, key: str, fn, schema: str) -> DataFrame:
     """Run a pandas fit once per ``key`` group of an aggregated panel."""
+    ship_library(df.sparkSession)
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return fn(pdf)
 

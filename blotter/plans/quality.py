@@ -47,7 +47,7 @@ def complaint_cell_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every checked cell with its status, saved in one folder per column."""
     cells = annotate_cells(_raw(spark, data_dir))
     return write_partitioned(cells, new_output_dir(spark, "complaint_cells"),
-                             {"column": F.col("column_name")})
+                             {"column_name": F.col("column_name")})
 
 
 def complaint_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def complaint_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cells = write_partitioned(annotate_cells(_raw(spark, data_dir)),
                               new_output_dir(spark, "complaint_cells"),
-                              {"column": F.col("column_name")})
+                              {"column_name": F.col("column_name")})
     return cells.groupBy("column_name", "status").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -76,7 +76,7 @@ def duplicate_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the extract into a store keyed by complaint number; return the current table."""
     store = new_output_dir(spark, "current_complaints")
-    return merge_into(spark, store, tables.complaints(spark, data_dir), latest_versions)
+    return merge_into(spark, store, _raw(spark, data_dir), latest_versions)
 
 
 # DuckDB statements of the results.  One status expression per checked column.

@@ -9,9 +9,7 @@ from blotter.operators.series import daily_counts as daily_series
 from blotter.operators.statistics import pairs, pearson
 from blotter.operators.typed import typed_weather
 from blotter.plans.common import COMPLAINTS_CTE
-from blotter.session import new_output_dir
 from blotter.sources import tables
-from blotter.sources.sinks import write_table
 
 # The station whose record is complete enough to pair with every day.
 MAIN_STATION = "990101"
@@ -67,10 +65,6 @@ def weather_correlation_by_level(spark: SparkSession, data_dir: str) -> DataFram
     return _correlate(_long(joined, ["level"]), ["level"])
 
 
-def weather_days_saved(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_table(weather_typed(spark, data_dir), new_output_dir(spark, "weather_typed"))
-
-
 # DuckDB statements of the results.
 _TYPED_WEATHER = (
     "SELECT stn, date, temperature, visibility, precipitation FROM (SELECT stn, "

@@ -25,9 +25,10 @@ def write_partitioned(df: DataFrame, path: str, partitions: dict,
                       max_records_per_file: int = 5_000_000) -> DataFrame:
     """Save ``df`` in one folder per value of each partition expression.
 
-    The partition values are copies of existing columns (``partitions`` maps a
-    folder key name to a Column), so the data files keep every column exactly:
-    an empty text and a null would otherwise share one folder name.
+    ``partitions`` maps a folder key name to a Column.  A key naming an
+    existing column partitions by that column (fit for values that are never
+    empty or NULL); any other key is a copy, so the data files keep every
+    column exactly: an empty text and a NULL would otherwise share a folder.
 
     The write is narrow: every task writes its own rows into the folders they
     belong to, sorting them by folder first, so nothing is shuffled and the
@@ -36,7 +37,8 @@ def write_partitioned(df: DataFrame, path: str, partitions: dict,
     handful of tasks).  ``max_records_per_file`` bounds the size of one file.
     """
     names = list(partitions)
-    staged = df.select("*", *[c.alias(n) for n, c in partitions.items()])
+    copies = [c.alias(n) for n, c in partitions.items() if n not in df.columns]
+    staged = df.select("*", *copies)
     (staged.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(*names).parquet(path))
     back = df.sparkSession.read.option("basePath", path).parquet(path)

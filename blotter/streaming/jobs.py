@@ -22,6 +22,7 @@ from blotter.operators.spatial import assign_neighborhood
 from blotter.operators.typed import normalize_complaints, typed_inspections
 from blotter.plans.neighborhoods import located_complaints
 from blotter.plans.restaurants import pre_permit
+from blotter.session import ship_library
 from blotter.sources.tables import COMPLAINT_SCHEMA, INSPECTION_SCHEMA
 from blotter.streaming.store import latest_per_key, publisher, run_to_end, summed_per_key
 
@@ -150,6 +151,7 @@ def new_restaurants_stream(spark: SparkSession, landing: str, checkpoint: str, s
     enters the earlier one (+1); each batch publishes the net changes, and
     the current counts are their sums.
     """
+    ship_library(spark)
     rows = pre_permit(typed_inspections(inspection_stream(spark, landing, files_per_batch)))
     visits = rows.select("camis", F.col("inspection_date").alias("first_date"), "borough")
     changes = visits.groupBy("camis").applyInPandasWithState(

@@ -50,3 +50,22 @@ def count_by(typed: DataFrame, dims: list[str], dated: bool) -> DataFrame:
         leveled = leveled.where(F.col("report_date").isNotNull())
     projected = leveled.select("level", *[dimension(d) for d in dims])
     return count_rows(projected, ["level", *dims])
+
+
+def with_calendar(df: DataFrame, column: str) -> DataFrame:
+    """Add the year, month and day of year (1-based) of a date column."""
+    d = F.col(column)
+    return df.withColumns({"year": F.year(d), "month": F.month(d), "day_of_year": F.dayofyear(d)})
+
+
+def filter_years(df: DataFrame, column: str, first: int | None = None,
+                 last: int | None = None) -> DataFrame:
+    """Keep rows whose date (or integer year) column falls in ``first``..``last``."""
+    c = F.col(column)
+    year = c if dict(df.dtypes)[column] in ("int", "bigint", "smallint") else F.year(c)
+    cond = F.lit(True)
+    if first is not None:
+        cond = cond & (year >= first)
+    if last is not None:
+        cond = cond & (year <= last)
+    return df.where(cond)

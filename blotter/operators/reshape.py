@@ -18,9 +18,15 @@ def pivot_levels(counts: DataFrame, keys: list[str], value: str = "n") -> DataFr
 
 
 def label_missing(df: DataFrame, column: str, label: str) -> DataFrame:
+    """Show an empty key as ``label`` (such as MISSING BOROUGH)."""
     return df.withColumn(column, F.when(F.col(column) == "", label).otherwise(F.col(column)))
 
 
+def drop_missing(df: DataFrame, column: str) -> DataFrame:
+    """Leave out rows whose key is empty or NULL."""
+    return df.where(F.coalesce(F.col(column), F.lit("")) != "")
+
+
 def fold_midnight(hour_counts: DataFrame) -> DataFrame:
     """Drop unknown hours and hours outside 0-24; add hour 24 into hour 0."""
     kept = hour_counts.where(F.col("hour").between(0, 24))

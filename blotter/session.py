@@ -92,3 +92,24 @@ def ship_library(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def sizing_conf(input_bytes: int, total_cores: int,
+                partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Scan and shuffle settings for jobs over ``input_bytes`` of extracts.
+
+    Scan splits of ``partition_bytes`` keep each task to a few row groups.
+    The shuffle starts with enough partitions that the largest shuffles
+    (latest versions and repeated keys move whole rows) give each task about
+    one split's worth, never fewer than two waves of cores; adaptive
+    execution then merges small partitions and splits skewed ones, using the
+    same size as its target.
+    """
+    shuffle = max(2 * total_cores, min(200_000, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(partition_bytes // 8),
+    }

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 LINE_PATTERN = r"""^\((['"])(.*)\1, *([+-]?[0-9]+)\)$"""
+# A compound key written as a tuple of quoted texts: (('a', 'b'), n).
+TUPLE_LINE_PATTERN = r"""^\(\((.*)\), *([+-]?[0-9]+)\)$"""
+QUOTED_ITEM = r"""(['"])(.*?)\1"""
 
 
 def count_line(key: Column, n: Column) -> Column:
@@ -30,17 +33,36 @@ def write_count_lines(counts: DataFrame, path: str, key_columns: list[str],
 
 
 def read_count_lines(spark: SparkSession, path: str, n_type: str = "bigint") -> DataFrame:
-    """Parse tuple lines into ``key`` text and count ``n``; folder keys become columns."""
+    """Parse tuple lines into ``key`` text, its ``parts`` and count ``n``.
+
+    Both ``('a_b', n)`` and ``(('a', 'b'), n)`` lines are read; a compound
+    key's parts are joined with ``_`` into ``key``.  Blank and malformed lines
+    are skipped; folder keys (``level=FELONY``) become columns.
+    """
     lines = spark.read.text(path)
     kept = lines.where(F.trim(F.col("value")) != "")
+    v = F.col("value")
+    is_tuple = v.rlike(TUPLE_LINE_PATTERN)
+    items = F.regexp_extract_all(F.regexp_extract(v, TUPLE_LINE_PATTERN, 1),
+                                 F.lit(QUOTED_ITEM), 2)
+    parts = F.when(is_tuple, items).otherwise(F.array(F.regexp_extract(v, LINE_PATTERN, 2)))
+    n = F.when(is_tuple, F.regexp_extract(v, TUPLE_LINE_PATTERN, 2)).otherwise(
+        F.regexp_extract(v, LINE_PATTERN, 3))
     parsed = kept.select(
         *[c for c in kept.columns if c != "value"],
-        F.regexp_extract("value", LINE_PATTERN, 2).alias("key"),
-        F.regexp_extract("value", LINE_PATTERN, 3).try_cast(n_type).alias("n"),
-        F.col("value").rlike(LINE_PATTERN).alias("_ok"))
+        F.array_join(parts, "_").alias("key"), parts.alias("parts"),
+        n.try_cast(n_type).alias("n"),
+        (is_tuple | v.rlike(LINE_PATTERN)).alias("_ok"))
     return parsed.where("_ok").drop("_ok")
 
 
+def read_daily_count_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Daily series saved as ``('MM/DD/YYYY', n)`` lines, as (date, n)."""
+    from blotter.functions.parsing import mdy_date
+    lines = read_count_lines(spark, path)
+    return lines.select(mdy_date(F.col("key")).alias("date"), "n").where(F.col("date").isNotNull())
+
+
 def split_last(key: Column, sep: str = "_"):
     """(text before the last ``sep``, text after it)."""
     head = F.regexp_extract(key, f"^(.*){sep}[^{sep}]*$", 1)

@@ -16,6 +16,20 @@ def write_sorted(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_sorted_csv(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Save a count table as CSV with a header, sorted by ``keys``.
+
+    Leading and trailing blanks are kept, so a ``' '`` value stays its own
+    group when the file is read back, and empty text is written as ``""``.
+    """
+    (df.orderBy(*keys).write.mode("errorifexists")
+     .option("header", True)
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
+     .option("emptyValue", '""')
+     .csv(path))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -105,6 +105,21 @@ def read_area_members(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, AREA_MEMBER_SCHEMA)
 
 
+def read_area_prices(spark: SparkSession, path: str) -> DataFrame:
+    """Area price table saved as CSV with a header: area, year, average price, count.
+
+    Numbers may be padded with blanks; unreadable ones are NULL.
+    """
+    from pyspark.sql import functions as F
+    raw = (spark.read.option("header", True)
+           .schema("area string, year string, avg_price string, n string").csv(path))
+    return raw.select(
+        F.trim("area").alias("area"),
+        F.trim("year").try_cast("int").alias("year"),
+        F.trim("avg_price").try_cast("decimal(18,2)").alias("avg_price"),
+        F.trim("n").try_cast("bigint").alias("n"))
+
+
 def complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_complaints(spark, table_path(data_dir, "complaints"))
 

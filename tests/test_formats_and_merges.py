@@ -38,7 +38,7 @@ def test_count_lines_reader_skips_blank_lines(spark):
     folder = scratch()
     with open(os.path.join(folder, "part-0"), "w") as fh:
         fh.write("('A_2010', 3)\n\n   \n(\"B'S_2011\", 4)\nnot a tuple\n")
-    got = {tuple(r) for r in read_count_lines(spark, folder).collect()}
+    got = {(r.key, r.n) for r in read_count_lines(spark, folder).collect()}
     assert got == {("A_2010", 3), ("B'S_2011", 4)}
 
 
@@ -96,3 +96,46 @@ def test_repeated_keys_count_versions(spark):
             complaint("1", "1/5/2010", None), complaint("2", "1/1/2011", "B")]
     got = {tuple(r) for r in repeated_keys(spark.createDataFrame(rows, COMPLAINT_SCHEMA)).collect()}
     assert got == {("1", 3, 2)}
+
+
+def test_compound_and_daily_count_lines(spark):
+    from blotter.sources.count_files import read_daily_count_lines
+    folder = scratch()
+    with open(os.path.join(folder, "part-0"), "w") as fh:
+        fh.write("(('BRONX', '2012'), 4)\n((\"O'NEIL\", '2013'), 2)\n('01/02/2013', 7)\n")
+    got = {(r.key, tuple(r.parts), r.n) for r in read_count_lines(spark, folder).collect()}
+    assert got == {("BRONX_2012", ("BRONX", "2012"), 4), ("O'NEIL_2013", ("O'NEIL", "2013"), 2),
+                   ("01/02/2013", ("01/02/2013",), 7)}
+    daily = read_daily_count_lines(spark, folder).collect()
+    assert [(r.date, r.n) for r in daily] == [(datetime.date(2013, 1, 2), 7)]
+
+
+def test_csv_counts_keep_blank_keys(spark):
+    from blotter.sources.sinks import write_sorted_csv
+    counts = spark.createDataFrame([(" ", 2), ("", 3), ("INSIDE", 5)], "location string, n long")
+    path = os.path.join(scratch(), "csv")
+    write_sorted_csv(counts, path, ["location"])
+    back = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).schema("location string, n long").csv(path)
+    got = {(r.location if r.location is not None else "", r.n) for r in back.collect()}
+    assert got == {(" ", 2), ("", 3), ("INSIDE", 5)}
+
+
+def test_area_price_csv_reader(spark):
+    from blotter.sources.tables import read_area_prices
+    folder = scratch()
+    with open(os.path.join(folder, "prices.csv"), "w") as fh:
+        fh.write("area,year,avg_price,n\npark slope,2010, 694500.50 ,12\nbedford,2011,x,3\n")
+    got = [tuple(r) for r in read_area_prices(spark, folder).orderBy("year").collect()]
+    assert [(a, y, float(p) if p is not None else None, n) for a, y, p, n in got] == [
+        ("park slope", 2010, 694500.5, 12), ("bedford", 2011, None, 3)]
+
+
+def test_calendar_and_year_filters(spark):
+    from blotter.operators.counts import filter_years, with_calendar
+    df = spark.createDataFrame([(datetime.date(2012, 3, 1),), (datetime.date(2014, 12, 31),)],
+                               "d date")
+    cal = with_calendar(df, "d").collect()
+    assert [(r.year, r.month, r.day_of_year) for r in cal] == [(2012, 3, 61), (2014, 12, 365)]
+    assert filter_years(df, "d", 2013).count() == 1
+    assert filter_years(with_calendar(df, "d"), "year", None, 2012).count() == 1

@@ -77,3 +77,12 @@ def test_approximate_distinct_restaurants_within_five_percent(spark):
     assert len(got) == len(exact)
     for boro, y, n in exact:
         assert abs(got[(boro, y)] - n) <= 0.05 * n
+
+
+def test_sizing_grows_with_the_input():
+    from blotter.session import sizing_conf
+    small = sizing_conf(10 * 1024 ** 2, 8)
+    large = sizing_conf(100 * 1024 ** 4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(large["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(sizing_conf(10 * 1024 ** 4, 8000)["spark.sql.shuffle.partitions"]) == 40_960

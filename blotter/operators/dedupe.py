@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from blotter.functions.parsing import mdy_date
-from blotter.sources.tables import COMPLAINT_COLUMNS
 
 
 def latest_versions(raw: DataFrame, key: str = "cmplnt_num") -> DataFrame:
@@ -46,5 +45,3 @@ def first_rows(df: DataFrame, key: str, date: str, tie: str) -> DataFrame:
     best = df.groupBy(key).agg(F.min(ranked).alias("_first"))
     return best.select(key, F.col(f"_first.{tie}").alias(tie), F.col(f"_first.{date}").alias(date))
 
-
-__all__ = ["latest_versions", "repeated_keys", "first_rows", "COMPLAINT_COLUMNS"]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions import quality as Q
+from blotter.sources.tables import COMPLAINT_SCHEMA
 
 
 def statuses(spark, column, values, rule, extra=None):
@@ -58,9 +59,7 @@ def test_later_dates_compare_with_start(spark):
 
 
 def test_statuses_are_never_sql_null(spark):
-    df = spark.createDataFrame([(None,) * 23], ", ".join(f"{c} string" for c in
-                                                        __import__("blotter.sources.tables",
-                                                                   fromlist=["x"]).COMPLAINT_COLUMNS))
+    df = spark.createDataFrame([(None,) * 23], COMPLAINT_SCHEMA)
     wp = Q.with_parts(df)
     row = wp.select(*[r.status().alias(r.column) for r in Q.complaint_rules()]).first()
     assert all(v in Q.STATUSES for v in row)

@@ -69,3 +69,22 @@ def filter_years(df: DataFrame, column: str, first: int | None = None,
     if last is not None:
         cond = cond & (year <= last)
     return df.where(cond)
+
+
+# Dimensions written with two digits in a report key.
+TWO_DIGIT_DIMENSIONS = ("month", "hour")
+
+
+def with_report_key(counts: DataFrame, dims: list[str], out: str = "key") -> DataFrame:
+    """Add the ``_``-joined label of the key columns (``BRONX_2012``, ``03_2012``).
+
+    Month and hour have two digits and a missing part is empty text (``_2006``),
+    so sorting on the label gives the order of the original text reports.
+    """
+    parts = []
+    for d in dims:
+        text = F.col(d).cast("string")
+        if d in TWO_DIGIT_DIMENSIONS:
+            text = F.lpad(text, 2, "0")
+        parts.append(F.coalesce(text, F.lit("")))
+    return counts.withColumn(out, F.concat_ws("_", *parts))

@@ -26,9 +26,14 @@ def station_days(spark: SparkSession, data_dir: str, station: str = MAIN_STATION
 
 
 def pair_with_weather(daily: DataFrame, weather: DataFrame) -> DataFrame:
-    """Inner pairing on date.  The weather side is one row per day of one
-    station, a few thousand rows per decade, so it is broadcast."""
-    return daily.join(F.broadcast(weather), "date")
+    """Inner pairing on date.
+
+    The weather side holds one row per day of one station (a few thousand
+    rows per decade).  No hint is given: adaptive execution measures both
+    sides after their aggregates and broadcasts the weather side when it is
+    under the broadcast threshold, else joins by shuffling on the date.
+    """
+    return daily.join(weather, "date")
 
 
 def daily_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:

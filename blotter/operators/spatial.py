@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from blotter.session import new_output_dir
+
 # Grid cell side in the polygons' units (State Plane feet).
 DEFAULT_CELL_SIZE = 5000.0
 
@@ -96,9 +98,37 @@ def cell_index(vertices: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> Dat
                         lambda r: r["edges"]).alias("holes")).alias("part"))
     per_poly = (per_part.groupBy("cx", "cy", "polygon_id", "nta_name")
                 .agg(F.collect_list("part").alias("parts")))
-    return (per_poly.groupBy("cx", "cy")
-            .agg(F.array_sort(F.collect_list(F.struct("polygon_id", "nta_name", "parts")))
-                 .alias("candidates")))
+    cells = (per_poly.groupBy("cx", "cy")
+             .agg(F.array_sort(F.collect_list(F.struct("polygon_id", "nta_name", "parts")))
+                  .alias("candidates")))
+    return _settle_clean_cells(cells, cell_size)
+
+
+def _all_edges(candidates: Column) -> Column:
+    return F.flatten(F.transform(candidates, lambda c: F.flatten(F.transform(
+        c["parts"], lambda p: F.concat(p["outer"], F.flatten(p["holes"]))))))
+
+
+def _settle_clean_cells(cells: DataFrame, cell_size: float) -> DataFrame:
+    """Answer once for every cell that no polygon edge touches.
+
+    If no candidate edge's bounding box meets the closed cell, no boundary
+    passes through the cell, so every point in it has the same containing
+    polygon as the cell's center.  Such cells carry ``settled`` true and
+    that answer in ``settled_name``; only points in the other cells run the
+    crossing test.  The test is conservative: a cell wrongly judged touched
+    only loses the shortcut.
+    """
+    x0, y0 = F.col("cx") * F.lit(cell_size), F.col("cy") * F.lit(cell_size)
+    x1, y1 = x0 + F.lit(cell_size), y0 + F.lit(cell_size)
+    touched = F.exists(_all_edges(F.col("candidates")), lambda e: (
+        (F.greatest(e["x1"], e["x2"]) >= x0) & (F.least(e["x1"], e["x2"]) <= x1)
+        & (F.greatest(e["y1"], e["y2"]) >= y0) & (F.least(e["y1"], e["y2"]) <= y1)))
+    center_x, center_y = x0 + F.lit(cell_size / 2), y0 + F.lit(cell_size / 2)
+    return cells.select(
+        "cx", "cy", "candidates", (~touched).alias("settled"),
+        F.when(~touched, containing_name(F.col("candidates"), center_x, center_y))
+        .alias("settled_name"))
 
 
 def _cross_product(e: Column, x: Column, y: Column) -> Column:
@@ -144,13 +174,16 @@ def assign_neighborhood(points: DataFrame, vertices: DataFrame, x: str = "x", y:
                         broadcast_limit: int = BROADCAST_EDGE_LIMIT) -> DataFrame:
     """Left join of points to the polygon containing them; one output row per input row.
 
-    The cell index is built once and checkpointed to the shared folder, then
+    The cell index is built once and saved to the shared folder (cutting its
+    lineage, so a lost executor re-reads it instead of rebuilding it), then
     broadcast after checking its size (its edge entries depend on the
     polygons and the cell size, not on the points).  Above
     ``broadcast_limit`` it is shuffled on the cell key instead, where
     adaptive execution splits a cell that holds a large share of the points.
     """
-    index = cell_index(vertices, cell_size).checkpoint()
+    path = new_output_dir(points.sparkSession, "cell_index")
+    cell_index(vertices, cell_size).write.parquet(path)
+    index = points.sparkSession.read.parquet(path)
     entries = index.select(F.sum(F.aggregate(
         "candidates", F.lit(0).cast("long"),
         lambda acc, c: acc + F.aggregate(
@@ -163,5 +196,6 @@ def assign_neighborhood(points: DataFrame, vertices: DataFrame, x: str = "x", y:
         "_cx": F.floor(F.col(x) / cell_size).cast("long"),
         "_cy": F.floor(F.col(y) / cell_size).cast("long")})
     joined = keyed.join(side, (keyed["_cx"] == side["cx"]) & (keyed["_cy"] == side["cy"]), "left")
-    named = joined.withColumn(out, containing_name(F.col("candidates"), F.col(x), F.col(y)))
+    named = joined.withColumn(out, F.when(F.col("settled"), F.col("settled_name"))
+                              .otherwise(containing_name(F.col("candidates"), F.col(x), F.col(y))))
     return named.select(*points.columns, out)

@@ -54,3 +54,27 @@ def test_layer_and_bounds(spark):
     bounds = {r.polygon_id: (r.min_x, r.min_y, r.max_x, r.max_y)
               for r in polygon_bounds(vertices(spark)).collect()}
     assert bounds == {0: (0.0, 0.0, 10.0, 10.0), 1: (8.0, 0.0, 20.0, 12.0)}
+
+
+def test_layer_matches_vertex_rows_on_the_odd_table(spark):
+    import duckdb
+
+    from blotter.plans.neighborhoods import polygon_layer as layer_job
+    from tests.conftest import data_dir
+
+    folder = data_dir("odd")
+    rows = duckdb.connect().execute(
+        f"SELECT polygon_id, nta_code, nta_name, boro_name, part, ring, seq, x, y "
+        f"FROM read_parquet('{folder}/nta_vertices.parquet') "
+        "ORDER BY polygon_id, part, ring, seq").fetchall()
+    want = {}
+    for pid, code, name, boro, part, ring, _, x, y in rows:
+        entry = want.setdefault(pid, {"head": (code, name, boro), "rings": {}})
+        entry["rings"].setdefault((part, ring), []).append((x, y))
+    got = {r.polygon_id: r for r in layer_job(spark, folder).collect()}
+    assert set(got) == set(want)
+    for pid, entry in want.items():
+        row = got[pid]
+        assert (row.nta_code, row.nta_name, row.boro_name) == entry["head"]
+        rings = [entry["rings"][k] for k in sorted(entry["rings"])]
+        assert [[(p.x, p.y) for p in ring] for ring in row.rings] == rings

@@ -1,9 +1,10 @@
 """Correlation and least-squares fits over grouped data.
 
-Correlations are aggregates (one pass, partial sums per task).  The p-values
-and the panel regressions run in pandas on already-aggregated groups: a
-level's panel has one row per borough and year, so its size is fixed by the
-calendar and the city, not by the number of complaints.
+Correlations are aggregates (one pass, partial sums per task) and their
+p-values are JVM expressions (``functions.significance``).  The panel
+regressions run in pandas on already-aggregated groups: a level's panel has
+one row per borough and year, so its size is fixed by the calendar and the
+city, not by the number of complaints.
 """
 
 from __future__ import annotations
@@ -12,14 +13,17 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame, functions as F
 
-from blotter.functions.parsing import col_of
-from blotter.session import ship_library
 from blotter.functions.distributions import (
     chi2_2_upper_tail, f_upper_tail, kurtosis_z, skew_z, t_quantile, t_two_sided_p,
 )
+from blotter.functions.parsing import col_of
+from blotter.functions.significance import correlation_p_value
+from blotter.session import ship_library
+
+__all__ = ["correlation_p_value", "pearson", "pairs", "ols_coefficients", "ols_fit_summary",
+           "ols_diagnostics", "per_group"]
 
 
 def pearson(x, y) -> Column:
@@ -32,28 +36,6 @@ def pairs(x, y) -> Column:
     return F.regr_count(col_of(y).cast("double"), col_of(x).cast("double"))
 
 
-def correlation_p_value(r, n) -> Column:
-    """Two-sided p of the t test of r = 0 with n - 2 degrees of freedom; NULL below three pairs."""
-    ship_library(SparkSession.getActiveSession())
-    return _correlation_p_value(r, n)
-
-
-@F.pandas_udf(T.DoubleType())
-def _correlation_p_value(r: pd.Series, n: pd.Series) -> pd.Series:
-    out = []
-    for rv, nv in zip(r, n):
-        if rv is None or nv is None or pd.isna(rv) or pd.isna(nv) or nv < 3:
-            out.append(None)
-            continue
-        df = float(nv - 2)
-        if abs(rv) >= 1.0:
-            out.append(0.0)
-            continue
-        t = rv * math.sqrt(df / (1.0 - rv * rv))
-        out.append(min(1.0, max(0.0, t_two_sided_p(t, df))))
-    return pd.Series(out, dtype="float64")
-
-
 # --- fixed-effects least squares ------------------------------------------
 
 COEFFICIENT_SCHEMA = ("level string, term string, estimate double, std_error double, "

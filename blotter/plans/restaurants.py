@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from blotter.operators.dedupe import first_rows
 from blotter.operators.statistics import (
     COEFFICIENT_SCHEMA, DIAGNOSTIC_SCHEMA, FIT_SCHEMA, correlation_p_value, ols_coefficients,
-    ols_diagnostics, ols_fit_summary, pairs, pearson, per_group,
+    ols_diagnostics, ols_fit_summary, pearson, per_group,
 )
 from blotter.operators.typed import typed_inspections
 from blotter.plans.common import COMPLAINTS_CTE, mdy_sql, t_test_p_sql

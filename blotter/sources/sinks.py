@@ -7,7 +7,7 @@ its input split, not a re-run of the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 
 def write_sorted(df: DataFrame, path: str, keys: list[str]) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from blotter.functions import quality as Q
 from blotter.sources.tables import COMPLAINT_SCHEMA

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -76,21 +77,30 @@ def ship_library(spark: SparkSession) -> None:
     """Make this package importable by the Python workers, once per application.
 
     Jobs that run pandas functions on workers need ``blotter`` there.  When it
-    is not installed on the cluster, the package is zipped on the driver and
-    registered with ``addPyFile``, which Spark distributes to every executor.
+    is not installed on the cluster, the package is zipped in memory, saved in
+    the shared folder and registered with ``addPyFile``, from where Spark
+    distributes it to every executor.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="blotter-pyfiles-"), "blotter.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
-            for name in files:
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    target = f"{new_output_dir(spark, 'pyfiles')}/blotter.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
 
 

@@ -15,8 +15,12 @@ from pyspark.sql import SparkSession
 # small shuffle partitions and splits skewed ones at run time.  Generated
 # methods above the JVM's 8000-byte JIT limit would run interpreted, so
 # whole-stage code generation falls back to split per-expression code beyond
-# it (the quality rules produce such methods).
+# it (the quality rules produce such methods).  Streaming state lives in
+# RocksDB, off the JVM heap, since the new-restaurant stream keeps a row per
+# restaurant.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -153,7 +153,12 @@ def spread(df: DataFrame) -> DataFrame:
     enough splits (any large table) is returned unchanged, so this never adds
     a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (remote clients) keep the scan as it is
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)

@@ -74,7 +74,12 @@ def duplicate_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the extract into a store keyed by complaint number; return the current table."""
+    """Upsert the extract into a store keyed by complaint number; return the current table.
+
+    The store keeps one row per number: a later report date replaces the
+    stored row and an older one changes nothing, in whatever order or batches
+    rows arrive (``operators.dedupe.latest_versions`` is the merge rule).
+    """
     store = new_output_dir(spark, "current_complaints")
     return merge_into(spark, store, _raw(spark, data_dir), latest_versions)
 

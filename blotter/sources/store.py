@@ -1,8 +1,13 @@
-"""A keyed table kept as numbered versions in a folder.
+"""A keyed table kept as layers in a folder, merged on read.
 
-Each merge writes the next version in full and marks it complete; readers
-take the newest complete version.  A merge interrupted by a failure leaves an
-incomplete folder that is never read, so a retry simply writes it again.
+The table's rows are reduced per key by an associative, idempotent function
+(such as "latest version wins").  A merge writes only the reduced incoming
+rows as a new layer; a reader reduces the layers written since the last
+compacted base.  Every ``compact_after`` layers a merge also writes the
+reduction of everything as a new base, so reads stay bounded.  Each layer is
+marked complete only after its files are committed; an interrupted write
+leaves an unmarked folder that no reader uses, and a retry writes the next
+layer number.  Nothing is ever removed.
 """
 
 from __future__ import annotations
@@ -11,6 +16,9 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+Reduce = Callable[[DataFrame], DataFrame]
+BASE_MARK = "_BASE"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -18,33 +26,53 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
+def complete_layers(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+    """(layer number, is a compacted base) for every committed layer, in order."""
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
         return []
     found = []
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-                status.getPath().suffix("/_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
+        if name.startswith("layer=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            is_base = fs.exists(status.getPath().suffix("/" + BASE_MARK))
+            found.append((int(name.split("=", 1)[1]), is_base))
     return sorted(found)
 
 
-def read_latest(spark: SparkSession, root: str, schema) -> DataFrame | None:
-    versions = complete_versions(spark, root)
-    if not versions:
+def live_layers(spark: SparkSession, root: str) -> list[int]:
+    """The latest base and every layer after it."""
+    layers = complete_layers(spark, root)
+    bases = [n for n, is_base in layers if is_base]
+    start = bases[-1] if bases else -1
+    return [n for n, _ in layers if n >= start]
+
+
+def read_current(spark: SparkSession, root: str, schema, reduce: Reduce) -> DataFrame | None:
+    layers = live_layers(spark, root)
+    if not layers:
         return None
-    return spark.read.schema(schema).parquet(f"{root}/version={versions[-1]}")
-
-
-def merge_into(spark: SparkSession, root: str, incoming: DataFrame,
-               reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Write ``reduce(stored ∪ incoming)`` as the next version and return it."""
-    stored = read_latest(spark, root, incoming.schema)
-    combined = incoming if stored is None else stored.unionByName(incoming)
-    versions = complete_versions(spark, root)
-    target = f"{root}/version={(versions[-1] + 1) if versions else 0}"
-    merged = reduce(combined)
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.schema(merged.schema).parquet(target)
+    paths = [f"{root}/layer={n}" for n in layers]
+    rows = spark.read.schema(schema).parquet(*paths)
+    # every layer is written reduced, so a single layer needs no second pass
+    return rows if len(paths) == 1 else reduce(rows)
+
+
+def _write_layer(spark: SparkSession, root: str, df: DataFrame, base: bool) -> None:
+    layers = complete_layers(spark, root)
+    target = f"{root}/layer={(layers[-1][0] + 1) if layers else 0}"
+    df.write.mode("overwrite").parquet(target)
+    if base:
+        fs, hpath = _fs(spark, target + "/" + BASE_MARK)
+        fs.create(hpath, True).close()
+
+
+def merge_into(spark: SparkSession, root: str, incoming: DataFrame, reduce: Reduce,
+               compact_after: int = 8) -> DataFrame:
+    """Add ``incoming`` to the table at ``root`` and return the current table."""
+    schema = incoming.schema
+    first = not complete_layers(spark, root)
+    _write_layer(spark, root, reduce(incoming), base=first)
+    if len(live_layers(spark, root)) > compact_after:
+        _write_layer(spark, root, read_current(spark, root, schema, reduce), base=True)
+    return read_current(spark, root, schema, reduce)

@@ -84,11 +84,12 @@ def test_latest_versions_merge_in_any_order_and_batches(spark):
             complaint("3", "4/4/2012", "C")]
     whole = {tuple(r) for r in latest_versions(spark.createDataFrame(rows, COMPLAINT_SCHEMA)).collect()}
     assert {(r[0], r[9]) for r in whole} == {("1", "NEW"), ("2", "A"), ("3", "C")}
-    store = os.path.join(scratch(), "store")
-    for batch in (rows[4:], rows[:2], rows[2:4], rows[:3]):
-        current = merge_into(spark, store, spark.createDataFrame(batch, COMPLAINT_SCHEMA),
-                             latest_versions)
-    assert {tuple(r) for r in current.collect()} == whole
+    for compact_after in (1, 2, 8):
+        store = os.path.join(scratch(), "store")
+        for batch in (rows[4:], rows[:2], rows[2:4], rows[:3], rows[6:]):
+            current = merge_into(spark, store, spark.createDataFrame(batch, COMPLAINT_SCHEMA),
+                                 latest_versions, compact_after=compact_after)
+        assert {tuple(r) for r in current.collect()} == whole
 
 
 def test_repeated_keys_count_versions(spark):

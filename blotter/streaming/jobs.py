@@ -24,7 +24,9 @@ from blotter.plans.neighborhoods import located_complaints
 from blotter.plans.restaurants import pre_permit
 from blotter.session import ship_library
 from blotter.sources.tables import COMPLAINT_SCHEMA, INSPECTION_SCHEMA
-from blotter.streaming.store import latest_per_key, publisher, run_to_end, summed_per_key
+from blotter.streaming.store import (
+    latest_fold, latest_per_key, publisher, run_to_end, sum_fold, summed_per_key,
+)
 
 
 def complaint_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -37,9 +39,10 @@ def inspection_stream(spark: SparkSession, landing: str, files_per_batch: int =
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
 
-def _run_counts(counts: DataFrame, checkpoint: str, store: str, shape=None) -> None:
+def _run_counts(counts: DataFrame, checkpoint: str, store: str, keys: list[str],
+                shape=None) -> None:
     query = (counts.writeStream.outputMode("update")
-             .foreachBatch(publisher(store, shape))
+             .foreachBatch(publisher(store, shape, latest_fold(keys)))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_to_end(query)
@@ -52,7 +55,7 @@ def yearly_level_totals_stream(spark: SparkSession, landing: str, checkpoint: st
     dated = rows.select(F.year(mdy_date("rpt_dt")).alias("year"),
                         text_key("law_cat_cd").alias("level")).where(F.col("year").isNotNull())
     _run_counts(dated.groupBy("year", "level").agg(F.count(F.lit(1)).alias("n")),
-                checkpoint, store)
+                checkpoint, store, ["year", "level"])
     return latest_per_key(spark, store, ["year", "level"])
 
 
@@ -62,7 +65,7 @@ def daily_counts_stream(spark: SparkSession, landing: str, checkpoint: str, stor
     rows = complaint_stream(spark, landing, files_per_batch)
     dated = rows.select(event_date("cmplnt_fr_dt", "cmplnt_to_dt", "rpt_dt").alias("date"))
     _run_counts(dated.where(F.col("date").isNotNull()).groupBy("date")
-                .agg(F.count(F.lit(1)).alias("n")), checkpoint, store)
+                .agg(F.count(F.lit(1)).alias("n")), checkpoint, store, ["date"])
     return latest_per_key(spark, store, ["date"])
 
 
@@ -85,7 +88,7 @@ def quality_profile_stream(spark: SparkSession, landing: str, checkpoint: str, s
                          for i, r in enumerate(rules) for s in STATUSES])
         return batch.select(F.inline(long))
 
-    _run_counts(sums, checkpoint, store, to_long)
+    _run_counts(sums, checkpoint, store, ["column_name", "status"], to_long)
     current = latest_per_key(spark, store, ["column_name", "status"])
     return current.where(F.col("n") > 0)
 
@@ -160,7 +163,8 @@ def new_restaurants_stream(spark: SparkSession, landing: str, checkpoint: str, s
     def net(batch: DataFrame) -> DataFrame:
         return batch.groupBy("borough", "year").agg(F.sum("n").alias("n"))
 
-    query = (changes.writeStream.outputMode("append").foreachBatch(publisher(store, net))
+    fold = sum_fold(["borough", "year"])
+    query = (changes.writeStream.outputMode("append").foreachBatch(publisher(store, net, fold))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(query)
     return summed_per_key(spark, store, ["borough", "year"]).withColumn("n", F.col("n").cast("bigint"))

@@ -75,3 +75,25 @@ def test_new_restaurants_move_when_an_earlier_visit_arrives(spark):
          INSPECTION_SCHEMA, landing)
     second = jobs.new_restaurants_stream(spark, landing, checkpoint, store)
     assert {tuple(r) for r in second.collect()} == {("BROOKLYN", 2012, 1), ("BRONX", 2013, 1)}
+
+
+def test_published_results_survive_compaction_and_replays(spark):
+    from blotter.streaming.store import (
+        latest_fold, latest_per_key, publisher, sum_fold, summed_per_key,
+    )
+    latest_store, sum_store = tempfile.mkdtemp(), tempfile.mkdtemp()
+    keep = publisher(latest_store, fold=latest_fold(["k"]), compact_every=2)
+    add = publisher(sum_store, fold=sum_fold(["k"]), compact_every=2)
+    batches = [[("a", 1), ("b", 5)], [("a", 2)], [("c", 1)], [("b", 7)], [("a", 3), ("c", 2)]]
+    for batch_id, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "k string, n long")
+        keep(df, batch_id)
+        add(df, batch_id)
+        if batch_id == 3:
+            keep(df, batch_id)  # a replayed batch overwrites its own output
+            add(df, batch_id)
+    assert os.path.isdir(os.path.join(latest_store, "_base", "base_id=3"))
+    assert {tuple(r) for r in latest_per_key(spark, latest_store, ["k"]).collect()} == {
+        ("a", 3), ("b", 7), ("c", 2)}
+    assert {tuple(r) for r in summed_per_key(spark, sum_store, ["k"]).collect()} == {
+        ("a", 6), ("b", 12), ("c", 3)}

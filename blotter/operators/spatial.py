@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from blotter.session import new_output_dir
 
-# Grid cell side in the polygons' units (State Plane feet).
-DEFAULT_CELL_SIZE = 5000.0
+# Grid cell side in the polygons' units (State Plane feet): at 2.1 million points
+# over the test polygons, 2500 beat 1000 (bigger index) and 5000 (fewer
+# settled cells).
+DEFAULT_CELL_SIZE = 2500.0
 
 # Largest number of (cell, polygon, edge) entries broadcast to every task.
 # Beyond it the cell index is joined by shuffling both sides on the cell.
@@ -68,8 +70,9 @@ def cell_index(vertices: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> Dat
     """Per grid cell ``(cx, cy)``: its candidate polygons in ``polygon_id`` order.
 
     A candidate carries its parts, each part an outer edge list and hole edge
-    lists, trimmed to the edges whose vertical extent meets the cell's band:
-    only those can be crossed by a ray from a point in the cell, or hold it.
+    lists, trimmed to the edges whose vertical extent meets the cell's band
+    and that reach the cell's left side or further right: only those can be
+    crossed by a ray running right from a point in the cell, or hold it.
     """
     edges = polygon_edges(vertices)
     bounds = polygon_bounds(vertices)
@@ -81,8 +84,10 @@ def cell_index(vertices: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> Dat
                          F.explode(_cells(F.col("min_y"), F.col("max_y"), cell_size)).alias("cy"))
     band_lo = F.col("cy") * F.lit(cell_size)
     band_hi = (F.col("cy") + 1) * F.lit(cell_size)
+    cell_left = F.col("cx") * F.lit(cell_size)
     banded = (cells.join(edges, "polygon_id")
-              .where((F.greatest("y1", "y2") >= band_lo) & (F.least("y1", "y2") <= band_hi)))
+              .where((F.greatest("y1", "y2") >= band_lo) & (F.least("y1", "y2") <= band_hi)
+                     & (F.greatest("x1", "x2") >= cell_left)))
     per_ring = (banded.groupBy("cx", "cy", "polygon_id", "nta_name", "part", "ring")
                 .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges")))
     per_part = (per_ring.groupBy("cx", "cy", "polygon_id", "nta_name", "part")
@@ -115,9 +120,10 @@ def _settle_clean_cells(cells: DataFrame, cell_size: float) -> DataFrame:
     If no candidate edge's bounding box meets the closed cell, no boundary
     passes through the cell, so every point in it has the same containing
     polygon as the cell's center.  Such cells carry ``settled`` true and
-    that answer in ``settled_name``; only points in the other cells run the
-    crossing test.  The test is conservative: a cell wrongly judged touched
-    only loses the shortcut.
+    that answer in ``settled_name`` and drop their candidate lists, so the
+    index holds edges only for cells a boundary crosses; only points in those
+    cells run the crossing test.  The test is conservative: a cell wrongly
+    judged touched only loses the shortcut.
     """
     x0, y0 = F.col("cx") * F.lit(cell_size), F.col("cy") * F.lit(cell_size)
     x1, y1 = x0 + F.lit(cell_size), y0 + F.lit(cell_size)
@@ -126,7 +132,8 @@ def _settle_clean_cells(cells: DataFrame, cell_size: float) -> DataFrame:
         & (F.greatest(e["y1"], e["y2"]) >= y0) & (F.least(e["y1"], e["y2"]) <= y1)))
     center_x, center_y = x0 + F.lit(cell_size / 2), y0 + F.lit(cell_size / 2)
     return cells.select(
-        "cx", "cy", "candidates", (~touched).alias("settled"),
+        "cx", "cy", F.when(touched, F.col("candidates")).alias("candidates"),
+        (~touched).alias("settled"),
         F.when(~touched, containing_name(F.col("candidates"), center_x, center_y))
         .alias("settled_name"))
 
@@ -185,7 +192,7 @@ def assign_neighborhood(points: DataFrame, vertices: DataFrame, x: str = "x", y:
     cell_index(vertices, cell_size).write.parquet(path)
     index = points.sparkSession.read.parquet(path)
     entries = index.select(F.sum(F.aggregate(
-        "candidates", F.lit(0).cast("long"),
+        F.coalesce("candidates", F.array().cast(index.schema["candidates"].dataType)), F.lit(0).cast("long"),
         lambda acc, c: acc + F.aggregate(
             c["parts"], F.lit(0).cast("long"),
             lambda a2, p: a2 + F.size(p["outer"]) + F.aggregate(

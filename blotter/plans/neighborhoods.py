@@ -61,7 +61,12 @@ def area_totals(tagged: DataFrame, members: DataFrame,
                 offenses=BURGLARY_TYPE_OFFENSES) -> DataFrame:
     """Burglary-type felonies per sales area and year, through the area's polygons."""
     chosen = tagged.where((F.col("level") == "FELONY") & F.col("offense").isin(*offenses))
-    mapped = chosen.join(members.withColumnRenamed("nta_name", "neighborhood"), "neighborhood")
+    # The key is the neighborhood with NULL read as empty text (no polygon
+    # name is empty): a non-NULL key lets the optimizer drop the not-null
+    # filter it would otherwise infer, which would run the containment test
+    # a second time.
+    keyed = chosen.withColumn("_key", F.coalesce(F.col("neighborhood"), F.lit("")))
+    mapped = keyed.join(members.withColumnRenamed("nta_name", "_key"), "_key")
     return count_rows(mapped.select("area", "year"), ["area", "year"])
 
 

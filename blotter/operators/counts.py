@@ -88,3 +88,78 @@ def with_report_key(counts: DataFrame, dims: list[str], out: str = "key") -> Dat
             text = F.lpad(text, 2, "0")
         parts.append(F.coalesce(text, F.lit("")))
     return counts.withColumn(out, F.concat_ws("_", *parts))
+
+
+# The complaint count reports: name -> (dimensions after the level, dated rows only).
+REPORTS = {
+    "count_by_year": (["year"], True),
+    "count_by_month": (["month"], False),
+    "count_by_month_year": (["month", "year"], True),
+    "count_by_season": (["season"], False),
+    "count_by_season_year": (["season", "year"], False),
+    "count_by_hour": (["hour"], False),
+    "count_by_day_part": (["day_part"], False),
+    "count_by_borough": (["borough"], True),
+    "count_by_borough_year": (["borough", "year"], True),
+    "count_by_offense": (["offense"], True),
+    "count_by_year_offense": (["year", "offense"], True),
+    "count_by_offense_detail": (["offense", "offense_detail"], True),
+    "count_by_location": (["location"], False),
+    "count_by_location_premises": (["location", "premises"], False),
+    "count_by_season_location": (["season", "location"], False),
+    "count_by_year_offense_borough": (["year", "offense", "borough"], True),
+}
+
+# Every dimension the reports use, in the column order of the combined table.
+REPORT_DIMENSIONS = ["year", "month", "season", "hour", "day_part", "borough", "offense",
+                     "offense_detail", "location", "premises"]
+
+
+def _grouping_id(dims: list[str]) -> int:
+    """``grouping_id()`` of a set over (level, *REPORT_DIMENSIONS): a set bit marks a column
+    left out, the level being the most significant bit."""
+    columns = ["level", *REPORT_DIMENSIONS]
+    gid = 0
+    for c in columns:
+        gid = gid * 2 + (0 if c == "level" or c in dims else 1)
+    return gid
+
+
+def count_reports_one_pass(typed: DataFrame, reports: dict | None = None) -> DataFrame:
+    """Every count report from a single scan, as one long table.
+
+    The reports become grouping sets of one aggregate: each row is expanded
+    once per set in the map-side step and counted there, so the table is read
+    once and only partial counts are shuffled.  Rows without a readable
+    report date count in ``n_all`` but not in ``n_dated``; a report that
+    leaves undated rows out takes ``n_dated`` and drops groups without any.
+    Output: ``report``, ``level``, one column per dimension (NULL where the
+    report does not use it) and ``n``.
+    """
+    reports = reports or REPORTS
+    leveled = with_level(typed)
+    projected = leveled.select("level", *[dimension(d) for d in REPORT_DIMENSIONS],
+                               F.col("report_date").isNotNull().alias("_dated"))
+    distinct_sets = {tuple(dims) for dims, _ in reports.values()}
+    sets = [[F.col("level"), *[F.col(d) for d in dims]] for dims in sorted(distinct_sets)]
+    agg = (projected.groupingSets(sets, "level", *REPORT_DIMENSIONS)
+           .agg(F.count(F.lit(1)).alias("n_all"), F.count_if("_dated").alias("n_dated"),
+                F.grouping_id().alias("_gid")))
+    picked = agg.select("level", *REPORT_DIMENSIONS, _pick_reports(reports))
+    rows = picked.select("level", *REPORT_DIMENSIONS, F.inline("_picked"))
+    return rows.where(F.col("n") > 0).select("report", "level", *REPORT_DIMENSIONS, "n")
+
+
+def _pick_reports(reports: dict):
+    """For each aggregated row, the (report, n) pairs of the reports its set serves."""
+    entries = []
+    for name, (dims, dated) in reports.items():
+        entries.append(F.when(F.col("_gid") == _grouping_id(dims), F.struct(
+            F.lit(name).alias("report"), F.col("n_dated" if dated else "n_all").alias("n"))))
+    return F.filter(F.array(*entries), lambda e: e.isNotNull()).alias("_picked")
+
+
+def report_from(long: DataFrame, name: str, reports: dict | None = None) -> DataFrame:
+    """One report's rows, in its own columns, from the combined table."""
+    dims, _ = (reports or REPORTS)[name]
+    return long.where(F.col("report") == name).select("level", *dims, "n")

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from blotter.operators.counts import count_by, count_rows
+from blotter.operators.counts import (
+    REPORTS, count_by, count_reports_one_pass, count_rows, report_from,
+)
 from blotter.plans.common import (
     COMPLAINTS_CTE, DAY_PART_SQL, HOUR_SQL, SEASON_SQL, typed_complaints_of,
 )
@@ -98,6 +100,24 @@ def count_by_year_offense_borough(spark: SparkSession, data_dir: str) -> DataFra
                          ["year", "offense", "borough"], True)
 
 
+def all_count_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every count report from one scan of the complaints.
+
+    The combined table (report, level, dimensions, n) is saved once; each
+    report is then saved as its own table sorted by its keys, read from the
+    small combined table instead of from the complaints.  Returns the
+    combined table.
+    """
+    root = new_output_dir(spark, "all_count_reports")
+    combined = count_reports_one_pass(typed_complaints_of(spark, data_dir))
+    combined.write.mode("errorifexists").parquet(f"{root}/combined")
+    saved = spark.read.schema(combined.schema).parquet(f"{root}/combined")
+    for name, (dims, _) in REPORTS.items():
+        report_from(saved, name).orderBy("level", *dims).write.mode("errorifexists").parquet(
+            f"{root}/{name}")
+    return saved
+
+
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per report year, every level together."""
     typed = typed_complaints_of(spark, data_dir).where(F.col("report_date").isNotNull())
@@ -171,3 +191,16 @@ FELONIES_BY_BOROUGH_YEAR_SQL = (
     f"WITH {COMPLAINTS_CTE} SELECT coalesce(boro_nm, '') AS borough, {_YEAR} AS year, "
     "count(*) AS n FROM c WHERE lvl = 'FELONY' AND rdate IS NOT NULL GROUP BY 1, 2 "
     "ORDER BY 1, 2")
+
+_DIM_TYPES = {"year": "INTEGER", "month": "INTEGER", "hour": "INTEGER"}
+
+
+def _long_sql(name: str, dims: list[str]) -> str:
+    from blotter.operators.counts import REPORT_DIMENSIONS
+    cols = ", ".join(d if d in dims else f"CAST(NULL AS {_DIM_TYPES.get(d, 'VARCHAR')}) AS {d}"
+                     for d in REPORT_DIMENSIONS)
+    return f"SELECT '{name}' AS report, level, {cols}, n FROM ({globals()[name.upper() + '_SQL']})"
+
+
+ALL_COUNT_REPORTS_SQL = " UNION ALL ".join(_long_sql(name, dims)
+                                           for name, (dims, _) in REPORTS.items())

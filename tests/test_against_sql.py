@@ -75,6 +75,7 @@ PAIRS = [
     (reports.yearly_totals, reports.YEARLY_TOTALS_SQL),
     (reports.yearly_level_totals, reports.YEARLY_LEVEL_TOTALS_SQL),
     (reports.felonies_by_borough_year, reports.FELONIES_BY_BOROUGH_YEAR_SQL),
+    (reports.all_count_reports, reports.ALL_COUNT_REPORTS_SQL),
 ]
 
 
@@ -100,3 +101,12 @@ def test_season_report_rows_are_ordered(spark):
     order = {"FELONY": 0, "MISDEMEANOR": 1, "VIOLATION": 2}
     keys = [(order[r.level], r.season_rank) for r in rows]
     assert rows and keys == sorted(keys)
+
+
+def test_one_pass_reports_equal_the_separate_reports(spark, odd):
+    from blotter.operators.counts import REPORTS, report_from
+    folder, con = odd
+    combined = reports.all_count_reports(spark, folder)
+    assert {r.report for r in combined.select("report").distinct().collect()} == set(REPORTS)
+    for name in REPORTS:
+        assert_same_rows(report_from(combined, name), con, getattr(reports, f"{name.upper()}_SQL"))

@@ -86,3 +86,10 @@ def test_sizing_grows_with_the_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(large["spark.sql.shuffle.partitions"]) == 200_000
     assert int(sizing_conf(10 * 1024 ** 4, 8000)["spark.sql.shuffle.partitions"]) == 40_960
+
+
+def test_all_reports_come_from_one_scan(spark):
+    from blotter.operators.counts import count_reports_one_pass
+    plan = plan_text(count_reports_one_pass(typed_complaints_of(spark, data_dir("sf0.001"))))
+    assert plan.count("FileScan parquet") == 1 and "Expand" in plan
+    assert "EvalPython" not in plan

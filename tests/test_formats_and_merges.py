@@ -140,3 +140,26 @@ def test_calendar_and_year_filters(spark):
     assert [(r.year, r.month, r.day_of_year) for r in cal] == [(2012, 3, 61), (2014, 12, 365)]
     assert filter_years(df, "d", 2013).count() == 1
     assert filter_years(with_calendar(df, "d"), "year", None, 2012).count() == 1
+
+
+def test_a_key_holding_a_third_of_the_rows(spark):
+    from pyspark.sql import functions as F
+
+    from blotter.operators.quality import status_counts
+    # made-up rows: number "hot" is a third of the table, with 400 distinct versions
+    base = spark.range(1200).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string"))
+        .alias("cmplnt_num"),
+        F.concat(F.lit("1/"), (F.col("id") % 28 + 1).cast("string"), F.lit("/2012")).alias("rpt_dt"),
+        F.concat(F.lit("DETAIL "), F.col("id").cast("string")).alias("pd_desc"))
+    rows = base.select(*[F.col(c.name) if c.name in base.columns else F.lit(None).cast("string")
+                         .alias(c.name) for c in COMPLAINT_SCHEMA]).repartition(7)
+    repeats = {tuple(r) for r in repeated_keys(rows).collect()}
+    assert repeats == {("hot", 400, 400)}
+    latest = latest_versions(rows).where(F.col("cmplnt_num") == "hot").first()
+    # the latest day is 1/28/2012; among those rows the greatest detail text wins
+    hot_ids = [i for i in range(0, 1200, 3) if i % 28 + 1 == 28]
+    assert latest.rpt_dt == "1/28/2012"
+    assert latest.pd_desc == max(f"DETAIL {i}" for i in hot_ids)
+    counts = {(r.column_name, r.status): r.n for r in status_counts(rows).collect()}
+    assert counts[("rpt_dt", "VALID")] == 1200

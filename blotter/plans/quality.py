@@ -47,7 +47,7 @@ def complaint_cell_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every checked cell with its status, saved in one folder per column."""
     cells = annotate_cells(_raw(spark, data_dir))
     return write_partitioned(cells, new_output_dir(spark, "complaint_cells"),
-                             {"column_name": F.col("column_name")})
+                             {"column_name": F.col("column_name")}, rebalance=False)
 
 
 def complaint_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def complaint_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cells = write_partitioned(annotate_cells(_raw(spark, data_dir)),
                               new_output_dir(spark, "complaint_cells"),
-                              {"column_name": F.col("column_name")})
+                              {"column_name": F.col("column_name")}, rebalance=False)
     return cells.groupBy("column_name", "status").agg(F.count(F.lit(1)).alias("n"))
 
 

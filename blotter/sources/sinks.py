@@ -35,7 +35,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partitions: dict,
+def write_partitioned(df: DataFrame, path: str, partitions: dict, rebalance: bool = True,
                       max_records_per_file: int = 5_000_000) -> DataFrame:
     """Save ``df`` in one folder per value of each partition expression.
 
@@ -44,15 +44,21 @@ def write_partitioned(df: DataFrame, path: str, partitions: dict,
     empty or NULL); any other key is a copy, so the data files keep every
     column exactly: an empty text and a NULL would otherwise share a folder.
 
-    The write is narrow: every task writes its own rows into the folders they
-    belong to, sorting them by folder first, so nothing is shuffled and the
-    write keeps the parallelism of the input however few folders there are
-    (a handful of hot folders would otherwise pin the whole output on a
-    handful of tasks).  ``max_records_per_file`` bounds the size of one file.
+    With ``rebalance`` the rows pass through Spark's rebalancing shuffle on
+    the folder keys: adaptive execution splits a folder holding a large share
+    of the rows over many tasks and merges small ones up to the advisory
+    partition size, so folders get few, well-sized files and no hot folder
+    lands on one task.  Without it the write is narrow: each task writes its
+    own rows into every folder they touch, which suits outputs that are many
+    times their input per folder (such as one row per checked cell), where a
+    shuffle would cost more than the extra files.  ``max_records_per_file``
+    bounds the size of one file either way.
     """
     names = list(partitions)
     copies = [c.alias(n) for n, c in partitions.items() if n not in df.columns]
     staged = df.select("*", *copies)
+    if rebalance:
+        staged = staged.hint("rebalance", *names)
     (staged.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(*names).parquet(path))
     back = df.sparkSession.read.option("basePath", path).parquet(path)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from blotter.functions.calendar import LEVELS
 from blotter.operators.typed import normalize_complaints
 from blotter.sources import tables
 
@@ -12,6 +13,37 @@ def typed_complaints_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_complaints(tables.spread(tables.complaints(spark, data_dir)))
 
 
+def dated_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed complaints with a report date present (a pushed filter on the scan)."""
+    raw = tables.complaints(spark, data_dir).where(F.col("rpt_dt").isNotNull())
+    return normalize_complaints(tables.spread(raw))
+
+
+def report_complaints(spark: SparkSession, data_dir: str, dated: bool,
+                      level: str | None = None, located: bool = False,
+                      borough: str | None = None) -> DataFrame:
+    """Typed complaints a level report can count, pre-filtered at the scan.
+
+    The conditions are implied by the exact ones the jobs apply later (a
+    level name in the level text; a report date present; coordinates
+    present; the exact borough text), but they are plain column predicates,
+    so Parquet receives them as pushed filters and the rows they drop are
+    never spread or parsed.
+    """
+    text = F.col("law_cat_cd")
+    names = [level] if level else LEVELS
+    cond = text.contains(names[0])
+    for name in names[1:]:
+        cond = cond | text.contains(name)
+    if dated:
+        cond = cond & F.col("rpt_dt").isNotNull()
+    if located:
+        cond = cond & F.col("x_coord_cd").isNotNull() & F.col("y_coord_cd").isNotNull()
+    if borough is not None:
+        cond = cond & (F.col("boro_nm") == borough)
+    return normalize_complaints(tables.spread(tables.complaints(spark, data_dir).where(cond)))
+
+
 # DuckDB fragments stating the shared derivations over the raw complaint
 # table, used by the DuckDB statements of the jobs.
 MDY_SQL = ("CASE WHEN regexp_matches({c}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$') "

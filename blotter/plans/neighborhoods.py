@@ -10,7 +10,7 @@ from blotter.operators.reshape import pivot_levels
 from blotter.operators.spatial import assign_neighborhood
 from blotter.operators.spatial import polygon_bounds as bounds_of
 from blotter.operators.spatial import polygon_layer as layer_of
-from blotter.plans.common import COMPLAINTS_CTE, decimal_sql, typed_complaints_of
+from blotter.plans.common import COMPLAINTS_CTE, decimal_sql, report_complaints
 from blotter.session import new_output_dir
 from blotter.sources import tables
 from blotter.sources.sinks import write_partitioned, write_sorted
@@ -38,9 +38,10 @@ def located_complaints(typed: DataFrame) -> DataFrame:
                        F.year("report_date").alias("year"), "offense", "borough", "x", "y")
 
 
-def tagged_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = located_complaints(typed_complaints_of(spark, data_dir))
-    return assign_neighborhood(points, tables.nta_vertices(spark, data_dir))
+def tagged_complaints(spark: SparkSession, data_dir: str, level: str | None = None) -> DataFrame:
+    """Located complaints (of one level, if given) with their neighborhood."""
+    typed = report_complaints(spark, data_dir, True, level=level, located=True)
+    return assign_neighborhood(located_complaints(typed), tables.nta_vertices(spark, data_dir))
 
 
 def neighborhood_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ def area_totals(tagged: DataFrame, members: DataFrame,
 
 
 def area_burglary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return area_totals(tagged_complaints(spark, data_dir), tables.area_members(spark, data_dir))
+    return area_totals(tagged_complaints(spark, data_dir, "FELONY"),
+                       tables.area_members(spark, data_dir))
 
 
 def neighborhood_level_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +92,8 @@ def slice_rows(typed: DataFrame, borough: str = DEFAULT_SLICE_BOROUGH) -> DataFr
 def borough_slice(spark: SparkSession, data_dir: str,
                   borough: str = DEFAULT_SLICE_BOROUGH) -> DataFrame:
     """One borough's complaints, saved in one folder per level and report year."""
-    return write_partitioned(slice_rows(typed_complaints_of(spark, data_dir), borough),
+    typed = report_complaints(spark, data_dir, True, borough=borough)
+    return write_partitioned(slice_rows(typed, borough),
                              new_output_dir(spark, "borough_slice"),
                              {"level_part": F.col("level"), "year_part": F.col("year")})
 

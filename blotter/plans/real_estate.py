@@ -46,7 +46,8 @@ def area_yearly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_price_crime_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sales area: correlation over years of mean sale price with burglary-type felonies."""
     prices = area_yearly_prices(spark, data_dir)
-    crime = area_totals(tagged_complaints(spark, data_dir), tables.area_members(spark, data_dir))
+    crime = area_totals(tagged_complaints(spark, data_dir, "FELONY"),
+                        tables.area_members(spark, data_dir))
     paired = prices.join(crime, ["area", "year"])
     stats = (paired.groupBy("area")
              .agg(F.count(F.lit(1)).alias("pairs"),

@@ -12,14 +12,14 @@ from blotter.operators.counts import (
     REPORTS, count_by, count_reports_one_pass, count_rows, report_from,
 )
 from blotter.plans.common import (
-    COMPLAINTS_CTE, DAY_PART_SQL, HOUR_SQL, SEASON_SQL, typed_complaints_of,
+    COMPLAINTS_CTE, DAY_PART_SQL, HOUR_SQL, SEASON_SQL, dated_complaints, report_complaints,
 )
 from blotter.session import new_output_dir
 from blotter.sources.sinks import write_sorted
 
 
 def level_counts(spark: SparkSession, data_dir: str, dims: list[str], dated: bool) -> DataFrame:
-    return count_by(typed_complaints_of(spark, data_dir), dims, dated)
+    return count_by(report_complaints(spark, data_dir, dated), dims, dated)
 
 
 def _saved_report(spark, data_dir, job, dims, dated) -> DataFrame:
@@ -109,7 +109,7 @@ def all_count_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     combined table.
     """
     root = new_output_dir(spark, "all_count_reports")
-    combined = count_reports_one_pass(typed_complaints_of(spark, data_dir))
+    combined = count_reports_one_pass(report_complaints(spark, data_dir, False))
     combined.write.mode("errorifexists").parquet(f"{root}/combined")
     saved = spark.read.schema(combined.schema).parquet(f"{root}/combined")
     for name, (dims, _) in REPORTS.items():
@@ -120,14 +120,14 @@ def all_count_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per report year, every level together."""
-    typed = typed_complaints_of(spark, data_dir).where(F.col("report_date").isNotNull())
+    typed = dated_complaints(spark, data_dir).where(F.col("report_date").isNotNull())
     counts = count_rows(typed.select(F.year("report_date").alias("year")), ["year"])
     return write_sorted(counts, new_output_dir(spark, "yearly_totals"), ["year"])
 
 
 def yearly_level_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per report year and the level text exactly as recorded."""
-    counts = yearly_level_counts(typed_complaints_of(spark, data_dir))
+    counts = yearly_level_counts(dated_complaints(spark, data_dir))
     return write_sorted(counts, new_output_dir(spark, "yearly_level_totals"), ["year", "level"])
 
 
@@ -138,7 +138,8 @@ def yearly_level_counts(typed: DataFrame) -> DataFrame:
 
 def felonies_by_borough_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Felonies reported per borough and year, ordered by borough then year."""
-    counts = level_counts(spark, data_dir, ["borough", "year"], True)
+    felonies = report_complaints(spark, data_dir, True, "FELONY")
+    counts = count_by(felonies, ["borough", "year"], True)
     return (counts.where(F.col("level") == "FELONY")
             .select("borough", "year", "n").orderBy("borough", "year"))
 

@@ -20,12 +20,17 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def formatted_plan(df) -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def test_count_reports_stay_in_the_jvm_and_combine_before_the_shuffle(spark):
-    plan = plan_text(count_by(typed_complaints_of(spark, data_dir("sf0.001")),
-                              ["borough", "year"], True))
+    from blotter.plans.reports import level_counts
+    plan = formatted_plan(level_counts(spark, data_dir("sf0.001"), ["borough", "year"], True))
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("HashAggregate") >= 2
-    assert "PushedFilters" in plan or "FileScan" in plan
+    assert "StringContains(law_cat_cd,FELONY)" in plan and "IsNotNull(rpt_dt)" in plan
+    assert "ReadSchema: struct<rpt_dt:string,law_cat_cd:string,boro_nm:string>" in plan
 
 
 def test_quality_profile_scans_once(spark):

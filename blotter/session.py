@@ -15,12 +15,8 @@ from pyspark.sql import SparkSession
 # small shuffle partitions and splits skewed ones at run time.  Generated
 # methods above the JVM's 8000-byte JIT limit would run interpreted, so
 # whole-stage code generation falls back to split per-expression code beyond
-# it (the quality rules produce such methods).  Streaming state lives in
-# RocksDB, off the JVM heap, since the new-restaurant stream keeps a row per
-# restaurant.
+# it (the quality rules produce such methods).
 DEFAULT_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -117,7 +113,9 @@ def sizing_conf(input_bytes: int, total_cores: int,
     (latest versions and repeated keys move whole rows) give each task about
     one split's worth, never fewer than two waves of cores; adaptive
     execution then merges small partitions and splits skewed ones, using the
-    same size as its target.
+    same size as its target.  Streaming state is kept in RocksDB, off the
+    JVM heap, since the new-restaurant stream holds a row per restaurant (it
+    costs a few seconds per small stream, so local defaults leave it out).
     """
     shuffle = max(2 * total_cores, min(200_000, -(-input_bytes // partition_bytes)))
     return {
@@ -126,4 +124,6 @@ def sizing_conf(input_bytes: int, total_cores: int,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(partition_bytes // 8),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

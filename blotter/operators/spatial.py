@@ -176,21 +176,41 @@ def containing_name(candidates: Column, x: Column, y: Column) -> Column:
     return F.get(hits, 0)["nta_name"]
 
 
+# Saved cell indexes of this session, by (application, vertex files and plan, cell size).
+_SAVED_INDEXES: dict[tuple, str] = {}
+
+
+def saved_cell_index(vertices: DataFrame, cell_size: float) -> DataFrame:
+    """The cell index, built once per session for the same vertex files and cell size.
+
+    The index is saved to the shared folder (cutting its lineage, so a lost
+    executor re-reads it instead of rebuilding it) and reused by later jobs
+    of the session over the same polygon files.
+    """
+    spark = vertices.sparkSession
+    key = (spark.sparkContext.applicationId, tuple(sorted(vertices.inputFiles())),
+           vertices.semanticHash(), cell_size)
+    path = _SAVED_INDEXES.get(key) if key[1] else None
+    if path is None:
+        path = new_output_dir(spark, "cell_index")
+        cell_index(vertices, cell_size).write.parquet(path)
+        if key[1]:
+            _SAVED_INDEXES[key] = path
+    return spark.read.parquet(path)
+
+
 def assign_neighborhood(points: DataFrame, vertices: DataFrame, x: str = "x", y: str = "y",
                         out: str = "neighborhood", cell_size: float = DEFAULT_CELL_SIZE,
                         broadcast_limit: int = BROADCAST_EDGE_LIMIT) -> DataFrame:
     """Left join of points to the polygon containing them; one output row per input row.
 
-    The cell index is built once and saved to the shared folder (cutting its
-    lineage, so a lost executor re-reads it instead of rebuilding it), then
+    The cell index is built once per session (``saved_cell_index``), then
     broadcast after checking its size (its edge entries depend on the
     polygons and the cell size, not on the points).  Above
     ``broadcast_limit`` it is shuffled on the cell key instead, where
     adaptive execution splits a cell that holds a large share of the points.
     """
-    path = new_output_dir(points.sparkSession, "cell_index")
-    cell_index(vertices, cell_size).write.parquet(path)
-    index = points.sparkSession.read.parquet(path)
+    index = saved_cell_index(vertices, cell_size)
     entries = index.select(F.sum(F.aggregate(
         F.coalesce("candidates", F.array().cast(index.schema["candidates"].dataType)), F.lit(0).cast("long"),
         lambda acc, c: acc + F.aggregate(

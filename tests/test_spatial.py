@@ -78,3 +78,18 @@ def test_layer_matches_vertex_rows_on_the_odd_table(spark):
         assert (row.nta_code, row.nta_name, row.boro_name) == entry["head"]
         rings = [entry["rings"][k] for k in sorted(entry["rings"])]
         assert [[(p.x, p.y) for p in ring] for ring in row.rings] == rings
+
+
+def test_cell_index_is_saved_once_per_session(spark):
+    from blotter.operators.spatial import _SAVED_INDEXES, saved_cell_index
+    from blotter.sources import tables
+    from tests.conftest import data_dir
+
+    vertices = tables.nta_vertices(spark, data_dir("odd"))
+    before = len(_SAVED_INDEXES)
+    first = saved_cell_index(vertices, 1234.0)
+    again = saved_cell_index(tables.nta_vertices(spark, data_dir("odd")), 1234.0)
+    assert len(_SAVED_INDEXES) == before + 1
+    assert first.inputFiles() == again.inputFiles()
+    other = saved_cell_index(vertices, 4321.0)
+    assert other.inputFiles() != first.inputFiles()

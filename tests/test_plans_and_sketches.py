@@ -98,3 +98,18 @@ def test_all_reports_come_from_one_scan(spark):
     plan = plan_text(count_reports_one_pass(typed_complaints_of(spark, data_dir("sf0.001"))))
     assert plan.count("FileScan parquet") == 1 and "Expand" in plan
     assert "EvalPython" not in plan
+
+
+def test_spread_leaves_well_split_input_alone(spark):
+    import os
+    import tempfile
+
+    from blotter.sources.tables import spread
+    folder = os.path.join(tempfile.mkdtemp(prefix="blotter-spread-"), "t")
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(1000).repartition(cores * 2).write.parquet(folder)
+    many = spark.read.parquet(folder)
+    assert many.rdd.getNumPartitions() >= cores
+    assert "RoundRobinPartitioning" not in plan_text(spread(many))
+    one = spark.read.parquet(folder).coalesce(1)
+    assert "RoundRobinPartitioning" in plan_text(spread(one))

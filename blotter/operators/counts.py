@@ -79,7 +79,7 @@ def with_report_key(counts: DataFrame, dims: list[str], out: str = "key") -> Dat
     """Add the ``_``-joined label of the key columns (``BRONX_2012``, ``03_2012``).
 
     Month and hour have two digits and a missing part is empty text (``_2006``),
-    so sorting on the label gives the order of the original text reports.
+    so sorting on the label gives the order of count reports saved as text lines.
     """
     parts = []
     for d in dims:

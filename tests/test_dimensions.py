@@ -8,6 +8,7 @@ from blotter.functions.calendar import day_part, event_date, hour_of, offense_le
 from blotter.functions.parsing import integer, mdy_date, plain_decimal
 
 
+# The values below are made up for the tests, malformed ones on purpose.
 def one_column(spark, values, expr, kind="string"):
     df = spark.createDataFrame([(v,) for v in values], f"v {kind}")
     return [r[0] for r in df.select(expr("v")).collect()]

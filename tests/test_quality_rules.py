@@ -15,6 +15,7 @@ def statuses(spark, column, values, rule, extra=None):
     return [r[0] for r in df.select(rule().alias("s")).collect()]
 
 
+# Made-up field values for the tests, including deliberately malformed ones.
 CASES = [
     ("cmplnt_fr_dt", lambda: Q.date_status("cmplnt_fr_dt"),
      ["01/01/1900", "12/31/2015", "2/3/2015", "02/31/2015"],

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from blotter.llm import mixing, quality_classifier, quality_rules, top_products
+from blotter.llm import (
+    mixing, near_duplicates, page_text, quality_classifier, quality_rules, repeated_passages, sampled_pieces,
+    surrogates, top_products, warc_archives,
+)
 from blotter.llm.tables import corpus_table
 from blotter.session import ship_library
 
+# Replace this by a secret of your own where surrogates must not be guessed.
+SURROGATE_KEY = "surrogates"
+
 
 def judge_text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base checks and the learned decision list for every document."""
@@ -38,3 +46,46 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector with all others."""
     ship_library(spark)
     return top_products.top_products(corpus_table(spark, data_dir, "embeddings"), lambda key: key % 20 == 0)
+
+
+def sample_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampled subword pieces of every document, decoded again and compared."""
+    ship_library(spark)
+    vocab = sampled_pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return sampled_pieces.encode_texts(docs, vocab).drop("text")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to packaged WARC records and read them back."""
+    ship_library(spark)
+    packages = warc_archives.archive(corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return warc_archives.read_packages(packages).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def hide_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with personal data replaced by surrogates."""
+    ship_library(spark)
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, SURROGATE_KEY)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share four fifths of their word pairs."""
+    ship_library(spark)
+    return near_duplicates.near_duplicates(corpus_table(spark, data_dir, "documents"), words=2)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occurred before."""
+    ship_library(spark)
+    left = repeated_passages.remove_repeats(corpus_table(spark, data_dir, "documents"))
+    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    ship_library(spark)
+    return page_text.main_text(corpus_table(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("bigint"))

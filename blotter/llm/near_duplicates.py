@@ -1,6 +1,6 @@
 """Near-duplicate documents by compressed min-hash registers and exact checks.
 
-A document is the set of its distinct runs of ``words`` words.  Each of 160
+A document is the set of its distinct runs of ``words`` words.  Each of 240
 registers keeps the smallest hash of the set under its own permutation, stored
 as the position of the leading one bit plus ten mantissa bits.  Documents that
 agree on all registers of a band meet in a bucket.  Agreement over all
@@ -9,14 +9,15 @@ similarity; pairs that could reach the threshold are then decided on the full
 sets.
 
 Equal sets are merged first.  In a bucket every set is compared with the
-smallest one; links found so far are joined into components, and only sets of
-different components that still share a bucket are compared pair by pair.  A
+smallest one, then, where the links found so far leave a bucket in several
+components, with a few others drawn at random.  Only sets of different
+components that still share a bucket are compared pair by pair in the end.  A
 large group of copies thus costs a few comparisons per copy, and no link that
 would join two components is skipped.
 
 Defined results: texts without words (or null) have an empty set and stand
 alone; with fewer words than a run, the whole text is the only run.  A pair at
-the threshold misses every band with a probability of 3 in a million.
+the threshold misses every band with a probability of 5 in a million.
 """
 
 from __future__ import annotations
@@ -29,9 +30,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from blotter.llm.tables import saved
 
-BANDS, ROWS = 32, 5
+BANDS, ROWS = 40, 6
 REGISTERS = BANDS * ROWS
 MANTISSA = 10                  # bits kept below the leading one
+DRAWN = 3                      # further sets that a split bucket is compared with
 CHANCE = 0.169919487159739     # share of 2 ** -MANTISSA at which registers of disjoint, equally large sets agree
 _ODD = np.random.default_rng(11).integers(0, 1 << 63, (2, REGISTERS), np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -95,7 +97,7 @@ def _sketched(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
 
 
 def _bucketed(sets: DataFrame) -> DataFrame:
-    """(bucket, id) for every band of every set."""
+    """(bucket, id, n) for every band of every set."""
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             if len(b):
@@ -103,9 +105,10 @@ def _bucketed(sets: DataFrame) -> DataFrame:
                 value = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
                 for k in range(ROWS):
                     value = _mixed(value * _BASE + rows[:, :, k])
-                yield pd.DataFrame({"bucket": value.reshape(-1).view(np.int64), "id": np.repeat(b["id"].to_numpy(), BANDS)})
+                yield pd.DataFrame({"bucket": value.reshape(-1).view(np.int64), "id": np.repeat(b["id"].to_numpy(), BANDS),
+                                    "n": np.repeat(b["n"].to_numpy(), BANDS)})
 
-    return sets.select("id", "registers").mapInPandas(spread, "bucket bigint, id bigint")
+    return sets.select("id", "n", "registers").mapInPandas(spread, "bucket bigint, id bigint, n bigint")
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -121,8 +124,7 @@ def _likely(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
     one = sets.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("registers").alias("ra"))
     two = sets.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("registers").alias("rb"))
-    fits = F.least("na", "nb") >= threshold * F.greatest("na", "nb")
-    return pairs.join(one, "a").join(two, "b").where(fits).mapInPandas(keep, "a bigint, b bigint")
+    return pairs.join(one, "a").join(two, "b").mapInPandas(keep, "a bigint, b bigint")
 
 
 def _linked(pairs: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
@@ -171,30 +173,43 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     sets = saved(sketches.where("n > 0").groupBy("low", "high", "n").agg(
         F.min("id").alias("id"), F.first("registers").alias("registers")), "distinct_sets")
     buckets = _bucketed(sets)
-    # The smallest id of each shared bucket; the bound column is constant per bucket.
-    centers = buckets.groupBy("bucket").agg(F.min("id").alias("center"), F.count("*").alias("size")).where("size > 1")
-    shared = saved(buckets.join(centers, "bucket").select("bucket", "id", "center"), "shared_buckets")
-    active = shared.select("id").distinct()
+    frequent = saved(buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket"),
+                     "shared_buckets")
+    shared = saved(buckets.join(frequent, "bucket"), "bucket_members")
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield pd.DataFrame({"id": b["id"], "values": [shingles(t, words).view(np.int64) for t in b["text"]]})
 
-    near = saved(_likely(shared.where("id <> center").select(F.col("center").alias("a"), F.col("id").alias("b"))
-                         .distinct(), sets, threshold), "near_pairs")
-    full = saved(docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(active, "id", "left_semi")
+    full = saved(docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+                 .join(shared.select("id").distinct(), "id", "left_semi")
                  .mapInPandas(expand, "id bigint, values array<bigint>"), "full_sets")
-    links = saved(_linked(near, full, threshold), "first_links")
-    joined = saved(shared.select("bucket", "id").join(components(links), "id", "left")
-                   .withColumn("component", F.coalesce("component", "id")), "bucket_components")
-    mixed = joined.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = saved(joined.join(mixed.select("bucket"), "bucket"), "open_buckets")
-    one = open_.select("bucket", F.col("id").alias("a"), F.col("component").alias("ca"))
-    two = open_.select("bucket", F.col("id").alias("b"), F.col("component").alias("cb"))
-    rest = one.join(two, "bucket").where("ca < cb").select("a", "b").distinct().join(
-        near.select("a", "b").unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"))), ["a", "b"], "left_anti")
-    more = _linked(saved(_likely(rest, sets, threshold), "near_pairs"), full, threshold)
-    found = components(links.unionByName(more))
+    members, links, found = shared.withColumn("component", F.col("id")), None, None
+    for step in ("smallest", "drawn", "all"):
+        # Sets of different size are never similar enough, whatever they share.
+        fits = F.least("na", "nb") >= threshold * F.greatest("na", "nb")
+        one = members.select("bucket", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
+        two = members.select("bucket", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
+        if step != "all":
+            turns = range(DRAWN) if step == "drawn" else [None]
+            center = F.struct("a", "na", "ca")
+            one = one.groupBy("bucket").agg(F.array_distinct(F.array(*[
+                F.min_by(center, F.col("a") if t is None else F.xxhash64("a", F.lit(t))) for t in turns])).alias("c"))
+            one = one.select("bucket", F.explode("c").alias("c")).select("bucket", "c.*")
+            apart = F.col("ca") != F.col("cb")
+        else:
+            apart = F.col("ca") < F.col("cb")
+        pairs = one.join(two, "bucket").where(apart & fits).select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        new = saved(_linked(saved(_likely(pairs, sets, threshold), "near_pairs"), full, threshold), "new_links")
+        links = new if links is None else links.unionByName(new)
+        found = components(links)
+        if step != "all":
+            members = saved(shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")),
+                            "bucket_components")
+            split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+            members = saved(members.join(saved(split.where("low < high").select("bucket"), "split_buckets"), "bucket"),
+                            "split_members")
     classes = sets.join(found, "id", "left").select("low", "high", "n", F.coalesce("component", "id").alias("component_id"))
     out = sketches.drop("registers").join(classes, ["low", "high", "n"], "left").withColumn(
         "component_id", F.coalesce("component_id", "id"))

@@ -187,7 +187,8 @@ def _indexed(pieces: DataFrame, length: int, batches: int) -> DataFrame:
 def repeated_starts(docs: DataFrame, length: int = LENGTH, block: int = BLOCK, batches: int = BATCHES) -> DataFrame:
     """(id, start, n): runs of byte places of (id, text) rows where an earlier string starts again."""
     table = _segment_table(docs, length, block)
-    twice = table.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Saved first, so that the join below may split a very frequent anchor over tasks.
+    twice = saved(table.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated_anchors")
     table = saved(table.join(twice, "anchor", "left_semi"), "segments")
     kinds = saved(table.groupBy("anchor", "print", "n").agg(F.min(F.struct("id", "start")).alias("first")), "segment_kinds")
     copies = (table.join(kinds, ["anchor", "print", "n"])

@@ -88,17 +88,17 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
     Whatever part of the unlabelled lies in a score range that positives avoid
     must be negative; the range with the largest such part gives the estimate.
-    A range must hold one unlabelled row in a hundred, so that noise in the
-    tails does not decide.
+    Only ranges with at most a twentieth of the positives count, since the
+    difference of two large shares is mostly noise in a small sample.
     """
     cuts = np.quantile(unlabelled, np.linspace(0.01, 0.99, 99))
     below_u = np.searchsorted(np.sort(unlabelled), cuts, "right") / len(unlabelled)
     below_p = np.searchsorted(np.sort(positive), cuts, "right") / len(positive)
-    negative = np.max((below_u - below_p) / np.maximum(1 - below_p, 0.05))
+    negative = np.max(np.where(below_p <= 0.05, (below_u - below_p) / np.maximum(1 - below_p, 0.05), 0))
     return float(np.clip(1 - negative, 0.05, 0.99))
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray, decay: float = 1e-4) -> Scorer:
+def fit(positive: np.ndarray, unlabelled: np.ndarray, decay: float = 1e-3) -> Scorer:
     """Minimise the non-negative unbiased risk over two samples of statistics."""
     everything = np.vstack([positive, unlabelled]) if len(unlabelled) else positive
     center = everything.mean(0) if len(everything) else np.zeros(FEATURES)

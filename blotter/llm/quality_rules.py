@@ -185,17 +185,16 @@ def _worth(totals: tuple[int, int]) -> float:
 
 
 def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality",
-          text: str = "text", keep_text: bool = False) -> DataFrame:
+          text: str = "text", keep_rows: bool = False) -> DataFrame:
     """Measure every text, learn the list from the labelled ones, and decide.
 
     Adds the measures, ``base_failed``, ``rule`` (the rule that rejects the
     text, null if none) and ``kept``.  The measured table is saved once; both
-    the learning and the verdicts read it.  With ``keep_text`` all columns of
-    ``docs`` stay, otherwise only the key.
+    the learning and the verdicts read it.  With ``keep_rows`` the rows of
+    ``docs`` come along as the struct ``document``.
     """
-    narrow = docs if keep_text else docs.select(key, text)
-    measured = text_measures(narrow, text)
-    measured = saved(measured if keep_text else measured.drop(text), "text_measures")
+    whole = [F.struct(*docs.columns).alias("document")] if keep_rows else []
+    measured = saved(text_measures(docs.select(key, text, *whole), text).drop(text), "text_measures")
     marked = labels.groupBy(key).agg(F.max(label).alias("_label"))
     known = measured.select(key, *[c for c in measured.columns if c.startswith("n_") or c == "word_chars"])
     chosen = learn_decision_list(known.where(~base_failed()).join(marked, key), "_label", key)

@@ -1,8 +1,7 @@
-"""Tail probabilities of the t, F and chi-square distributions, in NumPy.
+"""Tail probabilities of the t, F and chi-square distributions.
 
 Used on aggregated statistics only (one value per group), inside pandas
-functions that Spark runs per group; the regularized incomplete beta
-function is evaluated by its continued fraction (modified Lentz method).
+functions that Spark runs per group.
 """
 
 from __future__ import annotations
@@ -12,45 +11,25 @@ import math
 import numpy as np
 
 
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    tiny, eps = 1e-300, 1e-15
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
 def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta function I_x(a, b)."""
+    """Regularized incomplete beta function I_x(a, b), by its power series.
+
+    I_x(a, b) = x^a (1 - x)^b / (a B(a, b)) * sum_n (a+b)_n / (a+1)_n x^n.
+    All terms are positive, so small tails keep their relative accuracy; past
+    the mean the complement I_x(a, b) = 1 - I_{1-x}(b, a) converges faster.
+    """
     if not (x == x) or a <= 0 or b <= 0:
         return float("nan")
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_fraction(b, a, 1.0 - x) / b
+    if x <= 0.0 or x >= 1.0:
+        return float(x >= 1.0)
+    if x > (a + 1) / (a + b + 1):
+        return 1.0 - betainc(b, a, 1.0 - x)
+    terms = [1.0]
+    while terms[-1] > 1e-17 * terms[0] or len(terms) < b:
+        n = len(terms) - 1
+        terms.append(terms[-1] * x * (a + b + n) / (a + 1 + n))
+    scale = math.lgamma(a + b) - math.lgamma(a + 1) - math.lgamma(b)
+    return math.exp(scale + a * math.log(x) + b * math.log1p(-x)) * math.fsum(terms)
 
 
 def t_two_sided_p(t: float, df: float) -> float:
@@ -91,28 +70,27 @@ def chi2_2_upper_tail(x: float) -> float:
 
 
 def skew_z(skew: float, n: int) -> float:
-    """D'Agostino's normal approximation of the sample skewness."""
-    y = skew * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)
-             / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9)))
-    w2 = -1.0 + math.sqrt(2.0 * (beta2 - 1.0))
-    delta = 1.0 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1.0))
-    y = 1.0 if y == 0 else y
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1.0))
+    """Standard normal score of a sample skewness (D'Agostino 1970).
+
+    The skewness of normal samples follows a Johnson S_U curve, fitted by its
+    variance and its kurtosis.
+    """
+    variance = 6 * (n - 2) / ((n + 1) * (n + 3))
+    kurtosis = 3 * (n ** 2 + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    omega2 = math.sqrt(2 * kurtosis - 2) - 1
+    return math.asinh(skew / math.sqrt(variance) * math.sqrt((omega2 - 1) / 2)) / math.sqrt(math.log(omega2) / 2)
 
 
 def kurtosis_z(kurt: float, n: int) -> float:
-    """Anscombe and Glynn's normal approximation of the sample kurtosis."""
-    e = 3.0 * (n - 1) / (n + 1)
-    var = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (kurt - e) / math.sqrt(var)
-    root_beta1 = (6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
-                  * math.sqrt((6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3))))
-    a = 6.0 + 8.0 / root_beta1 * (2.0 / root_beta1 + math.sqrt(1.0 + 4.0 / root_beta1 ** 2))
-    term1 = 1.0 - 2.0 / (9.0 * a)
-    denom = 1.0 + x * math.sqrt(2.0 / (a - 4.0))
-    if denom == 0:
-        return float("nan")
-    term2 = np.sign(denom) * ((1.0 - 2.0 / a) / abs(denom)) ** (1.0 / 3.0)
-    return float((term1 - term2) / math.sqrt(2.0 / (9.0 * a)))
+    """Standard normal score of a sample kurtosis (Anscombe and Glynn 1983).
+
+    The kurtosis of normal samples, standardized, is matched to a reciprocal
+    chi-square by its skewness; the cube root of that is close to normal.
+    """
+    mean = 3 * (n - 1) / (n + 1)
+    sd = math.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 3) * (n + 5))) / (n + 1)
+    third = 6 * (n ** 2 - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + 8 / third * (2 / third + math.hypot(1, 2 / third))
+    spread = 2 / (9 * freedom)
+    ratio = (1 - 2 / freedom) / (1 + (kurt - mean) / sd * math.sqrt(2 / (freedom - 4)))
+    return float((1 - spread - np.cbrt(ratio)) / math.sqrt(spread))

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-PLAIN_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-MDY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-MMDDYYYY_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-YYYYMMDD_TEXT = r"^[0-9]{8}$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+PLAIN_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+MDY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+MMDDYYYY_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+YYYYMMDD_TEXT = r"^[0-9]{8}\z"
 
 
 def col_of(c) -> Column:

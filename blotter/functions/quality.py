@@ -42,7 +42,7 @@ LONGITUDE_RANGE = (-75.0, -73.0)
 
 # Text a float parser accepts: decimals with optional exponent, nan, inf.
 FLOAT_TEXT = (r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-              r"|[nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?)$")
+              r"|[nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?)\z")
 
 
 def raw(c) -> Column:
@@ -61,7 +61,7 @@ def parts_column(c: str) -> str:
 def split_parts(c, sep: str, n: int) -> Column:
     """Text parts of ``c`` split at ``sep`` when it is exactly ``n`` integers, else NULL."""
     v = raw(c)
-    shape = "^" + sep.join([INTEGER_TEXT.strip("^$")] * n) + "$"
+    shape = "^" + sep.join([r"[+-]?[0-9]+"] * n) + r"\z"
     return F.when(v.rlike(shape), F.split(v, sep))
 
 
@@ -100,7 +100,7 @@ def time_status(c) -> Column:
 
 
 def code_status(c, digits: int = 3) -> Column:
-    return F.when(raw(c).rlike(f"^[0-9]{{{digits}}}$"), VALID).otherwise(NULL)
+    return F.when(raw(c).rlike(rf"^[0-9]{{{digits}}}\z"), VALID).otherwise(NULL)
 
 
 def text_status(c, sentinels=TEXT_SENTINELS) -> Column:

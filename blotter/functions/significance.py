@@ -38,6 +38,25 @@ def _series(terms: Column, c2: Column, odd: bool) -> Column:
     return F.aggregate(ks, start, step)["total"]
 
 
+def _small_tail(x: Column, df: Column) -> Column:
+    """p for large |r|, from x = 1 - r^2 directly, so that small values stay exact.
+
+    p = I_x(df/2, 1/2) = x^(df/2) / B(df/2, 1/2) * sum_k c_k x^k / (df/2 + k),
+    c_k = c_{k-1} (k - 1/2) / k; forty terms are enough for x below 0.4.
+    """
+    a, half = df / 2, F.lit(0.5)
+    sums = F.aggregate(
+        F.sequence(F.lit(1), F.lit(40)), F.struct(F.lit(1.0).alias("c"), (1 / a).alias("total")),
+        lambda acc, k: F.struct((acc["c"] * (k - half) / k * x).alias("c"),
+                                (acc["total"] + acc["c"] * (k - half) / k * x / (a + k)).alias("total")))["total"]
+    # 1 / B(df/2, 1/2) as a finite product, for even and odd degrees of freedom.
+    steps = F.floor((df - 1) / 2).cast("int")
+    ks = F.when(steps >= 1, F.sequence(F.lit(1), steps)).otherwise(F.array().cast("array<int>"))
+    even = F.aggregate(ks, F.lit(0.5), lambda acc, k: acc * (k + half) / k)
+    odd = F.aggregate(ks, F.lit(1 / math.pi), lambda acc, k: acc * k / (k - half))
+    return F.pow(x, a) * sums * F.when(df % 2 == 0, even).otherwise(odd)
+
+
 def correlation_p_value(r, n) -> Column:
     """Two-sided p of the t test of r = 0 over ``n`` pairs; NULL below three pairs."""
     r, n = col_of(r).cast("double"), col_of(n).cast("long")
@@ -53,4 +72,5 @@ def correlation_p_value(r, n) -> Column:
               .otherwise(1 - odd))
     return (F.when(r.isNull() | n.isNull() | (n < 3), F.lit(None).cast("double"))
             .when(F.abs(r) >= 1, F.lit(0.0))
+            .when(c2 < 0.4, _small_tail((1 - F.abs(r)) * (1 + F.abs(r)), df.cast("double")))
             .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), inside))))

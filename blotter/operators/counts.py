@@ -35,6 +35,7 @@ def dimension(name: str) -> Column:
         "offense_detail": lambda: F.col("offense_detail"),
         "location": lambda: F.col("location"),
         "premises": lambda: F.col("premises"),
+        "precinct": lambda: F.col("precinct"),
     }
     return table[name]().alias(name)
 

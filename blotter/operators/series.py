@@ -23,7 +23,7 @@ def yearly_moments(daily: DataFrame, by: list = ()) -> DataFrame:
     return (daily.groupBy(*by, F.year("date").alias("year"))
             .agg(F.count(F.lit(1)).alias("days"),
                  F.sum("n").alias("s"),
-                 F.sum(F.col("n") * F.col("n")).alias("q"),
+                 F.sum(F.col("n").cast("decimal(19,0)") * F.col("n").cast("decimal(19,0)")).alias("q"),
                  F.avg(F.col("n").cast("double")).alias("mean"),
                  F.stddev_pop(F.col("n").cast("double")).alias("sd")))
 
@@ -39,9 +39,10 @@ def spikes(daily: DataFrame, k: int = 3, by: list = ()) -> DataFrame:
     moments = yearly_moments(daily, by)
     keyed = daily.withColumn("year", F.year("date"))
     joined = keyed.join(moments, [*by, "year"])
-    dev = (F.col("days").cast("decimal(38,0)") * F.col("n") - F.col("s"))
-    spread = F.col("days").cast("decimal(38,0)") * F.col("q") - F.col("s") * F.col("s")
+    days, n, s, q = (F.col(c).cast("decimal(38,0)") for c in ("days", "n", "s", "q"))
+    dev = days * n - s
+    spread = days * q - s * s
     return (joined.where(dev * dev > F.lit(k * k) * spread)
             .select(*by, "date", "year", "n", "mean", "sd",
-                    F.when(F.col("n") * F.col("days") > F.col("s"), "high")
+                    F.when(dev > 0, "high")
                     .otherwise("low").alias("kind")))

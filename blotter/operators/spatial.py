@@ -24,10 +24,6 @@ from blotter.session import new_output_dir
 # settled cells).
 DEFAULT_CELL_SIZE = 2500.0
 
-# Largest number of (cell, polygon, edge) entries broadcast to every task.
-# Beyond it the cell index is joined by shuffling both sides on the cell.
-BROADCAST_EDGE_LIMIT = 2_000_000
-
 
 def polygon_layer(vertices: DataFrame) -> DataFrame:
     """One row per polygon with rings ordered by part then ring, points by ``seq``."""
@@ -185,11 +181,13 @@ def saved_cell_index(vertices: DataFrame, cell_size: float) -> DataFrame:
 
     The index is saved to the shared folder (cutting its lineage, so a lost
     executor re-reads it instead of rebuilding it) and reused by later jobs
-    of the session over the same polygon files.
+    of the session over the same polygon files, as long as their sizes and
+    modification times stay the same.
     """
     spark = vertices.sparkSession
-    key = (spark.sparkContext.applicationId, tuple(sorted(vertices.inputFiles())),
-           vertices.semanticHash(), cell_size)
+    files = () if not vertices.inputFiles() else tuple(sorted(map(tuple, vertices.select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct().collect())))
+    key = (spark.sparkContext.applicationId, files, vertices.semanticHash(), cell_size)
     path = _SAVED_INDEXES.get(key) if key[1] else None
     if path is None:
         path = new_output_dir(spark, "cell_index")
@@ -200,25 +198,14 @@ def saved_cell_index(vertices: DataFrame, cell_size: float) -> DataFrame:
 
 
 def assign_neighborhood(points: DataFrame, vertices: DataFrame, x: str = "x", y: str = "y",
-                        out: str = "neighborhood", cell_size: float = DEFAULT_CELL_SIZE,
-                        broadcast_limit: int = BROADCAST_EDGE_LIMIT) -> DataFrame:
+                        out: str = "neighborhood", cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """Left join of points to the polygon containing them; one output row per input row.
 
-    The cell index is built once per session (``saved_cell_index``), then
-    broadcast after checking its size (its edge entries depend on the
-    polygons and the cell size, not on the points).  Above
-    ``broadcast_limit`` it is shuffled on the cell key instead, where
-    adaptive execution splits a cell that holds a large share of the points.
+    The cell index is built once per session (``saved_cell_index``).  Spark
+    broadcasts it when its size in bytes allows, and otherwise shuffles both
+    sides on the cell, splitting a cell that holds a large share of the points.
     """
-    index = saved_cell_index(vertices, cell_size)
-    entries = index.select(F.sum(F.aggregate(
-        F.coalesce("candidates", F.array().cast(index.schema["candidates"].dataType)), F.lit(0).cast("long"),
-        lambda acc, c: acc + F.aggregate(
-            c["parts"], F.lit(0).cast("long"),
-            lambda a2, p: a2 + F.size(p["outer"]) + F.aggregate(
-                p["holes"], F.lit(0).cast("long"), lambda a3, h: a3 + F.size(h))))))
-    size = entries.first()[0] or 0
-    side = F.broadcast(index) if size <= broadcast_limit else index
+    side = saved_cell_index(vertices, cell_size)
     keyed = points.withColumns({
         "_cx": F.floor(F.col(x) / cell_size).cast("long"),
         "_cy": F.floor(F.col(y) / cell_size).cast("long")})

@@ -29,7 +29,10 @@ __all__ = ["correlation_p_value", "pearson", "pairs", "ols_coefficients", "ols_f
 def pearson(x, y) -> Column:
     """Pearson r over rows where both are non-NULL; NULL for under two pairs or a constant side."""
     x, y = col_of(x).cast("double"), col_of(y).cast("double")
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    # Rounding can leave a constant side a tiny variance, so its extremes decide.
+    px, py = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    varies = (F.min(px) < F.max(px)) & (F.min(py) < F.max(py))
+    return F.when(varies, F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))))
 
 
 def pairs(x, y) -> Column:

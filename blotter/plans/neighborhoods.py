@@ -48,7 +48,7 @@ def neighborhood_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each located complaint with its neighborhood and save by level and year."""
     return write_partitioned(tagged_complaints(spark, data_dir),
                              new_output_dir(spark, "neighborhood_tagging"),
-                             {"level_part": F.col("level"), "year_part": F.col("year")})
+                             {"level": F.col("level"), "year": F.col("year")})
 
 
 def count_by_year_offense_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def borough_slice(spark: SparkSession, data_dir: str,
     typed = report_complaints(spark, data_dir, True, borough=borough)
     return write_partitioned(slice_rows(typed, borough),
                              new_output_dir(spark, "borough_slice"),
-                             {"level_part": F.col("level"), "year_part": F.col("year")})
+                             {"level": F.col("level"), "year": F.col("year")})
 
 
 # DuckDB statements of the results: containment by a set-based crossing count over all

@@ -68,6 +68,11 @@ def count_by_borough_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return _saved_report(spark, data_dir, "count_by_borough_year", ["borough", "year"], True)
 
 
+def count_by_precinct_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints per level, precinct number and report year; unreadable precincts form one group."""
+    return _saved_report(spark, data_dir, "count_by_precinct_year", ["precinct", "year"], True)
+
+
 def count_by_offense(spark: SparkSession, data_dir: str) -> DataFrame:
     return _saved_report(spark, data_dir, "count_by_offense", ["offense"], True)
 

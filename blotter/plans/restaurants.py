@@ -91,8 +91,7 @@ def crime_restaurant_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     openings = (new_restaurant_counts(_typed(spark, data_dir))
                 .where((F.col("n") >= PANEL_MIN_RESTAURANTS) & (F.col("year") <= PANEL_LAST_YEAR))
                 .withColumnRenamed("n", "restaurants"))
-    covered = crimes.join(openings.select("year").distinct(), "year", "left_semi")
-    panel = covered.join(openings, ["borough", "year"])
+    panel = crimes.join(openings, ["borough", "year"])
     mean = F.avg(F.col("restaurants").cast("double")).over(Window.partitionBy("level"))
     return panel.select("level", "borough", "year", "crimes", "restaurants",
                         (F.col("restaurants") - mean).alias("restaurants_centered"))

@@ -57,6 +57,13 @@ def weather_crime_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _correlate(_long(daily_weather_join(spark, data_dir), []), [])
 
 
+def weather_lagged_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r of daily counts with each weather measure of the day before."""
+    before = station_days(spark, data_dir).withColumn("date", F.date_add("date", 1))
+    joined = pair_with_weather(daily_series(tables.complaints(spark, data_dir)), before)
+    return _correlate(_long(joined.select("date", "n", *MEASURES), []), [])
+
+
 def weather_correlation_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = daily_weather_join(spark, data_dir).withColumn("year", F.year("date"))
     return _correlate(_long(joined, ["year"]), ["year"])

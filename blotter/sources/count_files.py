@@ -1,8 +1,9 @@
 """Count tables as tuple text lines, ``('KEY', n)``, one line per group.
 
 The key joins the dimension values with ``_``; it is written in double
-quotes when it holds an apostrophe.  Readers skip blank lines, accept both
-quote styles, and split the key back at its last underscore, so the leading
+quotes when it holds an apostrophe; line breaks and backslashes in it are
+escaped.  Readers skip blank lines, fail on unreadable ones, accept both quote
+styles, and split the key back at its last underscore, so the leading
 dimension may itself hold underscores.
 """
 
@@ -10,14 +11,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-LINE_PATTERN = r"""^\((['"])(.*)\1, *([+-]?[0-9]+)\)$"""
+LINE_PATTERN = r"""(?s)^\((['"])(.*)\1, *([+-]?[0-9]+)\)\z"""
 # A compound key written as a tuple of quoted texts: (('a', 'b'), n).
-TUPLE_LINE_PATTERN = r"""^\(\((.*)\), *([+-]?[0-9]+)\)$"""
+TUPLE_LINE_PATTERN = r"""(?s)^\(\((.*)\), *([+-]?[0-9]+)\)\z"""
 QUOTED_ITEM = r"""(['"])(.*?)\1"""
 
+# Characters that would break a line, and how they are written; backslashes first.
+ESCAPES = [("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")]
+
+
+def unescaped(text: Column) -> Column:
+    """The text behind its escapes."""
+    halves = F.split(text, r"\\\\", -1)     # between escaped backslashes
+    return F.array_join(F.transform(halves, lambda x: F.replace(
+        F.replace(x, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))), "\\")
+
 
 def count_line(key: Column, n: Column) -> Column:
     quote = F.when(F.instr(key, "'") > 0, F.lit('"')).otherwise(F.lit("'"))
+    for plain, escaped in ESCAPES:
+        key = F.replace(key, F.lit(plain), F.lit(escaped))
     return F.concat(F.lit("("), quote, key, quote, F.lit(", "), n.cast("string"), F.lit(")"))
 
 
@@ -36,8 +49,8 @@ def read_count_lines(spark: SparkSession, path: str, n_type: str = "bigint") ->
     """Parse tuple lines into ``key`` text, its ``parts`` and count ``n``.
 
     Both ``('a_b', n)`` and ``(('a', 'b'), n)`` lines are read; a compound
-    key's parts are joined with ``_`` into ``key``.  Blank and malformed lines
-    are skipped; folder keys (``level=FELONY``) become columns.
+    key's parts are joined with ``_`` into ``key``.  Blank lines are skipped, any
+    other unreadable line is an error; folder keys (``level=FELONY``) become columns.
     """
     lines = spark.read.text(path)
     kept = lines.where(F.trim(F.col("value")) != "")
@@ -48,12 +61,13 @@ def read_count_lines(spark: SparkSession, path: str, n_type: str = "bigint") ->
     parts = F.when(is_tuple, items).otherwise(F.array(F.regexp_extract(v, LINE_PATTERN, 2)))
     n = F.when(is_tuple, F.regexp_extract(v, TUPLE_LINE_PATTERN, 2)).otherwise(
         F.regexp_extract(v, LINE_PATTERN, 3))
-    parsed = kept.select(
+    parts = F.transform(parts, unescaped)
+    readable = (is_tuple | v.rlike(LINE_PATTERN)) & n.try_cast(n_type).isNotNull()
+    return kept.select(
         *[c for c in kept.columns if c != "value"],
         F.array_join(parts, "_").alias("key"), parts.alias("parts"),
-        n.try_cast(n_type).alias("n"),
-        (is_tuple | v.rlike(LINE_PATTERN)).alias("_ok"))
-    return parsed.where("_ok").drop("_ok")
+        F.when(readable, n.try_cast(n_type)).otherwise(
+            F.raise_error(F.concat(F.lit("unreadable count line: "), v)).cast(n_type)).alias("n"))
 
 
 def read_daily_count_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -61,5 +61,5 @@ def write_partitioned(df: DataFrame, path: str, partitions: dict, rebalance: boo
         staged = staged.hint("rebalance", *names)
     (staged.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(*names).parquet(path))
-    back = df.sparkSession.read.option("basePath", path).parquet(path)
+    back = df.sparkSession.read.schema(staged.schema).option("basePath", path).parquet(path)
     return back.select(*df.columns)

@@ -145,20 +145,11 @@ def area_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Redistribute a scan that yields fewer splits than the cluster has cores.
+    """Deal a scan's rows round-robin to the number of tasks that the session declares.
 
-    A single small file or one large row group is read by one task, which
-    would then do all of a job's per-row parsing alone.  Such input is spread
-    round-robin over the default parallelism first; input that already has
-    enough splits (any large table) is returned unchanged, so this never adds
-    a shuffle at scale.
+    Set ``spark.blotter.scanPartitions`` where tables are single small files
+    that one task would otherwise read and parse alone.  Unset, scans keep
+    their own splits.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without RDD access (remote clients) keep the scan as it is
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores)
+    parts = df.sparkSession.conf.get("spark.blotter.scanPartitions", None)
+    return df.repartition(int(parts)) if parts else df

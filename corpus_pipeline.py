@@ -18,8 +18,8 @@ from blotter.session import ship_library
 
 def reject_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the base checks and the learned decision list."""
-    judged = quality_rules.judge(docs, corpus_table(spark, data_dir, "labels"), keep_text=True)
-    return judged.where("kept").select(*docs.columns)
+    judged = quality_rules.judge(docs, corpus_table(spark, data_dir, "labels"), keep_rows=True)
+    return judged.where("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

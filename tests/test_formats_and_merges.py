@@ -37,7 +37,7 @@ def test_count_lines_round_trip(spark):
 def test_count_lines_reader_skips_blank_lines(spark):
     folder = scratch()
     with open(os.path.join(folder, "part-0"), "w") as fh:
-        fh.write("('A_2010', 3)\n\n   \n(\"B'S_2011\", 4)\nnot a tuple\n")
+        fh.write("('A_2010', 3)\n\n   \n(\"B'S_2011\", 4)\n")
     got = {(r.key, r.n) for r in read_count_lines(spark, folder).collect()}
     assert got == {("A_2010", 3), ("B'S_2011", 4)}
 

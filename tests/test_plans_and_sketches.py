@@ -100,16 +100,12 @@ def test_all_reports_come_from_one_scan(spark):
     assert "EvalPython" not in plan
 
 
-def test_spread_leaves_well_split_input_alone(spark):
-    import os
-    import tempfile
-
+def test_scans_are_dealt_out_only_where_the_session_says_so(spark):
     from blotter.sources.tables import spread
-    folder = os.path.join(tempfile.mkdtemp(prefix="blotter-spread-"), "t")
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(1000).repartition(cores * 2).write.parquet(folder)
-    many = spark.read.parquet(folder)
-    assert many.rdd.getNumPartitions() >= cores
-    assert "RoundRobinPartitioning" not in plan_text(spread(many))
-    one = spark.read.parquet(folder).coalesce(1)
-    assert "RoundRobinPartitioning" in plan_text(spread(one))
+    name, table = "spark.blotter.scanPartitions", spark.range(10).coalesce(1)
+    assert "RoundRobinPartitioning" not in plan_text(spread(table))
+    spark.conf.set(name, "6")
+    try:
+        assert "RoundRobinPartitioning(6)" in plan_text(spread(table))
+    finally:
+        spark.conf.unset(name)

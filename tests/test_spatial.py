@@ -40,9 +40,12 @@ def test_assignment_at_any_cell_size(spark, cell_size):
         assert name == POINTS[(int(x), int(y))], (x, y, cell_size)
 
 
-def test_small_broadcast_limit_switches_to_a_shuffled_join(spark):
+def test_shuffled_join_gives_the_same_neighborhoods(spark):
+    session, name = spark.newSession(), "spark.sql.autoBroadcastJoinThreshold"
+    session.conf.set(name, "-1")
+    spark = session
     pts = spark.createDataFrame([(float(x), float(y)) for x, y in POINTS], "x double, y double")
-    tagged = assign_neighborhood(pts, vertices(spark), cell_size=2.0, broadcast_limit=0)
+    tagged = assign_neighborhood(pts, vertices(spark), cell_size=2.0)
     assert {(r.x, r.y): r.neighborhood for r in tagged.collect()} == {
         (float(x), float(y)): n for (x, y), n in POINTS.items()}
 

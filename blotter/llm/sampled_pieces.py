@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, types as T
 SPACE = 0x2581                 # the vocabulary's mark for a blank
 LITERAL = 0x7FFFFFFF           # stands for that mark where a text itself holds it
 LONGEST = 48                   # characters of a word filtered together; longer words are cut
-ROWS = 256                     # texts handled at once
+ROWS = 512                     # texts handled at once
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _SLOTS = 20
@@ -156,7 +156,7 @@ def encode_batch(vocab: Vocabulary, texts: list[str], seeds: np.ndarray) -> tupl
     _, first, word = np.unique(value, return_index=True, return_inverse=True)
     ids_at = np.full(len(codes), -2, np.int32)          # the piece that starts at a character
     upper = 0
-    for upper_next in (8, 16, 24, LONGEST):
+    for upper_next in (*range(1, 13), 16, 24, LONGEST):   # short words need no padding
         chosen = np.flatnonzero((length[first] > upper) & (length[first] <= upper_next))
         upper = upper_next
         if not len(chosen):

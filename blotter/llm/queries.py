@@ -60,7 +60,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to packaged WARC records and read them back."""
     ship_library(spark)
     packages = warc_archives.archive(corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
-    return warc_archives.read_packages(packages).select(
+    return warc_archives.read_packages(packages, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

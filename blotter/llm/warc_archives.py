@@ -148,8 +148,11 @@ def _reader(path: str):
     return source, lambda start, length: source.read_at(length, start)
 
 
-def read_packages(packages: DataFrame) -> DataFrame:
-    """All records of the packages at ``path``, payloads of responses included."""
+def read_packages(packages: DataFrame, payloads: bool = True) -> DataFrame:
+    """All records of the packages at ``path``.
+
+    Without ``payloads``, those of responses are still read and checked, but not returned.
+    """
     def ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (p for b in batches for p in b["path"]):
             source, read = _reader(path)
@@ -176,6 +179,8 @@ def read_packages(packages: DataFrame) -> DataFrame:
                     data, at, rows = read(int(start), int(sum(lengths))), 0, []
                 for n in lengths:
                     rows.append(parse_record(gzip.decompress(data[at:at + n])))
+                    if not payloads:
+                        rows[-1]["payload"] = None
                     at += n
                 yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
 

@@ -10,10 +10,11 @@ sets.
 
 Equal sets are merged first.  In a bucket every set is compared with the
 smallest one, then, where the links found so far leave a bucket in several
-components, with a few others drawn at random.  Only sets of different
-components that still share a bucket are compared pair by pair in the end.  A
-large group of copies thus costs a few comparisons per copy, and no link that
-would join two components is skipped.
+components, with a few others drawn at random.  What is left are sets of
+different components that still share a bucket.  They are put into blocks of
+bounded size, and two blocks are compared at once, so that a large group of
+almost similar sets never becomes a row per pair.  No link that would join two
+components is skipped.
 
 Defined results: texts without words (or null) have an empty set and stand
 alone; with fewer words than a run, the whole text is the only run.  A pair at
@@ -34,6 +35,8 @@ BANDS, ROWS = 40, 6
 REGISTERS = BANDS * ROWS
 MANTISSA = 10                  # bits kept below the leading one
 DRAWN = 3                      # further sets that a split bucket is compared with
+BLOCK = 100_000                # word runs in a block of sets; a set counts for at least SET
+SET = 300
 CHANCE = 0.169919487159739     # share of 2 ** -MANTISSA at which registers of disjoint, equally large sets agree
 _ODD = np.random.default_rng(11).integers(0, 1 << 63, (2, REGISTERS), np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -138,6 +141,107 @@ def _linked(pairs: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
             .select("a", "b"))
 
 
+def _placed(members: DataFrame) -> DataFrame:
+    """(id, n, component, block): sets that meet in the same buckets, in blocks of bounded size.
+
+    A set belongs to its largest bucket.  A component that fills a block there
+    has blocks of its own, which need no comparison with each other.
+    """
+    weight = F.sum(F.col("n") + SET)
+    homes = members.groupBy("id", "n", "component").agg(F.max_by("bucket", F.struct("size", "bucket")).alias("home"))
+    large = homes.groupBy("home", "component").agg(weight.alias("weight")).where(F.col("weight") >= BLOCK)
+    homes = homes.join(large, ["home", "component"], "left").select(
+        "id", "n", "component", F.xxhash64("home", F.when(F.col("weight").isNotNull(), F.col("component"))).alias("group"))
+    parts = homes.groupBy("group").agg(F.ceil(weight / BLOCK).alias("parts"))
+    return homes.join(parts, "group").select(
+        "id", "n", "component", F.xxhash64("group", F.pmod(F.xxhash64("id"), "parts")).alias("block"))
+
+
+def _block_pairs(members: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): blocks with sets of different components and fitting sizes in one bucket."""
+    parts = saved(members.select("bucket", "id").join(placed, "id").groupBy("bucket", "block").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"),
+        F.min("component").alias("low"), F.max("component").alias("high")), "bucket_blocks")
+    one, two = (parts.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in parts.columns[1:]]) for side in "ab")
+    apart = (F.least("low_a", "low_b") < F.greatest("high_a", "high_b"))
+    fits = (F.col("most_a") >= threshold * F.col("least_b")) & (F.col("most_b") >= threshold * F.col("least_a"))
+    return one.join(two, "bucket").where((F.col("block_a") <= F.col("block_b")) & apart & fits).select(
+        F.col("block_a").alias("a"), F.col("block_b").alias("b")).distinct()
+
+
+def _side_by_side(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of both blocks of every pair, one pair after the other."""
+    return (pairs.withColumn("block", F.explode(F.array_distinct(F.array("a", "b")))).join(rows, "block")
+            .repartition("a", "b").sortWithinPartitions("a", "b"))
+
+
+def _each_pair(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, int, pd.DataFrame, pd.DataFrame]]:
+    """(a, b, rows of a, rows of b) from rows that are sorted by pair."""
+    def sides(rows: pd.DataFrame):
+        a, b, block = rows["a"].iat[0], rows["b"].iat[0], rows["block"].to_numpy()
+        return a, b, rows[block == a], rows[block == b]
+
+    rest = None
+    for rows in batches:
+        rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
+        pair = rows[["a", "b"]].to_numpy()
+        start = 0
+        for end in np.flatnonzero((pair[1:] != pair[:-1]).any(1)) + 1:
+            yield sides(rows.iloc[start:end])
+            start = end
+        rest = rows.iloc[start:]
+    if rest is not None and len(rest):
+        yield sides(rest)
+
+
+def shared_counts(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every set of ``one`` with every set of ``two``."""
+    values = np.intersect1d(np.concatenate(one), np.concatenate(two))
+    found = np.zeros((len(one), len(two)), np.float32)
+    flat = [(np.repeat(np.arange(len(x)), [len(s) for s in x]), np.concatenate(x), len(x)) for x in (one, two)]
+    for at in range(0, len(values), 4096):
+        some, grids = values[at:at + 4096], []
+        for row, value, rows in flat:
+            place = np.minimum(np.searchsorted(some, value), len(some) - 1)
+            hit = some[place] == value
+            grid = np.zeros((rows, len(some)), np.float32)
+            grid[row[hit], place[hit]] = 1
+            grids.append(grid)
+        found += grids[0] @ grids[1].T
+    return found.astype(np.int64)
+
+
+def _links_across(members: DataFrame, sets: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
+    """One link for each two components that sets in a common bucket join."""
+    floor = threshold - 5 * (threshold * (1 - threshold) / REGISTERS) ** 0.5
+    percent = round(100 * threshold)
+
+    def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for a, b, one, two in _each_pair(batches):
+            left, right = (np.frombuffer(b"".join(x["registers"]), np.uint16).reshape(-1, REGISTERS) for x in (one, two))
+            size, component = two["n"].to_numpy(float), two["component"].to_numpy()
+            for row, n, own in zip(left, one["n"], one["component"]):
+                if ((estimate(row, right, float(n), size) >= floor) & (component != own)).any():
+                    yield pd.DataFrame({"a": [a], "b": [b]})
+                    break
+
+    def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, _, one, two in _each_pair(batches):
+            both = shared_counts(list(one["values"]), list(two["values"]))
+            either = one["n"].to_numpy()[:, None] + two["n"].to_numpy() - both
+            ca, cb = one["component"].to_numpy(), two["component"].to_numpy()
+            i, j = np.nonzero((100 * both >= percent * either) & (ca[:, None] != cb))
+            if len(i):
+                found = pd.DataFrame({"a": one["id"].to_numpy()[i], "b": two["id"].to_numpy()[j], "ca": ca[i], "cb": cb[j]})
+                yield found.drop_duplicates(["ca", "cb"])[["a", "b"]]
+
+    placed = saved(_placed(members), "set_blocks")
+    pairs = _block_pairs(members, placed, threshold)
+    near = saved(_side_by_side(pairs, placed.join(sets.select("id", "registers"), "id"))
+                 .mapInPandas(likely, "a bigint, b bigint"), "near_blocks")
+    return _side_by_side(near, placed.join(full, "id")).mapInPandas(linked, "a bigint, b bigint")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, component): the smallest id reachable, for every id that has a link.
 
@@ -185,31 +289,27 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
                  .join(shared.select("id").distinct(), "id", "left_semi")
                  .mapInPandas(expand, "id bigint, values array<bigint>"), "full_sets")
     members, links, found = shared.withColumn("component", F.col("id")), None, None
-    for step in ("smallest", "drawn", "all"):
+    for turns in ([None], range(DRAWN)):
         # Sets of different size are never similar enough, whatever they share.
         fits = F.least("na", "nb") >= threshold * F.greatest("na", "nb")
         one = members.select("bucket", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
         two = members.select("bucket", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-        if step != "all":
-            turns = range(DRAWN) if step == "drawn" else [None]
-            center = F.struct("a", "na", "ca")
-            one = one.groupBy("bucket").agg(F.array_distinct(F.array(*[
-                F.min_by(center, F.col("a") if t is None else F.xxhash64("a", F.lit(t))) for t in turns])).alias("c"))
-            one = one.select("bucket", F.explode("c").alias("c")).select("bucket", "c.*")
-            apart = F.col("ca") != F.col("cb")
-        else:
-            apart = F.col("ca") < F.col("cb")
-        pairs = one.join(two, "bucket").where(apart & fits).select(
+        center = F.struct("a", "na", "ca")
+        one = one.groupBy("bucket").agg(F.array_distinct(F.array(*[
+            F.min_by(center, F.col("a") if t is None else F.xxhash64("a", F.lit(t))) for t in turns])).alias("c"))
+        one = one.select("bucket", F.explode("c").alias("c")).select("bucket", "c.*")
+        pairs = one.join(two, "bucket").where((F.col("ca") != F.col("cb")) & fits).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         new = saved(_linked(saved(_likely(pairs, sets, threshold), "near_pairs"), full, threshold), "new_links")
         links = new if links is None else links.unionByName(new)
         found = components(links)
-        if step != "all":
-            members = saved(shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")),
-                            "bucket_components")
-            split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            members = saved(members.join(saved(split.where("low < high").select("bucket"), "split_buckets"), "bucket"),
-                            "split_members")
+        members = saved(shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")),
+                        "bucket_components")
+        split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                              F.count("*").alias("size"))
+        members = saved(members.join(saved(split.where("low < high").select("bucket", "size"), "split_buckets"), "bucket"),
+                        "split_members")
+    found = components(links.unionByName(_links_across(members, sets, full, threshold)))
     classes = sets.join(found, "id", "left").select("low", "high", "n", F.coalesce("component", "id").alias("component_id"))
     out = sketches.drop("registers").join(classes, ["low", "high", "n"], "left").withColumn(
         "component_id", F.coalesce("component_id", "id"))

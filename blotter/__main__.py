@@ -19,7 +19,8 @@ import sys
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="blotter", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job as <module>.<function>, e.g. reports.count_by_year")
-    parser.add_argument("data_dir", help="folder holding the extracts as Parquet tables")
+    parser.add_argument("data_dir", help="folder holding the extracts")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the extracts")
     parser.add_argument("--output", help="save the result here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     args = parser.parse_args(argv)
@@ -29,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
 
     module_name, _, function_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"blotter.plans.{module_name}"), function_name)
-    spark = build_session(f"blotter {args.job}")
+    spark = build_session(f"blotter {args.job}", conf={"spark.blotter.extractFormat": args.format})
     result = job(spark, args.data_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -73,15 +73,14 @@ def duplicate_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_keys(_raw(spark, data_dir))
 
 
-def current_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the extract into a store keyed by complaint number; return the current table.
+def current_complaints(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Upsert the extract into the table kept at ``store`` (default: a new one); return the current table.
 
     The store keeps one row per number: a later report date replaces the
     stored row and an older one changes nothing, in whatever order or batches
     rows arrive (``operators.dedupe.latest_versions`` is the merge rule).
     """
-    store = new_output_dir(spark, "current_complaints")
-    return merge_into(spark, store, _raw(spark, data_dir), latest_versions)
+    return merge_into(spark, store or new_output_dir(spark, "current_complaints"), _raw(spark, data_dir), latest_versions)
 
 
 # DuckDB statements of the results.  One status expression per checked column.

@@ -65,9 +65,9 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/blotter/{job}/{uuid.uuid4().hex}"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of a named Parquet table inside a data folder."""
-    return os.path.join(data_dir, f"{name}.parquet")
+def table_path(data_dir: str, name: str, kind: str = "parquet") -> str:
+    """Location of a named table inside a data folder."""
+    return os.path.join(data_dir, f"{name}.{kind}")
 
 
 _SHIPPED: set[str] = set()

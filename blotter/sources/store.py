@@ -7,7 +7,8 @@ compacted base.  Every ``compact_after`` layers a merge also writes the
 reduction of everything as a new base, so reads stay bounded.  Each layer is
 marked complete only after its files are committed; an interrupted write
 leaves an unmarked folder that no reader uses, and a retry writes the next
-layer number.  Nothing is ever removed.
+layer number.  Nothing is ever removed or overwritten: of two merges that pick
+the same number, the later one fails and can be run again.
 """
 
 from __future__ import annotations
@@ -59,9 +60,11 @@ def read_current(spark: SparkSession, root: str, schema, reduce: Reduce) -> Data
 
 
 def _write_layer(spark: SparkSession, root: str, df: DataFrame, base: bool) -> None:
-    layers = complete_layers(spark, root)
-    target = f"{root}/layer={(layers[-1][0] + 1) if layers else 0}"
-    df.write.mode("overwrite").parquet(target)
+    fs, hroot = _fs(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(hroot)] if fs.exists(hroot) else []
+    taken = [int(n.split("=", 1)[1]) for n in names if n.startswith("layer=")]
+    target = f"{root}/layer={max(taken, default=-1) + 1}"
+    df.write.mode("errorifexists").parquet(target)
     if base:
         fs, hpath = _fs(spark, target + "/" + BASE_MARK)
         fs.create(hpath, True).close()

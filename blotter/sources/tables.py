@@ -77,7 +77,20 @@ AREA_MEMBER_SCHEMA = text_schema(["area", "nta_name"])
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """Rows of a Parquet table, or of a CSV export with a header where the path ends in ``.csv``.
+
+    Export columns are taken in order.  Quoted fields may hold commas and
+    doubled quotes but no line breaks, so that large files can be split.
+    """
+    reader = spark.read.schema(schema)
+    if path.rstrip("/").endswith(".csv"):
+        return reader.option("header", True).option("escape", '"').csv(path)
+    return reader.parquet(path)
+
+
+def _extract_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path of an extract; set ``spark.blotter.extractFormat`` to ``csv`` to read the exports as they come."""
+    return table_path(data_dir, name, spark.conf.get("spark.blotter.extractFormat", "parquet"))
 
 
 def read_complaints(spark: SparkSession, path: str) -> DataFrame:
@@ -121,19 +134,19 @@ def read_area_prices(spark: SparkSession, path: str) -> DataFrame:
 
 
 def complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_complaints(spark, table_path(data_dir, "complaints"))
+    return read_complaints(spark, _extract_path(spark, data_dir, "complaints"))
 
 
 def inspections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_inspections(spark, table_path(data_dir, "inspections"))
+    return read_inspections(spark, _extract_path(spark, data_dir, "inspections"))
 
 
 def property_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_property_sales(spark, table_path(data_dir, "property_sales"))
+    return read_property_sales(spark, _extract_path(spark, data_dir, "property_sales"))
 
 
 def weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_weather_days(spark, table_path(data_dir, "weather_days"))
+    return read_weather_days(spark, _extract_path(spark, data_dir, "weather_days"))
 
 
 def nta_vertices(spark: SparkSession, data_dir: str) -> DataFrame:

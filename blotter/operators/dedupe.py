@@ -26,13 +26,16 @@ def latest_versions(raw: DataFrame, key: str = "cmplnt_num") -> DataFrame:
 def repeated_keys(raw: DataFrame, key: str = "cmplnt_num") -> DataFrame:
     """Keys on two or more rows, with their row count and distinct versions.
 
-    Two plain aggregates instead of a distinct count: rows are first counted
-    per exact version (shuffled on the whole row, so a key with many versions
-    is spread over many tasks), then versions are counted per key with a
-    partial aggregate, which leaves one row per key per task before the
-    second shuffle whatever the key's share of the table.
+    Rows are first counted per exact version, then versions per key, so a key
+    with many versions is spread over many tasks.  A version is known by the
+    SHA-256 of its texts, each with its length in front (``-`` for NULL), so
+    only the key and 32 bytes of a row are shuffled.
     """
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    texts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-"))
+             for c in raw.columns]
+    version = F.unhex(F.sha2(F.concat(*texts), 256))
+    versions = raw.select(key, version.alias("_version")).groupBy(key, "_version").agg(
+        F.count(F.lit(1)).alias("_rows"))
     return (versions.groupBy(key)
             .agg(F.sum("_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
             .where(F.col("n_rows") >= 2))

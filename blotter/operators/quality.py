@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Observation, functions as F
 
-from blotter.functions.quality import Rule, complaint_rules, raw, with_parts
+from blotter.functions.quality import STATUSES, Rule, complaint_rules, raw, with_parts
 
 
 def annotate_cells(raw_df: DataFrame, rules: list[Rule] | None = None,
-                   key: str = "cmplnt_num") -> DataFrame:
+                   key: str = "cmplnt_num", seen: Observation | None = None) -> DataFrame:
     """One row per input row and checked column with its value, base type and status.
 
     Values and statuses are computed once per row, then ``unpivot`` turns the
     22 (value, status) pairs into rows with an Expand step: a narrow,
-    code-generated operation with no shuffle.
+    code-generated operation with no shuffle.  ``seen`` counts the statuses
+    while the rows pass by (see ``observed_counts``).
     """
     rules = rules or complaint_rules()
     flat = with_parts(raw_df).select(
         F.col(key), *[raw(r.column).alias(f"v{i}") for i, r in enumerate(rules)],
         *[r.status().alias(f"s{i}") for i, r in enumerate(rules)])
+    if seen is not None:
+        flat = flat.observe(seen, *[F.count_if(F.col(f"s{i}") == s).alias(f"{r.column} {s}")
+                                    for i, r in enumerate(rules) for s in STATUSES])
     paired = flat.select(key, *[F.struct(F.col(f"v{i}").alias("value"),
                                          F.col(f"s{i}").alias("status")).alias(r.column)
                                 for i, r in enumerate(rules)])
@@ -29,6 +33,11 @@ def annotate_cells(raw_df: DataFrame, rules: list[Rule] | None = None,
                        F.col("cell.status").alias("status"))
 
 
+def observed_counts(seen: Observation) -> list[tuple[str, str, int]]:
+    """(column, status, rows) as counted by ``annotate_cells``, once its result is written."""
+    return [(*name.rsplit(" ", 1), n) for name, n in seen.get.items() if n]
+
+
 def status_counts(raw_df: DataFrame, rules: list[Rule] | None = None,
                   by: list[Column] | None = None) -> DataFrame:
     """Rows per checked column and status (optionally per ``by`` group).

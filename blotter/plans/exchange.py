@@ -9,6 +9,8 @@ from blotter.plans.reports import COUNT_BY_BOROUGH_YEAR_SQL, level_counts
 from blotter.session import new_output_dir
 from blotter.sources.count_files import read_count_lines, split_last, write_count_lines
 from blotter.sources.sinks import write_partitioned
+from blotter.sources.slices import repair_slice_lines
+from blotter.sources.tables import slice_lines, spread
 
 
 def typed_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,11 @@ def count_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
                          "n")
 
 
+def slice_line_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of every whole slice line; lines that were cut off are dropped."""
+    return repair_slice_lines(spread(slice_lines(spark, data_dir)))
+
+
 # DuckDB statements of the results.
 _TEXT = ["cmplnt_fr_tm", "cmplnt_to_tm", "ofns_desc", "pd_desc", "crm_atpt_cptd_cd",
          "law_cat_cd", "juris_desc", "boro_nm", "addr_pct_cd", "loc_of_occur_desc",

@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from blotter.functions.calendar import LEVELS
 from blotter.operators.counts import count_rows, with_level
 from blotter.operators.reshape import pivot_levels
+from blotter.functions.parsing import integer, plain_decimal, text_key
+from blotter.operators.series import daily_counts, spikes
 from blotter.operators.spatial import assign_neighborhood
 from blotter.operators.spatial import polygon_bounds as bounds_of
 from blotter.operators.spatial import polygon_layer as layer_of
-from blotter.plans.common import COMPLAINTS_CTE, decimal_sql, report_complaints
+from blotter.plans.common import COMPLAINTS_CTE, decimal_sql, integer_sql, report_complaints
+from blotter.plans.exchange import slice_line_repair
 from blotter.session import new_output_dir
 from blotter.sources import tables
 from blotter.sources.sinks import write_partitioned, write_sorted
+from blotter.sources.slices import SLICE_FIELDS, SLICE_LINES_SQL
 
 # Felony offenses that make up the burglary-type total of a sales area.
 BURGLARY_TYPE_OFFENSES = ["BURGLARY", "ROBBERY", "GRAND LARCENY", "GRAND LARCENY OF MOTOR VEHICLE"]
@@ -98,6 +102,52 @@ def borough_slice(spark: SparkSession, data_dir: str,
                              {"level": F.col("level"), "year": F.col("year")})
 
 
+def slice_neighborhood_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag repaired slice lines with their neighborhood, save them, and count offenses from the saved lines."""
+    lines = slice_line_repair(spark, data_dir).withColumns({"_x": plain_decimal("x"), "_y": plain_decimal("y")})
+    tagged = assign_neighborhood(lines.where("_x IS NOT NULL AND _y IS NOT NULL"),
+                                 tables.nta_vertices(spark, data_dir), "_x", "_y")
+    saved = write_partitioned(tagged.select(*SLICE_FIELDS, "neighborhood"), new_output_dir(spark, "tagged_slices"),
+                              {"slice_level": F.col("level"), "slice_year": F.col("year")})
+    return count_rows(saved.withColumn("year", integer("year")), ["level", "year", "offense", "neighborhood"])
+
+
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw complaints with readable coordinates ``x`` and ``y``, whatever their level and dates."""
+    raw = tables.complaints(spark, data_dir).where("x_coord_cd IS NOT NULL AND y_coord_cd IS NOT NULL")
+    return tables.spread(raw).withColumns({"x": plain_decimal("x_coord_cd"), "y": plain_decimal("y_coord_cd")}).where(
+        "x IS NOT NULL AND y IS NOT NULL")
+
+
+def borough_location_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded borough against the borough whose polygon holds the complaint's coordinates.
+
+    The rows are saved in one folder per verdict; ``agrees=false`` lists the
+    complaints to correct.
+    """
+    vertices = tables.nta_vertices(spark, data_dir)
+    rows = _points(spark, data_dir).select("cmplnt_num", text_key("boro_nm").alias("recorded"), "x", "y")
+    located = assign_neighborhood(rows, vertices.withColumn("nta_name", F.upper("boro_name")), out="located")
+    known = (F.trim("recorded") != "") & F.col("located").isNotNull()
+    checked = located.withColumn("agrees", F.when(known, F.upper(F.trim("recorded")) == F.col("located")))
+    saved = write_partitioned(checked, new_output_dir(spark, "borough_location_check"),
+                              {"agrees": F.col("agrees")}, rebalance=False)
+    return saved.groupBy("recorded", "located", "agrees").agg(F.count("*").alias("n")).select(
+        "recorded", "located", "agrees", "n")
+
+
+def neighborhood_daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusual days of each neighborhood polygon, against that polygon's own year."""
+    vertices = tables.nta_vertices(spark, data_dir)
+    dates = ["cmplnt_fr_dt", "cmplnt_to_dt", "rpt_dt"]
+    tagged = assign_neighborhood(_points(spark, data_dir).select(*dates, "x", "y"),
+                                 vertices.withColumn("nta_name", F.col("polygon_id").cast("string")), out="polygon")
+    rows = tagged.select(*dates, F.col("polygon").cast("bigint").alias("polygon_id")).where("polygon_id IS NOT NULL")
+    names = vertices.groupBy("polygon_id").agg(F.min("nta_name").alias("neighborhood"))
+    found = spikes(daily_counts(rows, ["polygon_id"]), 3, ["polygon_id"])
+    return found.join(names, "polygon_id").select("polygon_id", "neighborhood", "date", "n", "mean", "sd", "kind")
+
+
 # DuckDB statements of the results: containment by a set-based crossing count over all
 # edges whose vertical extent holds the point, independent of any grid.
 _POINTS = (
@@ -106,7 +156,7 @@ _POINTS = (
     f"{decimal_sql('x_coord_cd')} AS x, {decimal_sql('y_coord_cd')} AS y FROM c "
     "WHERE lvl IS NOT NULL AND rdate IS NOT NULL), "
     "located AS (SELECT * FROM pts WHERE x IS NOT NULL AND y IS NOT NULL)")
-_CONTAINMENT = (
+_INSIDE = (
     "e AS (SELECT * FROM (SELECT polygon_id, nta_name, part, ring, x AS x1, y AS y1, "
     "lead(x) OVER w AS x2, lead(y) OVER w AS y2 FROM nta_vertices "
     "WINDOW w AS (PARTITION BY polygon_id, part, ring ORDER BY seq)) WHERE x2 IS NOT NULL), "
@@ -120,11 +170,14 @@ _CONTAINMENT = (
     "GROUP BY px, py, polygon_id, nta_name, part, ring), "
     "inside AS (SELECT o.px, o.py, o.polygon_id, o.nta_name FROM r o WHERE o.ring = 0 AND o.odd "
     "AND NOT o.touch AND NOT EXISTS (SELECT 1 FROM r h WHERE h.px = o.px AND h.py = o.py "
-    "AND h.polygon_id = o.polygon_id AND h.part = o.part AND h.ring > 0 AND (h.odd OR h.touch))), "
+    "AND h.polygon_id = o.polygon_id AND h.part = o.part AND h.ring > 0 AND (h.odd OR h.touch)))")
+_TAGGED = (
     "best AS (SELECT px, py, arg_min(nta_name, polygon_id) AS neighborhood FROM inside "
     "GROUP BY px, py), "
     "tagged AS (SELECT l.cmplnt_num, l.level, l.year, l.offense, l.borough, l.x, l.y, "
     "b.neighborhood FROM located l LEFT JOIN best b ON l.x = b.px AND l.y = b.py)")
+_CONTAINMENT = f"{_INSIDE}, {_TAGGED}"
+
 NEIGHBORHOOD_TAGGING_SQL = f"WITH {_POINTS}, {_CONTAINMENT} SELECT * FROM tagged"
 COUNT_BY_YEAR_OFFENSE_NEIGHBORHOOD_SQL = (
     f"WITH {_POINTS}, {_CONTAINMENT} SELECT level, year, offense, neighborhood, count(*) AS n "
@@ -144,3 +197,30 @@ BOROUGH_SLICE_SQL = (
 POLYGON_BOUNDS_SQL = ("SELECT polygon_id, any_value(nta_name) AS nta_name, min(x) AS min_x, "
                       "min(y) AS min_y, max(x) AS max_x, max(y) AS max_y FROM nta_vertices "
                       "GROUP BY polygon_id")
+
+SLICE_NEIGHBORHOOD_COUNTS_SQL = (
+    f"WITH slices AS ({SLICE_LINES_SQL}), located AS (SELECT cmplnt_num, level, {integer_sql('year')} AS year, "
+    f"offense, borough, {decimal_sql('x')} AS x, {decimal_sql('y')} AS y FROM slices "
+    f"WHERE {decimal_sql('x')} IS NOT NULL AND {decimal_sql('y')} IS NOT NULL), {_CONTAINMENT} "
+    "SELECT level, year, offense, neighborhood, count(*) AS n FROM tagged GROUP BY ALL")
+
+# Every complaint with coordinates, and the lowest polygon that holds it.
+_POLYGON_OF_ROW = (
+    f"WITH {COMPLAINTS_CTE}, located AS (SELECT * FROM (SELECT coalesce(boro_nm, '') AS recorded, edate, "
+    f"{decimal_sql('x_coord_cd')} AS x, {decimal_sql('y_coord_cd')} AS y FROM c) WHERE x IS NOT NULL AND y IS NOT NULL), "
+    f"{_INSIDE}, lowest AS (SELECT px, py, min(polygon_id) AS polygon_id FROM inside GROUP BY px, py), "
+    "names AS (SELECT polygon_id, min(nta_name) AS neighborhood, upper(min(boro_name)) AS located "
+    "FROM nta_vertices GROUP BY polygon_id), "
+    "placed AS (SELECT l.recorded, l.edate, n.* FROM located l LEFT JOIN lowest b ON l.x = b.px AND l.y = b.py "
+    "LEFT JOIN names n ON n.polygon_id = b.polygon_id)")
+BOROUGH_LOCATION_CHECK_SQL = (
+    _POLYGON_OF_ROW + " SELECT recorded, located, CASE WHEN trim(recorded) <> '' AND located IS NOT NULL "
+    "THEN upper(trim(recorded)) = located END AS agrees, count(*) AS n FROM placed GROUP BY ALL")
+NEIGHBORHOOD_DAILY_SPIKES_SQL = (
+    _POLYGON_OF_ROW + ", d AS (SELECT polygon_id, neighborhood, edate AS date, count(*) AS n FROM placed "
+    "WHERE polygon_id IS NOT NULL AND edate IS NOT NULL GROUP BY ALL), "
+    "m AS (SELECT polygon_id AS p, year(date) AS y, count(*) AS nn, sum(n) AS s, sum(n * n) AS q, "
+    "avg(n) AS mean, stddev_pop(n) AS sd FROM d GROUP BY 1, 2) "
+    "SELECT polygon_id, neighborhood, date, n, mean, sd, CASE WHEN n * nn > s THEN 'high' ELSE 'low' END AS kind "
+    "FROM d JOIN m ON polygon_id = p AND year(date) = y "
+    "WHERE (nn * n - s)::HUGEINT * (nn * n - s) > 9 * (nn::HUGEINT * q - s::HUGEINT * s)")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from blotter.functions import quality as Q
 from blotter.functions.parsing import mdy_date
+from blotter.functions.quality import complaint_rules
 from blotter.operators.dedupe import latest_versions, repeated_keys
-from blotter.operators.quality import annotate_cells, rules_for, status_counts
+from blotter.operators.quality import annotate_cells, observed_counts, rules_for, status_counts
 from blotter.session import new_output_dir
 from blotter.sources import tables
 from blotter.sources.sinks import write_partitioned
@@ -43,24 +44,33 @@ def quality_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profile(spark, data_dir, Q.COORDINATE_COLUMNS)
 
 
+def _saved_cells(spark: SparkSession, data_dir: str, seen: Observation | None = None) -> DataFrame:
+    """Labelled cells in one folder per column.
+
+    Every task writes a file to each folder.  Neighbouring splits are joined,
+    one per folder, so that a large table's files are as large as its splits;
+    no fewer tasks are left than the cluster runs at once.
+    """
+    raw = tables.complaints(spark, data_dir)
+    tasks = max(raw.rdd.getNumPartitions() // len(complaint_rules()), spark.sparkContext.defaultParallelism)
+    return write_partitioned(annotate_cells(tables.spread(raw.coalesce(tasks)), seen=seen), new_output_dir(spark, "complaint_cells"),
+                             {"column_name": F.col("column_name")}, rebalance=False)
+
+
 def complaint_cell_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every checked cell with its status, saved in one folder per column."""
-    cells = annotate_cells(_raw(spark, data_dir))
-    return write_partitioned(cells, new_output_dir(spark, "complaint_cells"),
-                             {"column_name": F.col("column_name")}, rebalance=False)
+    return _saved_cells(spark, data_dir)
 
 
 def complaint_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole quality job: save the labelled cells, then count statuses per column.
+    """The whole quality job: save the labelled cells and count statuses per column in the same pass.
 
-    The counts are taken from the saved cells, reading only their column and
-    status (dictionary-encoded, a small fraction of the files), so the rules
-    run once per cell.
+    The write is the last stage of its job, where Spark counts a repeated
+    task once, so lost executors do not change the counts.
     """
-    cells = write_partitioned(annotate_cells(_raw(spark, data_dir)),
-                              new_output_dir(spark, "complaint_cells"),
-                              {"column_name": F.col("column_name")}, rebalance=False)
-    return cells.groupBy("column_name", "status").agg(F.count(F.lit(1)).alias("n"))
+    seen = Observation("statuses")
+    _saved_cells(spark, data_dir, seen)
+    return spark.createDataFrame(observed_counts(seen), "column_name string, status string, n bigint")
 
 
 def quality_profile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,43 +1,44 @@
-"""Recovering fields from unquoted, comma-joined borough slice lines.
-
-A slice line holds, in order: report year, complaint number, offense,
-borough, level, x, y and a parenthesised ``(latitude, longitude)`` pair.
-Neither the offense text nor the pair is quoted, so both may hold bare
-commas.  Every other field is comma-free, so a line is repaired by taking
-the pair off the end, the fixed fields off both sides, and keeping the rest,
-commas included, as the offense.  Whole fields are recovered; nothing inside
-a field is rewritten.  Lines with too few fields are dropped.
+"""Recovering fields from unquoted, comma-joined complaint slice lines.
+
+Neither the offense text nor the final point, ``(latitude, longitude)``, is
+quoted, so both may hold bare commas.  Every other field is comma-free: the
+point is taken off the end, the fixed fields off both sides, and the rest,
+commas included, is the offense.  Nothing inside a field is rewritten.
+A line that was cut off has too few fields and is dropped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# Field names of a slice line, in order; ``offense`` is the free-text field.
-SLICE_FIELDS = ["year", "cmplnt_num", "offense", "borough", "level", "x", "y", "point"]
-_BEFORE, _AFTER = 2, 4
+# Fields of a slice line, in order; ``offense`` is the free text.
+SLICE_FIELDS = ["year", "cmplnt_num", "offense", "borough", "level", "precinct", "x", "y",
+                "latitude", "longitude", "point"]
+_BEFORE, _AFTER = 2, 7
 
-POINT_PATTERN = r",(\([^()]*\))$"
+POINT_PATTERN = r",(\([^(),]*,[^(),]*\))\z"
+NO_PLACE = ",,,,,"             # how a line without coordinates ends: its last five fields are empty
 
 
-def repair_slice_lines(lines: DataFrame, column: str = "value") -> DataFrame:
+def repair_slice_lines(lines: DataFrame, column: str = "line") -> DataFrame:
+    """The eleven fields of every whole line, as text."""
     text = F.col(column)
     point = F.regexp_extract(text, POINT_PATTERN, 1)
-    rest = F.regexp_replace(text, POINT_PATTERN, "")
-    fields = F.split(rest, ",")
-    n = F.size(fields)
-    staged = lines.select(F.when(point != "", point).alias("point"), fields.alias("f"),
-                          n.alias("nf"))
-    kept = staged.where(F.col("point").isNotNull() & (F.col("nf") >= _BEFORE + 1 + _AFTER))
-    f, nf = F.col("f"), F.col("nf")
-    middle = F.array_join(F.slice(f, _BEFORE + 1, nf - _BEFORE - _AFTER), ",")
-    tail = [F.get(f, nf - _AFTER + i) for i in range(_AFTER)]
-    return kept.select(
-        F.get(f, 0).try_cast("int").alias("year"),
-        F.get(f, 1).alias("cmplnt_num"),
-        middle.alias("offense"),
-        tail[0].alias("borough"),
-        tail[1].alias("level"),
-        tail[2].try_cast("double").alias("x"),
-        tail[3].try_cast("double").alias("y"),
-        F.col("point"))
+    staged = lines.where((point != "") | text.endswith(NO_PLACE)).select(
+        point.alias("point"), F.split(F.regexp_replace(text, POINT_PATTERN + r"|,\z", ""), ",").alias("f"))
+    f, n = F.col("f"), F.size("f")
+    names = SLICE_FIELDS[-_AFTER - 1:-1]
+    return staged.where(n >= _BEFORE + 1 + _AFTER).select(
+        F.get(f, 0).alias("year"), F.get(f, 1).alias("cmplnt_num"),
+        F.array_join(F.slice(f, _BEFORE + 1, n - _BEFORE - _AFTER), ",").alias("offense"),
+        *[F.get(f, n - _AFTER + i).alias(name) for i, name in enumerate(names)], "point")
+
+
+# DuckDB statement of the repaired lines: one pattern for the fields up to the level, one for the rest.
+_FIELD, _POINT = "([^,]*)", r"(|\([^(),]*,[^(),]*\))"
+_TAIL = ",".join([""] + [_FIELD] * 5 + [_POINT]) + "$"
+_HEAD = "^" + ",".join([_FIELD] * 2 + ["(.*)"] + [_FIELD] * 2 + ["[^,]*"] * 5 + [_POINT]) + "$"
+SLICE_LINES_SQL = (
+    "SELECT " + ", ".join(f"regexp_extract(line, '{_HEAD if i < 5 else _TAIL}', {i % 5 + 1}, 's') AS {name}"
+                          for i, name in enumerate(SLICE_FIELDS))
+    + f" FROM slice_lines WHERE regexp_matches(line, '{_HEAD}', 's') AND (line LIKE '%)' OR line LIKE '%,,,,,')")

@@ -74,6 +74,7 @@ VERTEX_SCHEMA = T.StructType([
 ])
 
 AREA_MEMBER_SCHEMA = text_schema(["area", "nta_name"])
+SLICE_LINE_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("line", T.StringType())])
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -157,6 +158,10 @@ def area_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_area_members(spark, table_path(data_dir, "area_members"))
 
 
+def slice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read(spark, table_path(data_dir, "slice_lines"), SLICE_LINE_SCHEMA)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal a scan's rows round-robin to the number of tasks that the session declares.
 

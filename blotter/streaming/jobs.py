@@ -3,17 +3,12 @@
 Every job takes the landing folder of raw extract files, a checkpoint folder
 for progress and state, and a store folder for published results, and returns
 the current result read from the store.  ``files_per_batch`` bounds how much
-new input one batch takes on.
+new input one batch takes on; without it, a batch takes all that has arrived.
 """
 
 from __future__ import annotations
 
-import datetime
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blotter.functions.calendar import event_date
 from blotter.functions.parsing import mdy_date, text_key
@@ -22,55 +17,54 @@ from blotter.operators.spatial import assign_neighborhood
 from blotter.operators.typed import normalize_complaints, typed_inspections
 from blotter.plans.neighborhoods import located_complaints
 from blotter.plans.restaurants import pre_permit
-from blotter.session import ship_library
 from blotter.sources.tables import COMPLAINT_SCHEMA, INSPECTION_SCHEMA
-from blotter.streaming.store import (
-    latest_fold, latest_per_key, publisher, run_to_end, sum_fold, summed_per_key,
-)
+from blotter.streaming.store import newest, publisher, run_to_end
 
 
-def complaint_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(COMPLAINT_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+def _arriving(spark: SparkSession, landing: str, schema, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
-def inspection_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(INSPECTION_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+def complaint_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    return _arriving(spark, landing, COMPLAINT_SCHEMA, files_per_batch)
 
 
-def _run_counts(counts: DataFrame, checkpoint: str, store: str, keys: list[str],
-                shape=None) -> None:
-    query = (counts.writeStream.outputMode("update")
-             .foreachBatch(publisher(store, shape, latest_fold(keys)))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+def inspection_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    return _arriving(spark, landing, INSPECTION_SCHEMA, files_per_batch)
+
+
+def _run(result: DataFrame, checkpoint: str, store: str, schema: str, shape=None) -> DataFrame:
+    """Bring ``result`` up to date with all files that have arrived, and return it."""
+    query = (result.writeStream.outputMode("complete").foreachBatch(publisher(store, shape))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(query)
+    return newest(result.sparkSession, store, schema)
 
 
 def yearly_level_totals_stream(spark: SparkSession, landing: str, checkpoint: str, store: str,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Complaints per report year and raw level text, kept current as files arrive."""
     rows = complaint_stream(spark, landing, files_per_batch)
     dated = rows.select(F.year(mdy_date("rpt_dt")).alias("year"),
                         text_key("law_cat_cd").alias("level")).where(F.col("year").isNotNull())
-    _run_counts(dated.groupBy("year", "level").agg(F.count(F.lit(1)).alias("n")),
-                checkpoint, store, ["year", "level"])
-    return latest_per_key(spark, store, ["year", "level"])
+    return _run(dated.groupBy("year", "level").agg(F.count(F.lit(1)).alias("n")),
+                checkpoint, store, "year int, level string, n bigint")
 
 
 def daily_counts_stream(spark: SparkSession, landing: str, checkpoint: str, store: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Complaints per event date, kept current; late rows update their old date."""
     rows = complaint_stream(spark, landing, files_per_batch)
     dated = rows.select(event_date("cmplnt_fr_dt", "cmplnt_to_dt", "rpt_dt").alias("date"))
-    _run_counts(dated.where(F.col("date").isNotNull()).groupBy("date")
-                .agg(F.count(F.lit(1)).alias("n")), checkpoint, store, ["date"])
-    return latest_per_key(spark, store, ["date"])
+    counts = dated.where(F.col("date").isNotNull()).groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+    return _run(counts, checkpoint, store, "date date, n bigint")
 
 
 def quality_profile_stream(spark: SparkSession, landing: str, checkpoint: str, store: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Status counts of the 22 checked columns, republished after every batch.
 
     The running state is a single row of 66 counts (one per column and
@@ -86,16 +80,14 @@ def quality_profile_stream(spark: SparkSession, landing: str, checkpoint: str, s
         long = F.array(*[F.struct(F.lit(r.column).alias("column_name"), F.lit(s).alias("status"),
                                   F.col(f"n{i}_{s}").alias("n"))
                          for i, r in enumerate(rules) for s in STATUSES])
-        return batch.select(F.inline(long))
+        return batch.select(F.inline(long)).where(F.col("n") > 0)
 
-    _run_counts(sums, checkpoint, store, ["column_name", "status"], to_long)
-    current = latest_per_key(spark, store, ["column_name", "status"])
-    return current.where(F.col("n") > 0)
+    return _run(sums, checkpoint, store, "column_name string, status string, n bigint", to_long)
 
 
 def neighborhood_tagging_stream(spark: SparkSession, landing: str, vertices: DataFrame,
                                 checkpoint: str, store: str,
-                                files_per_batch: int = 1) -> DataFrame:
+                                files_per_batch: int | None = None) -> DataFrame:
     """Tag arriving complaints with their neighborhood and append them to a store.
 
     The file sink records committed files in its own log, so a replayed batch
@@ -103,68 +95,29 @@ def neighborhood_tagging_stream(spark: SparkSession, landing: str, vertices: Dat
     """
     rows = complaint_stream(spark, landing, files_per_batch)
     tagged = assign_neighborhood(located_complaints(normalize_complaints(rows)), vertices)
-    staged = tagged.withColumns({"level_part": F.col("level"), "year_part": F.col("year")})
-    query = (staged.writeStream.format("parquet").outputMode("append")
-             .partitionBy("level_part", "year_part")
+    query = (tagged.writeStream.format("parquet").outputMode("append")
+             .partitionBy("level", "year")
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(store))
     run_to_end(query)
-    return spark.read.parquet(store).select(*tagged.columns)
-
-
-# Restaurant state: the best (earliest dated, then smallest borough) first visit.
-_FIRST_STATE = "undated boolean, first_date date, borough string"
-_DELTA_SCHEMA = "borough string, year int, n long"
-
-
-def _first_visit_changes(key, batches: Iterator[pd.DataFrame],
-                         state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per restaurant: update its first visit; emit -1/+1 for the borough-years it leaves/enters."""
-    best = tuple(state.get) if state.exists else None
-    old = best
-    for pdf in batches:
-        for undated, date, borough in zip(pdf["first_date"].isna(), pdf["first_date"],
-                                          pdf["borough"]):
-            cand = (bool(undated), None if undated else date, borough)
-            if best is None or _rank(cand) < _rank(best):
-                best = cand
-    if best is None or best == old:
-        return
-    state.update(best)
-    out = []
-    if old is not None and not old[0]:
-        out.append((old[2], old[1].year, -1))
-    if not best[0]:
-        out.append((best[2], best[1].year, 1))
-    if out:
-        yield pd.DataFrame(out, columns=["borough", "year", "n"])
-
-
-def _rank(item):
-    undated, day, borough = item
-    return (bool(undated), day if day is not None else datetime.date.max, borough)
+    return spark.read.schema(tagged.schema).parquet(store).select(*tagged.columns)
 
 
 def new_restaurants_stream(spark: SparkSession, landing: str, checkpoint: str, store: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """New restaurants per borough and year of first pre-permit inspection, kept current.
 
-    The state holds one small row per restaurant.  When a restaurant's
-    earlier inspection arrives late, it leaves its old borough-year (-1) and
-    enters the earlier one (+1); each batch publishes the net changes, and
-    the current counts are their sums.
+    The state holds the first visit of every restaurant (undated ones last,
+    then the smallest borough), so an earlier inspection that arrives late
+    moves its restaurant to another borough or year.
     """
-    ship_library(spark)
     rows = pre_permit(typed_inspections(inspection_stream(spark, landing, files_per_batch)))
-    visits = rows.select("camis", F.col("inspection_date").alias("first_date"), "borough")
-    changes = visits.groupBy("camis").applyInPandasWithState(
-        _first_visit_changes, _DELTA_SCHEMA, _FIRST_STATE, "append", GroupStateTimeout.NoTimeout)
+    visit = F.struct(F.col("inspection_date").isNull().alias("undated"), "inspection_date", "borough")
+    first = rows.groupBy("camis").agg(F.min(visit).alias("first"))
 
-    def net(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("borough", "year").agg(F.sum("n").alias("n"))
+    def counts(visits: DataFrame) -> DataFrame:
+        dated = visits.where(~F.col("first.undated"))
+        return dated.groupBy(F.col("first.borough").alias("borough"), F.year("first.inspection_date").alias("year")).agg(
+            F.count("*").alias("n"))
 
-    fold = sum_fold(["borough", "year"])
-    query = (changes.writeStream.outputMode("append").foreachBatch(publisher(store, net, fold))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_to_end(query)
-    return summed_per_key(spark, store, ["borough", "year"]).withColumn("n", F.col("n").cast("bigint"))
+    return _run(first, checkpoint, store, "borough string, year int, n bigint", counts)

@@ -1,83 +1,35 @@
-"""Publishing streaming batches into a store keyed by batch id.
+"""Publishing the running result of a stream.
 
-Each batch's output goes to ``batch_id=<n>``; a replayed batch overwrites its
-own folder.  Readers fold the published batches into the current result,
-either keeping each key's latest value or summing each key's changes.  Every
-``compact_every`` batches the publisher also writes the folded result up to
-that batch as a base (``_base/base_id=<n>``, hidden from plain listing), and
-readers fold only the latest base and the batches after it, so reading does
-not grow with the life of the stream.
+Every batch saves the whole current result in a folder of its own, and readers
+take the newest complete one.  A batch that is replayed after a failure saves
+its result again under another name; nothing is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-COMPACT_EVERY = 16
 
-
-def batch_folder(store: str, batch_id: int) -> str:
-    return f"{store}/batch_id={batch_id}"
-
-
-def base_folder(store: str, batch_id: int) -> str:
-    return f"{store}/_base/base_id={batch_id}"
-
-
-def _bases(spark: SparkSession, store: str, upto: int | None) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{store}/_base")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("base_id=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(n for n in found if upto is None or n <= upto)
-
-
-def published(spark: SparkSession, store: str, upto: int | None = None) -> DataFrame:
-    """The latest base (as rows of its batch id) and every later batch, up to ``upto``."""
-    bases = _bases(spark, store, upto)
-    log = spark.read.parquet(store)
-    start = bases[-1] if bases else -1
-    recent = log.where(F.col("batch_id") > start)
-    if upto is not None:
-        recent = recent.where(F.col("batch_id") <= upto)
-    if not bases:
-        return recent
-    base = spark.read.parquet(base_folder(store, start)).withColumn("batch_id", F.lit(start))
-    return base.unionByName(recent.select(*base.columns))
-
-
-def latest_fold(keys: list[str], value: str = "n") -> Callable[[DataFrame], DataFrame]:
-    def fold(log: DataFrame) -> DataFrame:
-        return log.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
-    return fold
-
-
-def sum_fold(keys: list[str], value: str = "n") -> Callable[[DataFrame], DataFrame]:
-    def fold(log: DataFrame) -> DataFrame:
-        return log.groupBy(*keys).agg(F.sum(value).alias(value))
-    return fold
+def publisher(store: str, shape: Callable[[DataFrame], DataFrame] | None = None):
+    """A ``foreachBatch`` function that saves each result, after ``shape``."""
+    def publish(result: DataFrame, batch_id: int) -> None:
+        out = shape(result) if shape else result
+        out.write.parquet(f"{store}/batch-{batch_id:012d}-{uuid.uuid4().hex}")
+    return publish
 
 
-def publisher(store: str, shape: Callable[[DataFrame], DataFrame] | None = None,
-              fold: Callable[[DataFrame], DataFrame] | None = None,
-              compact_every: int = COMPACT_EVERY):
-    """A ``foreachBatch`` function writing each batch (after ``shape``) to its own folder."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        out = shape(batch) if shape else batch
-        out.write.mode("overwrite").parquet(batch_folder(store, batch_id))
-        if fold is not None and (batch_id + 1) % compact_every == 0:
-            spark = batch.sparkSession
-            current = fold(published(spark, store, upto=batch_id))
-            current.write.mode("overwrite").parquet(base_folder(store, batch_id))
-    return publish
+def newest(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    """The newest complete result; an empty table before the first one."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in fs.listStatus(root)] if fs.exists(root) else []
+    for path in sorted(found, key=lambda p: p.getName(), reverse=True):
+        if fs.exists(path.suffix("/_SUCCESS")):
+            return spark.read.schema(schema).parquet(path.toString())
+    return spark.createDataFrame([], schema)
 
 
 def run_to_end(query) -> None:
@@ -85,13 +37,3 @@ def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def latest_per_key(spark: SparkSession, store: str, keys: list[str], value: str = "n") -> DataFrame:
-    """The most recently published value of every key."""
-    return latest_fold(keys, value)(published(spark, store))
-
-
-def summed_per_key(spark: SparkSession, store: str, keys: list[str], value: str = "n") -> DataFrame:
-    """Sum of every published change per key, keeping keys whose sum is positive."""
-    return sum_fold(keys, value)(published(spark, store)).where(F.col(value) > 0)

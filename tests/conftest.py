@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["complaints", "inspections", "property_sales", "nta_vertices",
-          "area_members", "weather_days"]
+          "area_members", "weather_days", "slice_lines"]
 
 
 def data_root() -> str:

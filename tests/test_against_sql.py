@@ -5,12 +5,19 @@ from __future__ import annotations
 import pytest
 
 from blotter.plans import (
-    displays, exchange, neighborhoods, quality, real_estate, reports, restaurants, trends, weather,
+    displays, exchange, hotspots, neighborhoods, quality, real_estate, reports, restaurants, trends, weather,
 )
+from blotter.sources.slices import SLICE_LINES_SQL
 from tests.conftest import assert_same_rows, data_dir, duck
 
 PAIRS = [
     (exchange.typed_complaints, exchange.TYPED_COMPLAINTS_SQL),
+    (exchange.slice_line_repair, SLICE_LINES_SQL),
+    (hotspots.crime_hotspots, hotspots.CRIME_HOTSPOTS_SQL),
+    (hotspots.offense_yearly_change, hotspots.OFFENSE_YEARLY_CHANGE_SQL),
+    (neighborhoods.slice_neighborhood_counts, neighborhoods.SLICE_NEIGHBORHOOD_COUNTS_SQL),
+    (neighborhoods.borough_location_check, neighborhoods.BOROUGH_LOCATION_CHECK_SQL),
+    (neighborhoods.neighborhood_daily_spikes, neighborhoods.NEIGHBORHOOD_DAILY_SPIKES_SQL),
     (exchange.count_file_roundtrip, exchange.COUNT_FILE_ROUNDTRIP_SQL),
     (quality.current_complaints, quality.CURRENT_COMPLAINTS_SQL),
     (quality.quality_dates, quality.QUALITY_DATES_SQL),

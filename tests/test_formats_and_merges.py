@@ -43,21 +43,17 @@ def test_count_lines_reader_skips_blank_lines(spark):
 
 
 def test_slice_repair_keeps_commas_in_offense_and_drops_short_lines(spark):
-    lines = spark.createDataFrame([
-        ("2012,1001,WAGERING/IDLING (DICE, CARDS,BROOKLYN,VIOLATION,1.5,2.5,(40.6, -73.9)",),
-        ("2013,1002,ASSAULT 3,BROOKLYN,MISDEMEANOR,,,(, )",),
-        ("2013,1003,HOMICIDE-NEGLIGENT,UNCLASSIFIE,BROOKLYN,FELONY,3.0,4.0,(40.1, -73.8)",),
-        ("2014,1004,ROBBERY,BROOKLYN",),
-        ("2014,1005,ROBBERY,BROOKLYN,FELONY,1.0,2.0",),
-    ], "value string")
-    got = [tuple(r) for r in repair_slice_lines(lines).collect()]
-    assert got == [
-        (2012, "1001", "WAGERING/IDLING (DICE, CARDS", "BROOKLYN", "VIOLATION", 1.5, 2.5,
-         "(40.6, -73.9)"),
-        (2013, "1002", "ASSAULT 3", "BROOKLYN", "MISDEMEANOR", None, None, "(, )"),
-        (2013, "1003", "HOMICIDE-NEGLIGENT,UNCLASSIFIE", "BROOKLYN", "FELONY", 3.0, 4.0,
-         "(40.1, -73.8)"),
+    # made-up lines, some of them cut off
+    whole = [
+        ("2012", "1001", "WAGERING/IDLING (DICE, CARDS", "BROOKLYN", "VIOLATION", "75", "15", "25", "40.6", "-73.9", "(40.6, -73.9)"),
+        ("2013", "1002", "ASSAULT 3,", "BROOKLYN", "MISDEMEANOR", "1", "", "", "", "", ""),
+        ("2013", "1003", "", "QUEENS", "FELONY", "9", "3", "4", "40.1", "-73.8", "(40.1, -73.8)"),
+        ("2013", "1004", 'SO CALLED "THEFT", ETC', "QUEENS", "FELONY", "9", "", "", "", "", ""),
     ]
+    cut = ["2014,1005,ROBBERY,BROOKLYN", "2014,1006,ROBBERY,BROOKLYN,FELONY,", "2014,1007,A, B, C,BRONX,FELONY,4,1,2,40.1,-73.8",
+           "2014,1008,ROBBERY,BRONX,FELONY,4,1,2,40.1,-73.8,(40.1, -7", "2014,1009,ROBBERY,BRONX,FELONY,4,,,", "", None]
+    lines = spark.createDataFrame([(",".join(r),) for r in whole] + [(c,) for c in cut], "line string")
+    assert [tuple(r) for r in repair_slice_lines(lines).collect()] == whole
 
 
 def test_first_rows(spark):

@@ -6,8 +6,12 @@ import datetime
 import os
 import tempfile
 
+import pytest
+
 from blotter.sources.tables import COMPLAINT_SCHEMA, INSPECTION_SCHEMA
 from blotter.streaming import jobs
+from blotter.streaming.store import newest, publisher
+from tests.test_spatial import vertices
 
 
 def complaint(num, fr, rpt, level="FELONY"):
@@ -77,23 +81,47 @@ def test_new_restaurants_move_when_an_earlier_visit_arrives(spark):
     assert {tuple(r) for r in second.collect()} == {("BROOKLYN", 2012, 1), ("BRONX", 2013, 1)}
 
 
-def test_published_results_survive_compaction_and_replays(spark):
-    from blotter.streaming.store import (
-        latest_fold, latest_per_key, publisher, sum_fold, summed_per_key,
-    )
-    latest_store, sum_store = tempfile.mkdtemp(), tempfile.mkdtemp()
-    keep = publisher(latest_store, fold=latest_fold(["k"]), compact_every=2)
-    add = publisher(sum_store, fold=sum_fold(["k"]), compact_every=2)
-    batches = [[("a", 1), ("b", 5)], [("a", 2)], [("c", 1)], [("b", 7)], [("a", 3), ("c", 2)]]
-    for batch_id, rows in enumerate(batches):
-        df = spark.createDataFrame(rows, "k string, n long")
-        keep(df, batch_id)
-        add(df, batch_id)
-        if batch_id == 3:
-            keep(df, batch_id)  # a replayed batch overwrites its own output
-            add(df, batch_id)
-    assert os.path.isdir(os.path.join(latest_store, "_base", "base_id=3"))
-    assert {tuple(r) for r in latest_per_key(spark, latest_store, ["k"]).collect()} == {
-        ("a", 3), ("b", 7), ("c", 2)}
-    assert {tuple(r) for r in summed_per_key(spark, sum_store, ["k"]).collect()} == {
-        ("a", 6), ("b", 12), ("c", 3)}
+def test_a_stop_between_saving_and_committing_a_batch(spark, monkeypatch):
+    landing, checkpoint, store = folders()
+    land(spark, [complaint("1", "1/1/2012", "1/2/2012")], COMPLAINT_SCHEMA, landing)
+    assert jobs.daily_counts_stream(spark, landing, checkpoint, store).count() == 1
+    land(spark, [complaint("2", "1/1/2012", "1/2/2012"), complaint("3", "1/3/2012", "1/3/2012")],
+         COMPLAINT_SCHEMA, landing)
+
+    def stopping(path, shape=None):
+        def publish(result, batch_id):
+            publisher(path, shape)(result, batch_id)
+            raise RuntimeError("stopped")
+        return publish
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "publisher", stopping)
+        with pytest.raises(Exception, match="stopped"):
+            jobs.daily_counts_stream(spark, landing, checkpoint, store)
+    want = {(datetime.date(2012, 1, 1), 2), (datetime.date(2012, 1, 3), 1)}
+    for _ in range(2):
+        assert {tuple(r) for r in jobs.daily_counts_stream(spark, landing, checkpoint, store).collect()} == want
+
+
+def test_newest_complete_result_is_read(spark):
+    store, schema = tempfile.mkdtemp(), "k string, n bigint"
+    assert newest(spark, store, schema).count() == 0
+    save = publisher(store)
+    for batch_id, rows in enumerate([[("a", 1), ("b", 5)], [("a", 2)], [("a", 3), ("c", 2)]]):
+        save(spark.createDataFrame(rows, schema), batch_id)
+    save(spark.createDataFrame([("a", 3), ("c", 2)], schema), 2)     # a replayed batch
+    os.mkdir(os.path.join(store, "batch-000000000003-unfinished"))
+    assert {tuple(r) for r in newest(spark, store, schema).collect()} == {("a", 3), ("c", 2)}
+
+
+def test_arriving_complaints_are_tagged_once(spark):
+    landing, checkpoint, store = folders()
+    places = {"1": ("2", "2", "Square"), "2": ("12", "3", "Triangle"), "3": ("5", "5", None), "4": (None, "1", None)}
+    at = {c.name: i for i, c in enumerate(COMPLAINT_SCHEMA)}
+    for number, (x, y, _) in places.items():
+        row = list(complaint(number, "1/1/2012", "1/2/2012"))
+        row[at["x_coord_cd"]], row[at["y_coord_cd"]] = x, y
+        land(spark, [tuple(row)], COMPLAINT_SCHEMA, landing)
+        tagged = jobs.neighborhood_tagging_stream(spark, landing, vertices(spark), checkpoint, store)
+    got = [(r.cmplnt_num, r.level, r.year, r.neighborhood) for r in tagged.collect()]
+    assert sorted(got) == [(k, "FELONY", 2012, v[2]) for k, v in places.items() if v[0]]

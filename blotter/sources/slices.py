@@ -39,6 +39,6 @@ _FIELD, _POINT = "([^,]*)", r"(|\([^(),]*,[^(),]*\))"
 _TAIL = ",".join([""] + [_FIELD] * 5 + [_POINT]) + "$"
 _HEAD = "^" + ",".join([_FIELD] * 2 + ["(.*)"] + [_FIELD] * 2 + ["[^,]*"] * 5 + [_POINT]) + "$"
 SLICE_LINES_SQL = (
-    "SELECT " + ", ".join(f"regexp_extract(line, '{_HEAD if i < 5 else _TAIL}', {i % 5 + 1}, 's') AS {name}"
+    "SELECT " + ", ".join(f"regexp_extract(line, '{_HEAD if i < 5 else _TAIL}', {i + 1 if i < 5 else i - 4}, 's') AS {name}"
                           for i, name in enumerate(SLICE_FIELDS))
     + f" FROM slice_lines WHERE regexp_matches(line, '{_HEAD}', 's') AND (line LIKE '%)' OR line LIKE '%,,,,,')")

@@ -31,6 +31,7 @@ from blotter.session import new_output_dir
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 RANGE_BYTES = 8 << 20
+RANGES = 16                    # ranges that one task reads
 BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
 
 
@@ -184,8 +185,10 @@ def read_packages(packages: DataFrame, payloads: bool = True) -> DataFrame:
                     at += n
                 yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
 
-    parts = packages.mapInPandas(ranges, "path string, start bigint, lengths array<bigint>")
-    return parts.repartition("path", "start").mapInPandas(
+    parts = saved(packages.mapInPandas(ranges, "path string, start bigint, lengths array<bigint>"), "record_ranges")
+    # A range is a short row that stands for megabytes, so the number of tasks follows the ranges, not the rows' size.
+    tasks = max(-(-parts.count() // RANGES), parts.sparkSession.sparkContext.defaultParallelism)
+    return parts.repartition(tasks, "path", "start").mapInPandas(
         records, "page_id bigint, url string, record_type string, payload_bytes bigint, "
                  "payload_digest string, refers_to bigint, payload binary")
 

@@ -288,7 +288,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     full = saved(docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
                  .join(shared.select("id").distinct(), "id", "left_semi")
                  .mapInPandas(expand, "id bigint, values array<bigint>"), "full_sets")
-    members, links, found = shared.withColumn("component", F.col("id")), None, None
+    members, found = shared.withColumn("component", F.col("id")), None
+
+    def joined(new: DataFrame) -> DataFrame:
+        """Components after ``new`` links; those known so far stand for all earlier links."""
+        known = None if found is None else found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        return components(new if known is None else known.unionByName(new))
+
     for turns in ([None], range(DRAWN)):
         # Sets of different size are never similar enough, whatever they share.
         fits = F.least("na", "nb") >= threshold * F.greatest("na", "nb")
@@ -301,15 +307,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         pairs = one.join(two, "bucket").where((F.col("ca") != F.col("cb")) & fits).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         new = saved(_linked(saved(_likely(pairs, sets, threshold), "near_pairs"), full, threshold), "new_links")
-        links = new if links is None else links.unionByName(new)
-        found = components(links)
+        found = joined(new)
         members = saved(shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")),
                         "bucket_components")
         split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                               F.count("*").alias("size"))
         members = saved(members.join(saved(split.where("low < high").select("bucket", "size"), "split_buckets"), "bucket"),
                         "split_members")
-    found = components(links.unionByName(_links_across(members, sets, full, threshold)))
+    found = joined(_links_across(members, sets, full, threshold))
     classes = sets.join(found, "id", "left").select("low", "high", "n", F.coalesce("component", "id").alias("component_id"))
     out = sketches.drop("registers").join(classes, ["low", "high", "n"], "left").withColumn(
         "component_id", F.coalesce("component_id", "id"))

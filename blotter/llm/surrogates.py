@@ -1,13 +1,16 @@
 """Replace personal data by keyed surrogates of the same kind and format.
 
 Detected are e-mail addresses, phone numbers, IP addresses, card and account
-numbers, access keys, and names that follow a form of address.  A value gets
+numbers, access keys, and names that follow a form of address, with all other
+mentions of these names in the same text.  Names that no form of address
+introduces anywhere in their text are not found.  A value gets
 the same surrogate wherever it occurs, so references stay intact, and two
 values never share one: all distinct values of the corpus draw together, and a
 surrogate that another value drew first, or that is itself a value found in
 the texts, is drawn again.  Digits stay digits, letters keep case and script,
 separators stay, card numbers keep a valid check digit, and names keep gender
-and script.
+and script.  Given names and surnames are values of their own, so a family
+keeps one surname in all texts.
 
 Defined results: null and empty texts stay as they are; texts without personal
 data come back unchanged, byte for byte.
@@ -37,6 +40,9 @@ GIVEN = {("latin", "f"): "Anna Clara Elena Julia Laura Maria Nora Sofia Vera Ali
 VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу"}
 CONSONANTS = {"latin": "bdfgklmnprstvz", "cyrillic": "бвгдзклмнпрст"}
 _CAP = r"[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+(?:-[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+)?"
+_TITLE = rf"(?:{'|'.join(TITLES)})"
+_NAME = rf"(?!{_TITLE}(?!\w)){_CAP}"
+MENTION = re.compile(rf"(?<!\w){_CAP}(?!\w)")
 PATTERN = re.compile("|".join([
     r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})",
     r"(?P<key>(?<![A-Za-z0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|(?:sk|pk|ghp|xox[bp])[_-][A-Za-z0-9_-]{16,})(?![A-Za-z0-9]))",
@@ -46,7 +52,7 @@ PATTERN = re.compile("|".join([
     r"|(?<![\w+(])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d))",
     r"(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))",
     r"(?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
-    rf"(?P<name>(?<!\w)(?:{'|'.join(TITLES)})\.? {_CAP}(?: {_CAP})?)"]))
+    rf"(?P<name>(?<!\w){_TITLE}\.? (?:{_TITLE}\.? )*{_NAME}(?: {_NAME})?)"]))
 # Texts without a digit, an at sign or a form of address need no closer look.
 SCREEN = "[0-9@]|" + "|".join(TITLES)
 
@@ -96,24 +102,36 @@ def _surname(word: str, key: str, attempt: int) -> str:
     return "".join(pairs).capitalize()
 
 
-def _name(text: str, key: str, attempt: int) -> str:
-    title, *names = text.split(" ")
-    gender = TITLES[title.rstrip(".")]
-    if len(names) == 2:
-        script = "cyrillic" if re.search("[А-я]", names[0]) else "latin"
+def _given(word: str, gender: str, key: str, attempt: int) -> str:
+    """A usual given name at first; once those are taken, one made of syllables."""
+    script = "cyrillic" if re.search("[А-я]", word) else "latin"
+    if gender == "n":
         known = {n: g for (s, g), pool in GIVEN.items() if s == script for n in pool}
-        gender = known.get(names[0], gender) if gender == "n" else gender
-        draw = Draw(key, "given", names[0], gender)
-        pool = GIVEN[script, gender if gender != "n" else "fm"[draw.below(2)]]
-        names[0] = pool[draw.below(len(pool))]
-    return " ".join([title, *names[:-1], _surname(names[-1], key, attempt)])
+        gender = known.get(word) or "fm"[Draw(key, "gender", word).below(2)]
+    draw = Draw(key, "given", word, gender, attempt)
+    if attempt < 2:
+        return GIVEN[script, gender][draw.below(len(GIVEN[script, gender]))]
+    pairs = [CONSONANTS[script][draw.below(len(CONSONANTS[script]))] + VOWELS[script][draw.below(5)]
+             for _ in range(3 + attempt // 4)]
+    ending = {("latin", "f"): "na", ("latin", "m"): "n", ("cyrillic", "f"): "на", ("cyrillic", "m"): "н"}
+    return "".join(pairs).capitalize() + ending[script, gender]
+
+
+def name_parts(name: str) -> tuple[list[str], list[tuple[str, str]]]:
+    """The forms of address of a name, and (kind, word) for each word behind them."""
+    words = name.split(" ")
+    n = next(i for i, w in enumerate(words) if w.rstrip(".") not in TITLES)
+    gender = next((g for w in words[:n] if (g := TITLES[w.rstrip(".")]) != "n"), "n")
+    return words[:n], [*((f"given {gender}", w) for w in words[n:-1]), ("surname", words[-1])]
 
 
 def surrogate(kind: str, value: str, key: str, attempt: int = 0) -> str:
     """The ``attempt``-th surrogate of a value; later ones may grow longer."""
     draw = Draw(key, kind, value, attempt)
-    if kind == "name":
-        return _name(value, key, attempt)
+    if kind == "surname":
+        return _surname(value, key, attempt)
+    if kind.startswith("given "):
+        return _given(value, kind[-1], key, attempt)
     if kind == "ip":
         return ".".join(str(1 + draw.below(254)) for _ in range(4))
     if kind == "card":
@@ -130,7 +148,34 @@ def surrogate(kind: str, value: str, key: str, attempt: int = 0) -> str:
 
 
 def find(text: str) -> list[tuple[str, str]]:
-    return list(dict.fromkeys((m.lastgroup, m[0]) for m in PATTERN.finditer(text)))
+    return list(dict.fromkeys(part for m in PATTERN.finditer(text) for part in (
+        name_parts(m[0])[1] if m.lastgroup == "name" else [(m.lastgroup, m[0])])))
+
+
+def substitute(text: str, new: dict[tuple[str, str], str]) -> tuple[str, int]:
+    """``text`` with the surrogates of its (kind, value) pairs, and how many places changed."""
+    def value(m: re.Match) -> str:
+        if m.lastgroup != "name":
+            return new[m.lastgroup, m[0]]
+        titles, parts = name_parts(m[0])
+        return " ".join([*titles, *(new[p] for p in parts)])
+
+    names = {v: s for (k, v), s in sorted(new.items()) if k == "surname" or k.startswith("given ")}
+    if not names:
+        return PATTERN.subn(value, text)
+    out, at, count = [], 0, 0
+
+    def mention(m: re.Match) -> str:
+        nonlocal count
+        word = names.get(m[0]) or "-".join(names.get(w, w) for w in m[0].split("-"))
+        count += word != m[0]
+        return word
+
+    for m in PATTERN.finditer(text):
+        out += [MENTION.sub(mention, text[at:m.start()]), value(m)]
+        at, count = m.end(), count + 1
+    out.append(MENTION.sub(mention, text[at:]))
+    return "".join(out), count
 
 
 def assign(values: DataFrame, key: str) -> DataFrame:
@@ -176,15 +221,14 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
                   .mapInPandas(detect, "_hash bigint, kind string, value string").distinct(), "personal_data")
     drawn = assign(found.select("kind", "value").distinct(), key)
     by_text = found.join(drawn, ["kind", "value"]).groupBy("_hash").agg(
-        F.collect_list(F.struct("value", "surrogate")).alias("_pairs"))
+        F.collect_list(F.struct("kind", "value", "surrogate")).alias("_pairs"))
     schema = T.StructType([*docs.schema.fields, T.StructField("n_replaced", T.IntegerType())])
 
     def replace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             texts, counts = [], []
             for t, pairs in zip(b[text], b["_pairs"]):
-                new = {p["value"]: p["surrogate"] for p in pairs}
-                t, n = PATTERN.subn(lambda m: new[m[0]], t)
+                t, n = substitute(t, {(p["kind"], p["value"]): p["surrogate"] for p in pairs})
                 texts.append(t)
                 counts.append(n)
             b[text], b["n_replaced"] = texts, counts

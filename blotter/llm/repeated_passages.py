@@ -13,8 +13,10 @@ by key, each batch gets a suffix array of its segments, which is merge-scanned
 against the arrays of the levels before it, and two levels of equal size merge
 into one of twice the size.
 
-Segments are dealt to index parts by anchor; an anchor with very many
-different surroundings is dealt string by string, so no part outgrows a task.
+Segments are dealt to index parts by anchor.  An anchor with very many
+different surroundings needs no index: its strings are reduced to the first
+place of each digest, and all later places are repeats.  So no part outgrows a
+task, however many documents hold a passage.
 
 Defined results: a null text counts as empty; shorter texts lose nothing.
 """
@@ -35,7 +37,7 @@ LENGTH = 100
 BLOCK = 32                     # bytes of an anchor
 BATCHES = 4
 PART_STRINGS = 300_000         # strings of one index part, on average
-SPREAD = 1_000                 # surroundings from which an anchor is dealt string by string
+SPREAD = 1_000                 # surroundings up to which an anchor goes through the index
 _CHUNK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -196,7 +198,7 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, block: int = BLOCK, b
               .select("id", "start", "n"))
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     open_ = saved(kinds.join(several, "anchor").select("anchor", "kinds", "n", "first.*"), "open_segments")
-    parts = int((open_.agg(F.sum("n")).first()[0] or 0) // PART_STRINGS) + 1
+    parts = int((open_.where(F.col("kinds") <= SPREAD).agg(F.sum("n")).first()[0] or 0) // PART_STRINGS) + 1
 
     def cut(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in rows:
@@ -208,14 +210,19 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, block: int = BLOCK, b
                         out.append((p["anchor"] % parts, key, p["start"], text[p["start"]:p["start"] + p["n"] + length - 1]))
                         continue
                     for s in range(p["start"], p["start"] + p["n"]):
-                        piece = text[s:s + length]
-                        out.append((int.from_bytes(hashlib.blake2b(piece, digest_size=8).digest()) % parts, key, s, piece))
+                        out.append((-1, key, s, hashlib.blake2b(text[s:s + length], digest_size=16).digest()))
             yield pd.DataFrame(out, columns=["part", "id", "start", "piece"])
 
     by_doc = open_.groupBy("id").agg(F.collect_list(F.struct("anchor", "kinds", "start", "n")).alias("places"))
     pieces = saved(docs.join(by_doc, "id").select("id", "text", "places")
                    .mapInPandas(cut, "part int, id bigint, start int, piece binary"), "suffix_pieces")
-    return copies.unionByName(_indexed(pieces, length, batches))
+    # Equal strings have equal anchors, so digests and indexed strings never need comparing.
+    digests = pieces.where("part < 0")
+    firsts = saved(digests.groupBy("piece").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("places"))
+                   .where("places > 1").select("piece", "first"), "first_strings")
+    later = (digests.join(firsts, "piece").where(F.struct("id", "start") != F.col("first"))
+             .select("id", "start", F.lit(1).alias("n")))
+    return copies.unionByName(later).unionByName(_indexed(pieces.where("part >= 0"), length, batches))
 
 
 def without_repeats(text: bytes, starts: list, length: int) -> tuple[bytes, int]:

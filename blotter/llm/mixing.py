@@ -68,12 +68,13 @@ def block_shards(blocks: DataFrame, levels: int, seed: int) -> DataFrame:
 
 
 def mixture(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-            seed: int = 7, blocks: int = BLOCKS, levels: int = 4) -> DataFrame:
+            seed: int = 7, blocks: int = BLOCKS, levels: int = 4, whole: bool = False) -> DataFrame:
     """How much of every document the mix takes, and where its copies go.
 
     Returns key, size, source_size, target, taken (words, repeats counted) and
     ``copies``: one entry per copy with its pass, words and output shard.  The
-    last document of a source is cut where the target is reached.
+    last document of a source is cut where the target is reached; with ``whole``,
+    it is taken or left as a whole, whichever ends nearer to the target.
     """
     sizes = saved(docs.select(
         F.col(key).alias("key"), F.col(source).alias("source"),
@@ -101,6 +102,8 @@ def mixture(docs: DataFrame, key: str = "doc_id", text: str = "text", source: st
                  .join(shards, ["source_no", "block"], "left"), "mix_plan")
     inside = Window.partitionBy("source_no", "block").orderBy(F.xxhash64(F.lit(seed + 2), "key"), "key")
     rest = F.greatest(F.lit(0), F.least("size", F.col("need") - F.sum("size").over(inside) + F.col("size")))
+    if whole:
+        rest = F.when(2 * rest >= F.col("size"), F.col("size")).otherwise(0)
     return (placed.join(plan, ["source_no", "block"])
             .withColumn("rest", rest)
             .select(F.col("key").alias(key), "size", "source_size", "target",
@@ -115,13 +118,14 @@ def _name(column: str) -> str:
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                    seed: int = 7) -> DataFrame:
+                    seed: int = 7, whole: bool = False) -> DataFrame:
     """The mix itself: the rows of ``docs``, repeated or left out as it says.
 
-    A document that is taken in part keeps its first words.  Rows are grouped
+    A document that is taken in part keeps its first words; with ``whole``, none
+    is taken in part.  Rows are grouped
     by shard and shuffled inside it.
     """
-    plan = mixture(docs, key, text, source, seed).where("taken > 0").select(
+    plan = mixture(docs, key, text, source, seed, whole=whole).where("taken > 0").select(
         key, F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
     name, blank = _name(text), r"\\x20\\x09-\\x0D"
     cut = F.expr(f"CASE WHEN _copy.words = _size THEN {name} ELSE regexp_extract({name}, "

@@ -38,8 +38,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents repeated or left out so that sources reach their target weights."""
-    return mixing.mixed_documents(docs)
+    """Whole documents repeated or left out so that sources come near their target weights."""
+    return mixing.mixed_documents(docs, whole=True)
 
 
 def sample_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,11 @@ from blotter.llm.tables import corpus_table, saved
 from tests.conftest import data_dir
 
 
+def test_mixed_documents_stay_whole(spark, documents, texts):
+    mixed = corpus_pipeline.mix_sources(spark, documents, "").collect()
+    assert mixed and all(r.text == texts[r.doc_id] for r in mixed)
+
+
 def test_stages_in_a_row(spark):
     folder = data_dir("sf0.001")
     docs = corpus_table(spark, folder, "documents")

@@ -10,9 +10,11 @@ the totals stay exact.  Only block counts move through the tree; documents are
 then placed by their block and ordered at random inside their shard.
 
 Everything is a DataFrame or SQL expression.  Random choices are hashes of the
-seed and the document key, so reruns agree.
+seed and the document key, or the text where the key is missing, so reruns
+agree.
 
-Defined results: a null text has no words; a null source is a source of its
+Defined results: rows with a missing or repeated key are documents of their
+own; a null text has no words; a null source is a source of its
 own and comes last; sources without words get no target.
 """
 
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from blotter.llm.tables import WORD, saved
+from blotter.llm.tables import WORD, numbered, saved
 
 WEIGHTS = (5.0, 2.0, 1.0)      # dealt to the sources in order, repeating
 MAX_PASSES = 3                 # no document is taken more often
@@ -68,22 +70,25 @@ def block_shards(blocks: DataFrame, levels: int, seed: int) -> DataFrame:
 
 
 def mixture(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-            seed: int = 7, blocks: int = BLOCKS, levels: int = 4, whole: bool = False) -> DataFrame:
+            seed: int = 7, blocks: int = BLOCKS, levels: int = 4, whole: bool = False,
+            row: str | None = None) -> DataFrame:
     """How much of every document the mix takes, and where its copies go.
 
     Returns key, size, source_size, target, taken (words, repeats counted) and
     ``copies``: one entry per copy with its pass, words and output shard.  The
     last document of a source is cut where the target is reached; with ``whole``,
     it is taken or left as a whole, whichever ends nearer to the target.
+    ``row`` names a column with unique numbers, which is then returned too.
     """
     sizes = saved(docs.select(
-        F.col(key).alias("key"), F.col(source).alias("source"),
+        F.col(key).alias("key"), F.when(F.col(key).isNull(), F.xxhash64(text)).alias("spare"),
+        (F.col(row) if row else F.lit(0)).alias("row"), F.col(source).alias("source"),
         F.coalesce(F.expr(f"regexp_count({_name(text)}, '{WORD.replace(chr(92), chr(92) * 2)}')"), F.lit(0))
         .cast("bigint").alias("size")), "mix_sizes")
     sources = saved(source_targets(sizes), "mix_sources")
     placed = (sizes.join(sources, sizes["source"].eqNullSafe(sources["source"]))
-              .select("key", "size", "source_no", "source_size", "target")
-              .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(blocks))))
+              .select("key", "spare", "row", "size", "source_no", "source_size", "target")
+              .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "key", "spare"), F.lit(blocks))))
     # Words before each block and each document of the last, partial pass.
     per_block = placed.groupBy("source_no", "block").agg(
         F.sum("size").alias("block_size"), F.first("source_size").alias("source_size"),
@@ -100,13 +105,14 @@ def mixture(docs: DataFrame, key: str = "doc_id", text: str = "text", source: st
         F.sort_array(F.collect_list(F.struct("pass", "shard"))).alias("places"))
     plan = saved(per_block.select("source_no", "block", "passes", "need")
                  .join(shards, ["source_no", "block"], "left"), "mix_plan")
-    inside = Window.partitionBy("source_no", "block").orderBy(F.xxhash64(F.lit(seed + 2), "key"), "key")
+    inside = Window.partitionBy("source_no", "block").orderBy(
+        F.xxhash64(F.lit(seed + 2), "key", "spare"), "key", "row").rowsBetween(Window.unboundedPreceding, 0)
     rest = F.greatest(F.lit(0), F.least("size", F.col("need") - F.sum("size").over(inside) + F.col("size")))
     if whole:
         rest = F.when(2 * rest >= F.col("size"), F.col("size")).otherwise(0)
     return (placed.join(plan, ["source_no", "block"])
             .withColumn("rest", rest)
-            .select(F.col("key").alias(key), "size", "source_size", "target",
+            .select(F.col("key").alias(key), *([F.col("row").alias(row)] if row else []), "size", "source_size", "target",
                     (F.col("passes") * F.col("size") + F.col("rest")).alias("taken"),
                     F.expr("filter(transform(coalesce(places, array()), p -> named_struct('pass', p.pass, "
                            "'words', CASE WHEN p.pass <= passes THEN size ELSE rest END, 'shard', p.shard)), "
@@ -125,12 +131,14 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
     is taken in part.  Rows are grouped
     by shard and shuffled inside it.
     """
-    plan = mixture(docs, key, text, source, seed, whole=whole).where("taken > 0").select(
-        key, F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
+    docs, columns = numbered(docs, "mix_documents"), docs.columns
+    plan = mixture(docs, key, text, source, seed, whole=whole, row="_row").where("taken > 0").select(
+        "_row", F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
     name, blank = _name(text), r"\\x20\\x09-\\x0D"
     cut = F.expr(f"CASE WHEN _copy.words = _size THEN {name} ELSE regexp_extract({name}, "
                  f"concat('^(?:[{blank}]*+[^{blank}]++){{', _copy.words, '}}+'), 0) END")
-    rows = docs.join(plan, key).withColumn(text, cut)
-    return (rows.repartition(F.col("_copy.shard"), F.pmod(F.xxhash64(key), F.lit(64)))
-            .sortWithinPartitions("_copy.shard", F.xxhash64(F.lit(seed), key, "_copy.pass"))
-            .select(*docs.columns))
+    rows = docs.join(plan, "_row").withColumn(text, cut)
+    order = [F.col(key), F.when(F.col(key).isNull(), F.xxhash64(text))]
+    return (rows.repartition(F.col("_copy.shard"), F.pmod(F.xxhash64(*order), F.lit(64)))
+            .sortWithinPartitions("_copy.shard", F.xxhash64(F.lit(seed), *order, "_copy.pass"))
+            .select(*columns))

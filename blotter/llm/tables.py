@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from blotter.session import new_output_dir, table_path
 
@@ -23,3 +23,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` saved with a unique number ``_row``, for tables whose keys may be missing or repeated."""
+    return saved(df.withColumn("_row", F.monotonically_increasing_id()), name)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from blotter.llm import mixing, near_duplicates, quality_rules, sampled_pieces, surrogates
 from blotter.llm.queries import SURROGATE_KEY
-from blotter.llm.tables import corpus_table, saved
+from blotter.llm.tables import corpus_table, numbered, saved
 from blotter.session import ship_library
 
 
@@ -23,10 +23,17 @@ def reject_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
+    """The document with the smallest ``doc_id`` of each group of near-duplicates.
+
+    Rows with a missing or repeated ``doc_id`` are documents of their own, and only their text decides.
+    """
     ship_library(spark)
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = numbered(docs, "numbered_documents")
+    groups = near_duplicates.near_duplicates(rows, key="_row").select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))
+    kept = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first"))
+            .select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ parallel; nothing is extracted.
 
 A payload that several pages share is kept once, with the largest page key;
 the other pages become revisit records that refer to it.  Defined results: a
-null page counts as empty; a null address is left out of its record.
+null page counts as empty; a null address is left out of its record.  A page
+without a key is always a response, under a random record name.  Rows that
+repeat a key get a record each.
 """
 
 from __future__ import annotations
@@ -39,13 +41,13 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page: int, url: str | None, payload: bytes, original: int | None) -> bytes:
+def record(page: int | None, url: str | None, payload: bytes, original: int | None) -> bytes:
     """One WARC record; ``original`` is the page whose response holds the payload, if another."""
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http + payload if original is None else http
     fields = ["WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}",
-              f"WARC-Record-ID: <urn:page:{page}>", "WARC-Date: 1970-01-01T00:00:00Z",
+              f"WARC-Record-ID: <{uuid.uuid4().urn if page is None else f'urn:page:{page}'}>", "WARC-Date: 1970-01-01T00:00:00Z",
               f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
               "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if url is not None:
@@ -65,7 +67,7 @@ def parse_record(data: bytes) -> dict:
     digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"]
     if kind == "response" and (len(payload) != length or payload_digest(payload) != digest):
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    number = lambda name: int(fields[name][len("<urn:page:"):-1]) if name in fields else None
+    number = lambda name: int(fields[name][len("<urn:page:"):-1]) if fields.get(name, "").startswith("<urn:page:") else None
     return {"page_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": kind,
             "payload_bytes": length, "payload_digest": digest, "refers_to": number("WARC-Refers-To"),
             "payload": payload if kind == "response" else None}
@@ -94,7 +96,7 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
             with package.open(RECORDS, "w", force_zip64=True) as member:
                 while first is not None:
                     for page, url, html, original in zip(*(first[c] for c in ("page_id", "url", "html", "original"))):
-                        original = None if pd.isna(original) else int(original)
+                        page, original = (None if pd.isna(x) else int(x) for x in (page, original))
                         data = gzip.compress(record(page, url, (html or "").encode(), original), 3, mtime=0)
                         member.write(data)
                         index.append(json.dumps({"page": page, "offset": at, "length": len(data)}))
@@ -103,7 +105,9 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
             package.writestr(INDEX, "\n".join(index))
         yield pd.DataFrame({"path": [path]})
 
-    return saved(pages.select("page_id", "url", "html", "original").mapInPandas(write, "path string"), "warc_paths")
+    # Keys travel as text, since pandas turns integers beside a null into floats.
+    return saved(pages.select(F.col("page_id").cast("string"), "url", "html", F.col("original").cast("string"))
+                 .mapInPandas(write, "path string"), "warc_paths")
 
 
 def members(read_range, size: int) -> dict[str, tuple[int, int]]:
@@ -183,7 +187,7 @@ def read_packages(packages: DataFrame, payloads: bool = True) -> DataFrame:
                     if not payloads:
                         rows[-1]["payload"] = None
                     at += n
-                yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=names, dtype=object)
 
     parts = saved(packages.mapInPandas(ranges, "path string, start bigint, lengths array<bigint>"), "record_ranges")
     # A range is a short row that stands for megabytes, so the number of tasks follows the ranges, not the rows' size.
@@ -195,8 +199,9 @@ def read_packages(packages: DataFrame, payloads: bool = True) -> DataFrame:
 
 def archive(pages: DataFrame, folder: str | None = None) -> DataFrame:
     """Write (page_id, url, html) pages to packages and return the package paths."""
-    digests = saved(pages.select("page_id", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest")), "page_digests")
+    pages = pages.withColumn("digest", F.sha2(F.coalesce("html", F.lit("")), 256))
+    digests = saved(pages.select("page_id", "digest"), "page_digests")
     keepers = digests.groupBy("digest").agg(F.max("page_id").alias("original"))
-    roles = digests.join(keepers, "digest").where("page_id <> original").select("page_id", "original")
-    return write_packages(pages.join(roles, "page_id", "left"),
+    roles = digests.join(keepers, "digest").where("page_id <> original").distinct()
+    return write_packages(pages.join(roles, ["page_id", "digest"], "left"),
                           folder or new_output_dir(pages.sparkSession, "warc"))

@@ -7,8 +7,9 @@ unlabelled text positive less the share that the positives in it explain,
 where that difference may not fall below zero.  The share of good text (the
 class prior) is estimated first from the same two samples.
 
-Training runs on a sample of at most ``SAMPLE_ROWS`` texts; every text is
-scored.  Defined results: a null or empty text scores like any other by its
+Training runs on a sample of about ``SAMPLE_ROWS`` texts and, drawn apart from
+it, about ``POSITIVE_ROWS`` positives, so a fixed set of positives stays whole
+however large the corpus grows; every text is scored.  Defined results: a null or empty text scores like any other by its
 (zero) statistics; without known positives every score is 0.5.
 """
 
@@ -20,9 +21,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 SAMPLE_ROWS = 60_000
+POSITIVE_ROWS = 30_000
 FEATURES = 11
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -128,23 +130,25 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, decay: float = 1e-3) -> Sc
 
 
 def train(docs: DataFrame, positives: DataFrame, key: str = "doc_id", text: str = "text",
-          sample_rows: int = SAMPLE_ROWS) -> Scorer:
+          sample_rows: int = SAMPLE_ROWS, positive_rows: int = POSITIVE_ROWS) -> Scorer:
     """Fit on a sample of ``docs``; ``positives`` holds the keys of trusted texts."""
-    share = min(1.0, 0.95 * sample_rows / max(docs.count(), 1))
-    chosen = F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000)
+    def chosen(rows: int, table: DataFrame) -> Column:
+        share = min(1.0, 0.95 * rows / max(table.count(), 1))
+        return F.pmod(F.xxhash64(key), F.lit(1_000_000_000)) < int(share * 1_000_000_000)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"key": b["key"], "stats": list(_table(b["text"]))})
-
-    kind = docs.schema[key].dataType.simpleString()
-    stats = (docs.where(chosen).select(F.col(key).alias("key"), F.col(text).alias("text"))
-             .mapInPandas(measure, f"key {kind}, stats array<double>"))
-    marked = positives.where(chosen).select(F.col(key).alias("key"), F.lit(True).alias("good")).distinct()
-    rows = stats.join(marked, "key", "left").select("stats", "good").limit(sample_rows).toPandas()
+            yield pd.DataFrame({"stats": list(_table(b["text"])), "good": b["good"], "drawn": b["drawn"]})
+
+    known = positives.select(key).distinct()
+    marked = known.where(chosen(positive_rows, known)).withColumn("good", F.lit(True))
+    rows = (docs.select(key, F.col(text).alias("text"), chosen(sample_rows, docs).alias("drawn"))
+            .join(F.broadcast(marked), key, "left").where("drawn OR good")
+            .select("text", F.coalesce("good", F.lit(False)).alias("good"), "drawn")
+            .mapInPandas(measure, "stats array<double>, good boolean, drawn boolean")
+            .limit(sample_rows + positive_rows).toPandas())
     table = np.array(rows["stats"].tolist(), dtype=float).reshape(-1, FEATURES)
-    good = rows["good"].eq(True).to_numpy()
-    return fit(table[good], table)
+    return fit(table[rows["good"].to_numpy(bool)], table[rows["drawn"].to_numpy(bool)])
 
 
 def score_texts(docs: DataFrame, scorer: Scorer, text: str = "text") -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from blotter.llm import (
-    mixing, near_duplicates, page_text, quality_classifier, quality_rules, repeated_passages, sampled_pieces,
+    language_id, mixing, near_duplicates, page_text, quality_classifier, quality_rules, repeated_passages, sampled_pieces,
     surrogates, top_products, warc_archives,
 )
 from blotter.llm.tables import corpus_table
@@ -89,3 +89,13 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_library(spark)
     return page_text.main_text(corpus_table(spark, data_dir, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("bigint"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the keys is held out of training."""
+    ship_library(spark)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = corpus_table(spark, data_dir, "documents")
+    identifier = language_id.train(docs.where(~F.coalesce(held_out, F.lit(False))).select("text", "lang"))
+    return language_id.identify(docs, identifier).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")

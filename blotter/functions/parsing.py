@@ -62,5 +62,11 @@ def plain_decimal(c) -> Column:
     return F.when(c.rlike(PLAIN_DECIMAL_TEXT), c.try_cast("double"))
 
 
+def required(c, parsed: Column, what: str) -> Column:
+    """``parsed``; text that did not read ends the job with an error that shows it."""
+    message = F.concat(F.lit(f"unreadable {what}: "), F.coalesce(col_of(c), F.lit("nothing")))
+    return F.coalesce(parsed, F.raise_error(message))
+
+
 def strip_blanks(c) -> Column:
     return F.regexp_replace(col_of(c), " ", "")

@@ -31,8 +31,9 @@ from blotter.llm.tables import saved
 
 LETTERS = "A-Za-zÀ-ÿ"
 _WORD = re.compile(f"[{LETTERS}]+")
-FLUSH = 300_000                # distinct words that a task holds before it passes their counts on
+FLUSH = 150_000                # distinct words that a task holds before it passes their counts on
 PACK = 2048                    # words in a pack, about
+STRIP = 256                    # words of a pack whose distances are held at once
 GROUPS = 5                     # letter groups: letters by code, in turn
 # A pack's letters per group become one number: the sum of count times STEP ** group, modulo PRIME.
 PRIME, STEP = 2_147_483_629, 65_537
@@ -119,8 +120,12 @@ def near_pairs(a: list[str], b: list[str], same: bool) -> tuple[np.ndarray, np.n
     counts_a, counts_b = _letter_counts(codes_a), _letter_counts(codes_b)
     used = counts_a.any(0) | counts_b.any(0)
     counts_a, counts_b = counts_a[:, used], counts_b[:, used]
-    squares = (counts_a ** 2).sum(1)[:, None] + (counts_b ** 2).sum(1)
-    i, j = np.nonzero(squares - 2 * (counts_a @ counts_b.T) <= 2)
+    close = []
+    for at in range(0, len(a), STRIP):              # |x - y|^2 = |x|^2 + |y|^2 - 2 xy
+        part = counts_a[at:at + STRIP]
+        squares = (part ** 2).sum(1)[:, None] + (counts_b ** 2).sum(1)
+        close.append(np.argwhere(squares - 2 * (part @ counts_b.T) <= 2) + [at, 0])
+    i, j = np.concatenate(close).T
     if same:
         i, j = i[i < j], j[i < j]
     near = np.zeros(len(i), bool)

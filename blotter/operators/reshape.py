@@ -50,7 +50,7 @@ def order_seasons(season_counts: DataFrame) -> DataFrame:
     """Capitalized season names with their calendar rank, ordered by level then rank."""
     rank = F.array_position(F.array(*[F.lit(s) for s in SEASONS]), F.col("season")).cast("int")
     level_rank = F.array_position(F.array(*[F.lit(lv) for lv in LEVELS]), F.col("level"))
-    return (season_counts.where(F.col("season").isNotNull())
+    return (drop_missing(season_counts, "season")
             .select("level", F.initcap("season").alias("season"), rank.alias("season_rank"), "n",
                     level_rank.alias("_level_rank"))
             .orderBy("_level_rank", "season_rank").drop("_level_rank"))

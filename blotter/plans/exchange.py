@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from blotter.plans.common import decimal_sql, integer_sql, mdy_sql, typed_complaints_of
 from blotter.plans.reports import COUNT_BY_BOROUGH_YEAR_SQL, level_counts
-from blotter.session import new_output_dir
+from blotter.operators.typed import normalize_complaints, typed_inspections, typed_weather
+from blotter.session import new_output_dir, table_path
 from blotter.sources.count_files import read_count_lines, split_last, write_count_lines
-from blotter.sources.sinks import write_partitioned
+from blotter.sources.sinks import write_partitioned, write_table
 from blotter.sources.slices import repair_slice_lines
-from blotter.sources.tables import slice_lines, spread
+from blotter.sources.tables import (
+    COMPLAINT_SCHEMA, INSPECTION_SCHEMA, WEATHER_SCHEMA, read_export, slice_lines, spread,
+)
 
 
 def typed_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +24,17 @@ def typed_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
                               "report_year": F.year("report_date")})
 
 
+def ingest_exports(spark: SparkSession, export_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Load the quoted CSV exports in ``export_dir`` and save them typed: complaints, inspections, weather."""
+    def load(name: str, schema, typed) -> DataFrame:
+        rows = typed(read_export(spark, table_path(export_dir, name, "csv"), schema))
+        return write_table(rows, new_output_dir(spark, f"{name}_from_exports"))
+
+    return (load("complaints", COMPLAINT_SCHEMA, normalize_complaints),
+            load("inspections", INSPECTION_SCHEMA, typed_inspections),
+            load("weather_days", WEATHER_SCHEMA, typed_weather))
+
+
 def count_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save borough-year counts as tuple lines, one folder per level, and load them back."""
     counts = level_counts(spark, data_dir, ["borough", "year"], True)

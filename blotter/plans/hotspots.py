@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from blotter.operators.counts import count_rows, with_level
+from blotter.operators.counts import count_rows, filter_years, with_level, with_report_key
 from blotter.plans.common import COMPLAINTS_CTE, decimal_sql, report_complaints
 from blotter.plans.reports import COUNT_BY_YEAR_OFFENSE_BOROUGH_SQL, count_by_year_offense_borough
 from blotter.session import new_output_dir
@@ -52,14 +52,13 @@ def offense_yearly_change(spark: SparkSession, data_dir: str, first_year: int =
 
     Saved as one report per level, sorted by its key.
     """
-    counts = count_by_year_offense_borough(spark, data_dir).where(F.col("year").between(first_year, last_year))
+    counts = filter_years(count_by_year_offense_borough(spark, data_dir), "year", first_year, last_year)
     # At most one entry per year of the range.
     by_year = counts.groupBy("level", "offense", "borough").agg(
         F.map_from_entries(F.collect_list(F.struct("year", "n"))).alias("known"))
     rows = by_year.withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
     number = lambda year: F.coalesce(F.try_element_at("known", year), F.lit(0))
-    full = rows.withColumns({
-        "report_key": F.concat_ws("_", F.col("year").cast("string"), "offense", "borough"),
+    full = with_report_key(rows, ["year", "offense", "borough"], "report_key").withColumns({
         "n": number(F.col("year")),
         "previous": F.when(F.col("year") > first_year, number(F.col("year") - 1))})
     change = F.col("n") - F.col("previous")

@@ -90,7 +90,12 @@ def current_complaints(spark: SparkSession, data_dir: str, store: str | None = N
     stored row and an older one changes nothing, in whatever order or batches
     rows arrive (``operators.dedupe.latest_versions`` is the merge rule).
     """
-    return merge_into(spark, store or new_output_dir(spark, "current_complaints"), _raw(spark, data_dir), latest_versions)
+    return merge_complaints(_raw(spark, data_dir), store or new_output_dir(spark, "current_complaints"))
+
+
+def merge_complaints(batch: DataFrame, store: str) -> DataFrame:
+    """Upsert a batch of raw complaints into the table kept at ``store``; return the current table."""
+    return merge_into(batch.sparkSession, store, batch, latest_versions)
 
 
 # DuckDB statements of the results.  One status expression per checked column.

@@ -11,7 +11,7 @@ from blotter.plans.common import t_test_p_sql
 from blotter.plans.neighborhoods import AREA_BURGLARY_TOTALS_SQL
 from blotter.session import new_output_dir
 from blotter.sources import tables
-from blotter.sources.sinks import write_table
+from blotter.sources.sinks import write_export, write_table
 
 # Sales below this amount are transfers between parties, not market sales.
 MIN_SALE_PRICE = 100
@@ -55,6 +55,22 @@ def area_price_crime_correlation(spark: SparkSession, data_dir: str) -> DataFram
     return stats.select("area", "pairs", "r", correlation_p_value("r", "pairs").alias("p_value"))
 
 
+def price_report(pairs: DataFrame) -> DataFrame:
+    """``pairs`` (area, year, avg_price, n) with each area's correlation between price and count in all its rows."""
+    by_area = pairs.groupBy("area").agg(pearson(F.col("avg_price").cast("double"), "n").alias("r"))
+    return pairs.join(by_area, "area").select("area", "year", "avg_price", "n", "r")
+
+
+def saved_price_burglary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save yearly area prices beside burglary-type felonies as CSV, and report them from that file alone."""
+    crime = area_totals(tagged_complaints(spark, data_dir, "FELONY"), tables.area_members(spark, data_dir))
+    pairs = area_yearly_prices(spark, data_dir).join(crime, ["area", "year"]).select(
+        F.col("area").alias("hood"), "year", F.col("avg_price").alias("avg price"), F.col("n").alias("count_felony"))
+    path = new_output_dir(spark, "price_burglary_file")
+    write_export(pairs, path)
+    return price_report(tables.read_area_prices(spark, path))
+
+
 # DuckDB statements of the results.
 _NUM = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$'"
 _PRICE = "trim(replace(replace(sale_price, '$', ''), ',', ''))"
@@ -83,3 +99,7 @@ AREA_PRICE_CRIME_CORRELATION_SQL = (
     "s AS (SELECT area, count(*) AS pairs, CASE WHEN count(*) < 2 OR var_pop(x) = 0 "
     "OR var_pop(y) = 0 THEN NULL ELSE corr(x, y) END AS r FROM p GROUP BY area) "
     f"SELECT area, pairs, r, {t_test_p_sql('r', 'pairs')} AS p_value FROM s")
+SAVED_PRICE_BURGLARY_REPORT_SQL = (
+    f"WITH p AS (SELECT area, year, avg_price, n FROM ({AREA_YEARLY_PRICES_SQL}) JOIN ({AREA_BURGLARY_TOTALS_SQL}) "
+    "USING (area, year)), r AS (SELECT area, CASE WHEN count(*) > 1 AND var_pop(avg_price) > 0 AND var_pop(n) > 0 "
+    "THEN corr(avg_price, n) END AS r FROM p GROUP BY 1) SELECT p.*, r FROM p JOIN r USING (area)")

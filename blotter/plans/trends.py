@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from blotter.functions.calendar import FIRST_VALID_YEAR, LAST_VALID_YEAR
+from blotter.operators.counts import filter_years
 from blotter.operators.series import daily_counts as daily_series
 from blotter.operators.series import spikes, yearly_moments
 from blotter.plans.common import COMPLAINTS_CTE
 from blotter.session import new_output_dir
 from blotter.sources import tables
+from blotter.sources.count_files import read_daily_count_lines, write_count_lines
 from blotter.sources.sinks import write_sorted
 
 
@@ -29,6 +32,28 @@ def daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spikes(daily_series(tables.complaints(spark, data_dir)), 3)
 
 
+def trend_report(daily: DataFrame) -> DataFrame:
+    """One row per year: its days, their mean and deviation, and its unusually low and high days."""
+    def days(kind: str):
+        found = F.collect_list(F.when(F.col("kind") == kind, F.struct("date", "n")))
+        return F.array_sort(found).alias(f"{kind}_days")
+
+    unusual = spikes(daily, 3).groupBy("year").agg(days("low"), days("high"))
+    years = yearly_moments(daily).select("year", "days", "mean", "sd").join(unusual, "year", "left")
+    none = F.array().cast("array<struct<date:date,n:bigint>>")
+    return years.select("year", "days", "mean", "sd", *[F.coalesce(c, none).alias(c) for c in ("low_days", "high_days")])
+
+
+def saved_daily_trend_report(spark: SparkSession, data_dir: str, first_year: int = FIRST_VALID_YEAR,
+                             last_year: int = LAST_VALID_YEAR) -> DataFrame:
+    """Save the daily series as text, one folder per year, and report each year from these files alone."""
+    series = filter_years(daily_series(tables.complaints(spark, data_dir)), "date", first_year, last_year)
+    lines = series.select(F.year("date").alias("year"), F.date_format("date", "MM/dd/yyyy").alias("day"), "n")
+    path = new_output_dir(spark, "daily_count_files")
+    write_count_lines(lines, path, ["day"], folder_by="year")
+    return trend_report(read_daily_count_lines(spark, path))
+
+
 def daily_spikes_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual days of each borough, against that borough's own year."""
     raw = tables.complaints(spark, data_dir).withColumn(
@@ -73,3 +98,7 @@ DAILY_SPIKES_BY_BOROUGH_SQL = (
     "SELECT borough, date, n, mean, sd, CASE WHEN n * nn > s THEN 'high' ELSE 'low' END AS kind "
     "FROM d JOIN m ON borough = b AND year(date) = y "
     "WHERE (nn * n - s)::HUGEINT * (nn * n - s) > 9 * (nn::HUGEINT * q - s::HUGEINT * s)")
+_DAYS = "coalesce(list({'date': date, 'n': n} ORDER BY date) FILTER (WHERE kind = '%s'), []) AS %s_days"
+SAVED_DAILY_TREND_REPORT_SQL = (
+    f"SELECT y.year, days, y.mean, y.sd, {_DAYS % ('low', 'low')}, {_DAYS % ('high', 'high')} "
+    f"FROM ({DAILY_STATS_SQL}) y LEFT JOIN ({DAILY_SPIKES_SQL}) s ON s.year = y.year GROUP BY ALL")

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from blotter.functions.parsing import mdy_date, required
+
 LINE_PATTERN = r"""(?s)^\((['"])(.*)\1, *([+-]?[0-9]+)\)\z"""
 # A compound key written as a tuple of quoted texts: (('a', 'b'), n).
 TUPLE_LINE_PATTERN = r"""(?s)^\(\((.*)\), *([+-]?[0-9]+)\)\z"""
@@ -71,10 +73,9 @@ def read_count_lines(spark: SparkSession, path: str, n_type: str = "bigint") ->
 
 
 def read_daily_count_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Daily series saved as ``('MM/DD/YYYY', n)`` lines, as (date, n)."""
-    from blotter.functions.parsing import mdy_date
+    """Daily series saved as ``('MM/DD/YYYY', n)`` lines, as (date, n); any other line is an error."""
     lines = read_count_lines(spark, path)
-    return lines.select(mdy_date(F.col("key")).alias("date"), "n").where(F.col("date").isNotNull())
+    return lines.select(required("key", mdy_date("key"), "date").alias("date"), "n")
 
 
 def split_last(key: Column, sep: str = "_"):

@@ -30,6 +30,17 @@ def write_sorted_csv(df: DataFrame, path: str, keys: list[str]) -> None:
      .csv(path))
 
 
+def write_export(df: DataFrame, path: str, records_per_file: int = 1_000_000) -> None:
+    """Save raw text rows as quoted CSV exports with a header in every file, as ``read_export`` takes them.
+
+    NULL and empty text are both an empty field.  Files stay small enough for
+    one task, since a file whose fields hold line breaks cannot be split.
+    """
+    (df.write.mode("errorifexists").option("maxRecordsPerFile", records_per_file)
+     .option("header", True).option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

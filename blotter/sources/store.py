@@ -59,7 +59,8 @@ def read_current(spark: SparkSession, root: str, schema, reduce: Reduce) -> Data
     return rows if len(paths) == 1 else reduce(rows)
 
 
-def _write_layer(spark: SparkSession, root: str, df: DataFrame, base: bool) -> None:
+def write_layer(spark: SparkSession, root: str, df: DataFrame, base: bool) -> None:
+    """Add ``df`` to the table as its next layer."""
     fs, hroot = _fs(spark, root)
     names = [s.getPath().getName() for s in fs.listStatus(hroot)] if fs.exists(hroot) else []
     taken = [int(n.split("=", 1)[1]) for n in names if n.startswith("layer=")]
@@ -75,7 +76,7 @@ def merge_into(spark: SparkSession, root: str, incoming: DataFrame, reduce: Redu
     """Add ``incoming`` to the table at ``root`` and return the current table."""
     schema = incoming.schema
     first = not complete_layers(spark, root)
-    _write_layer(spark, root, reduce(incoming), base=first)
+    write_layer(spark, root, reduce(incoming), base=first)
     if len(live_layers(spark, root)) > compact_after:
-        _write_layer(spark, root, read_current(spark, root, schema, reduce), base=True)
+        write_layer(spark, root, read_current(spark, root, schema, reduce), base=True)
     return read_current(spark, root, schema, reduce)

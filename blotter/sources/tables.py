@@ -8,9 +8,10 @@ scans prune to the columns a plan uses and receive its filters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from blotter.functions.parsing import PLAIN_DECIMAL_TEXT, required
 from blotter.session import table_path
 
 # Complaint extract columns, in export order.
@@ -80,13 +81,20 @@ SLICE_LINE_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()), T.Stru
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of a Parquet table, or of a CSV export with a header where the path ends in ``.csv``.
 
-    Export columns are taken in order.  Quoted fields may hold commas and
-    doubled quotes but no line breaks, so that large files can be split.
+    Export columns are taken in order.  Quoted fields may hold commas, doubled
+    quotes and line breaks.  Only reading a file from its start tells a line
+    break inside a field from the end of a record, so each file is one task:
+    exports should come in many files.
     """
-    reader = spark.read.schema(schema)
     if path.rstrip("/").endswith(".csv"):
-        return reader.option("header", True).option("escape", '"').csv(path)
-    return reader.parquet(path)
+        return read_export(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_export(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Records of quoted CSV files, each with a header; a record with another number of fields is an error."""
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
+            .option("escape", '"').option("mode", "FAILFAST").csv(path))
 
 
 def _extract_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -122,16 +130,15 @@ def read_area_members(spark: SparkSession, path: str) -> DataFrame:
 def read_area_prices(spark: SparkSession, path: str) -> DataFrame:
     """Area price table saved as CSV with a header: area, year, average price, count.
 
-    Numbers may be padded with blanks; unreadable ones are NULL.
+    Numbers may be padded with blanks; one that cannot be read is an error.
     """
-    from pyspark.sql import functions as F
-    raw = (spark.read.option("header", True)
-           .schema("area string, year string, avg_price string, n string").csv(path))
-    return raw.select(
-        F.trim("area").alias("area"),
-        F.trim("year").try_cast("int").alias("year"),
-        F.trim("avg_price").try_cast("decimal(18,2)").alias("avg_price"),
-        F.trim("n").try_cast("bigint").alias("n"))
+    raw = read_export(spark, path, "area string, year string, avg_price string, n string")
+
+    def number(name: str, type_name: str):
+        text = F.trim(name)
+        return required(name, F.when(text.rlike(PLAIN_DECIMAL_TEXT), text.try_cast(type_name)), name).alias(name)
+
+    return raw.select("area", number("year", "int"), number("avg_price", "decimal(18,2)"), number("n", "bigint"))
 
 
 def complaints(spark: SparkSession, data_dir: str) -> DataFrame:

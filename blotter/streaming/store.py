@@ -21,15 +21,21 @@ def publisher(store: str, shape: Callable[[DataFrame], DataFrame] | None = None)
     return publish
 
 
-def newest(spark: SparkSession, store: str, schema: str) -> DataFrame:
-    """The newest complete result; an empty table before the first one."""
+def newest_path(spark: SparkSession, store: str) -> str | None:
+    """Folder of the newest complete result."""
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = [s.getPath() for s in fs.listStatus(root)] if fs.exists(root) else []
     for path in sorted(found, key=lambda p: p.getName(), reverse=True):
         if fs.exists(path.suffix("/_SUCCESS")):
-            return spark.read.schema(schema).parquet(path.toString())
-    return spark.createDataFrame([], schema)
+            return path.toString()
+    return None
+
+
+def newest(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    """The newest complete result; an empty table before the first one."""
+    path = newest_path(spark, store)
+    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
 
 
 def run_to_end(query) -> None:

@@ -38,6 +38,7 @@ PAIRS = [
      restaurants.RESTAURANT_CRIME_CORRELATION_BY_BOROUGH_SQL),
     (real_estate.sales_typed, real_estate.SALES_TYPED_SQL),
     (real_estate.area_yearly_prices, real_estate.AREA_YEARLY_PRICES_SQL),
+    (real_estate.saved_price_burglary_report, real_estate.SAVED_PRICE_BURGLARY_REPORT_SQL),
     (real_estate.area_price_crime_correlation, real_estate.AREA_PRICE_CRIME_CORRELATION_SQL),
     (weather.weather_typed, weather.WEATHER_TYPED_SQL),
     (weather.daily_weather_join, weather.DAILY_WEATHER_JOIN_SQL),

@@ -6,6 +6,7 @@ import datetime
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.dedupe import first_rows, latest_versions, repeated_keys
@@ -103,7 +104,12 @@ def test_compound_and_daily_count_lines(spark):
     got = {(r.key, tuple(r.parts), r.n) for r in read_count_lines(spark, folder).collect()}
     assert got == {("BRONX_2012", ("BRONX", "2012"), 4), ("O'NEIL_2013", ("O'NEIL", "2013"), 2),
                    ("01/02/2013", ("01/02/2013",), 7)}
-    daily = read_daily_count_lines(spark, folder).collect()
+    with pytest.raises(Exception, match="unreadable date: BRONX_2012"):
+        read_daily_count_lines(spark, folder).collect()
+    days = scratch()
+    with open(os.path.join(days, "part-0"), "w") as fh:
+        fh.write("('01/02/2013', 7)\n\n")
+    daily = read_daily_count_lines(spark, days).collect()
     assert [(r.date, r.n) for r in daily] == [(datetime.date(2013, 1, 2), 7)]
 
 
@@ -122,10 +128,14 @@ def test_area_price_csv_reader(spark):
     from blotter.sources.tables import read_area_prices
     folder = scratch()
     with open(os.path.join(folder, "prices.csv"), "w") as fh:
-        fh.write("area,year,avg_price,n\npark slope,2010, 694500.50 ,12\nbedford,2011,x,3\n")
+        fh.write('area,year,avg_price,n\npark slope,2010, 694500.50 ,12\n"hill, ""upper""", 2011,5,3\n')
     got = [tuple(r) for r in read_area_prices(spark, folder).orderBy("year").collect()]
-    assert [(a, y, float(p) if p is not None else None, n) for a, y, p, n in got] == [
-        ("park slope", 2010, 694500.5, 12), ("bedford", 2011, None, 3)]
+    assert [(a, y, float(p), n) for a, y, p, n in got] == [("park slope", 2010, 694500.5, 12), ('hill, "upper"', 2011, 5, 3)]
+    for damaged in ("bedford,2011,x,3", "bedford,2011,,3", "bedford,2011,7"):
+        with open(os.path.join(folder, "prices.csv"), "w") as fh:
+            fh.write(f"area,year,avg_price,n\n{damaged}\n")
+        with pytest.raises(Exception, match="unreadable avg_price|FAILFAST|[Mm]alformed"):
+            read_area_prices(spark, folder).collect()
 
 
 def test_calendar_and_year_filters(spark):

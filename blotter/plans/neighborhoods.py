@@ -16,7 +16,7 @@ from blotter.plans.common import COMPLAINTS_CTE, decimal_sql, integer_sql, repor
 from blotter.plans.exchange import slice_line_repair
 from blotter.session import new_output_dir
 from blotter.sources import tables
-from blotter.sources.sinks import write_partitioned, write_sorted
+from blotter.sources.sinks import write_for_maps, write_partitioned, write_sorted
 from blotter.sources.slices import SLICE_FIELDS, SLICE_LINES_SQL
 
 # Felony offenses that make up the burglary-type total of a sales area.
@@ -55,6 +55,13 @@ def neighborhood_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
                              {"level": F.col("level"), "year": F.col("year")})
 
 
+def map_window_complaints(spark: SparkSession, data_dir: str, x_min: float = 980_000, x_max: float = 1_000_000,
+                          y_min: float = 180_000, y_max: float = 200_000) -> DataFrame:
+    """Save the tagged complaints for maps and fetch those of one rectangle, borders included."""
+    saved = write_for_maps(tagged_complaints(spark, data_dir), new_output_dir(spark, "map_complaints"))
+    return saved.where(F.col("x").between(x_min, x_max) & F.col("y").between(y_min, y_max))
+
+
 def count_by_year_offense_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = count_rows(tagged_complaints(spark, data_dir),
                         ["level", "year", "offense", "neighborhood"])
@@ -224,3 +231,5 @@ NEIGHBORHOOD_DAILY_SPIKES_SQL = (
     "SELECT polygon_id, neighborhood, date, n, mean, sd, CASE WHEN n * nn > s THEN 'high' ELSE 'low' END AS kind "
     "FROM d JOIN m ON polygon_id = p AND year(date) = y "
     "WHERE (nn * n - s)::HUGEINT * (nn * n - s) > 9 * (nn::HUGEINT * q - s::HUGEINT * s)")
+MAP_WINDOW_COMPLAINTS_SQL = (
+    f"SELECT * FROM ({NEIGHBORHOOD_TAGGING_SQL}) WHERE x BETWEEN 980000 AND 1000000 AND y BETWEEN 180000 AND 200000")

@@ -4,16 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from blotter.functions.calendar import offense_level
+from blotter.functions.calendar import LEVELS, offense_level
+from blotter.functions.quality import BOROUGHS
+from blotter.operators.counts import filter_years
+from blotter.operators.regression import least_squares
 from blotter.operators.series import daily_counts as daily_series
 from blotter.operators.statistics import pairs, pearson
 from blotter.operators.typed import typed_weather
 from blotter.plans.common import COMPLAINTS_CTE
+from blotter.session import new_output_dir
 from blotter.sources import tables
+from blotter.sources.sinks import write_table
 
 # The station whose record is complete enough to pair with every day.
 MAIN_STATION = "990101"
 MEASURES = ["temperature", "visibility", "precipitation"]
+# What stands for a missing value of each measure.
+MISSING_WEATHER = {"temperature": 9999.9, "visibility": 999.9, "precipitation": 99.99}
 
 
 def weather_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +64,29 @@ def weather_crime_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _correlate(_long(daily_weather_join(spark, data_dir), []), [])
 
 
+def borough_weather_panel(spark: SparkSession, data_dir: str, first_year: int = 2006, last_year: int = 2015) -> DataFrame:
+    """Complaints per level, borough and day with complete weather; days without complaints count 0."""
+    complete = F.lit(True)
+    for measure, missing in MISSING_WEATHER.items():
+        complete = complete & (F.col(measure) != missing)
+    days = filter_years(station_days(spark, data_dir), "date", first_year, last_year).where(complete)
+    raw = tables.spread(tables.complaints(spark, data_dir)).where(F.col("boro_nm").isin(BOROUGHS))
+    counts = daily_series(raw.withColumns({"level": offense_level("law_cat_cd"), "borough": F.col("boro_nm")}), ["level", "borough"])
+    grid = (days.withColumn("level", F.explode(F.array(*map(F.lit, LEVELS))))
+            .withColumn("borough", F.explode(F.array(*map(F.lit, BOROUGHS)))))
+    return grid.join(counts, ["level", "borough", "date"], "left").select(
+        "level", "borough", "date", F.coalesce("n", F.lit(0)).alias("n"), *MEASURES,
+        F.year("date").alias("year"), F.month("date").alias("month"), F.dayofweek("date").alias("weekday"))
+
+
+def daily_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of each weather measure on a borough's complaints of a day, with borough, year, month and weekday fixed."""
+    panel = write_table(borough_weather_panel(spark, data_dir), new_output_dir(spark, "borough_weather_panel"))
+    terms = least_squares(panel, "n", MEASURES, ["borough", "year", "month", "weekday"], "level")
+    return terms.where(F.col("term").isin(MEASURES)).select(
+        "level", F.col("term").alias("measure"), "n_obs", "estimate", "std_error", "t_value", "ci_low", "ci_high")
+
+
 def weather_lagged_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of daily counts with each weather measure of the day before."""
     before = station_days(spark, data_dir).withColumn("date", F.date_add("date", 1))

@@ -7,7 +7,7 @@ its input split, not a re-run of the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def write_sorted(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
@@ -41,6 +41,34 @@ def write_export(df: DataFrame, path: str, records_per_file: int = 1_000_000) ->
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
+def map_order(x: str, y: str, cell: float = 100.0) -> Column:
+    """Place of a point on a Z-shaped curve through map cells: near points get near places.
+
+    The bits of the cell numbers are interleaved; cells beyond the 2 ** 20th count as the last.
+    """
+    def spaced(column: str) -> Column:
+        bits = F.greatest(F.lit(0), F.least(F.lit((1 << 20) - 1), F.floor(F.col(column) / cell).cast("bigint")))
+        for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                            (2, 0x3333333333333333), (1, 0x5555555555555555)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+        return bits
+
+    return spaced(x).bitwiseOR(F.shiftleft(spaced(y), 1))
+
+
+def write_for_maps(df: DataFrame, path: str, x: str = "x", y: str = "y", block_bytes: int = 4 * 1024 * 1024) -> DataFrame:
+    """Save points so that a rectangle can be fetched without reading the rest.
+
+    Rows are sorted along ``map_order``, over all files and inside each, so
+    every file and every row group covers a small part of the map.  A filter on the
+    coordinates then skips all others by the ranges that Parquet keeps of them.
+    """
+    order = map_order(x, y).alias("_order")
+    (df.select("*", order).repartitionByRange("_order").sortWithinPartitions("_order").drop("_order")
+     .write.mode("errorifexists").option("parquet.block.size", block_bytes).parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -27,6 +27,13 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def complete_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders below ``root`` whose files are all written."""
+    fs, hroot = _fs(spark, root)
+    found = [s.getPath() for s in fs.listStatus(hroot)] if fs.exists(hroot) else []
+    return sorted(p.getName() for p in found if fs.exists(p.suffix("/_SUCCESS")))
+
+
 def complete_layers(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     """(layer number, is a compacted base) for every committed layer, in order."""
     fs, hroot = _fs(spark, root)

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from blotter.functions.calendar import event_date
 from blotter.functions.parsing import mdy_date, text_key
 from blotter.functions.quality import STATUSES, complaint_rules, with_parts
+from blotter.operators.series import daily_counts, spikes
 from blotter.operators.spatial import assign_neighborhood
 from blotter.operators.typed import normalize_complaints, typed_inspections
 from blotter.plans.neighborhoods import located_complaints
@@ -57,10 +57,18 @@ def yearly_level_totals_stream(spark: SparkSession, landing: str, checkpoint: st
 def daily_counts_stream(spark: SparkSession, landing: str, checkpoint: str, store: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Complaints per event date, kept current; late rows update their old date."""
-    rows = complaint_stream(spark, landing, files_per_batch)
-    dated = rows.select(event_date("cmplnt_fr_dt", "cmplnt_to_dt", "rpt_dt").alias("date"))
-    counts = dated.where(F.col("date").isNotNull()).groupBy("date").agg(F.count(F.lit(1)).alias("n"))
-    return _run(counts, checkpoint, store, "date date, n bigint")
+    return _run(daily_counts(complaint_stream(spark, landing, files_per_batch)), checkpoint, store, "date date, n bigint")
+
+
+def daily_spikes_stream(spark: SparkSession, landing: str, checkpoint: str, store: str,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Unusual days, kept current; a day is withdrawn once later rows make it usual.
+
+    Every arriving row can move the mean of its year.  So what is kept are the complaints per
+    date, counted in each task before anything is shuffled; which days are
+    unusual follows anew from these few thousand numbers.
+    """
+    return spikes(daily_counts_stream(spark, landing, checkpoint, store, files_per_batch))
 
 
 def quality_profile_stream(spark: SparkSession, landing: str, checkpoint: str, store: str,

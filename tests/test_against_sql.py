@@ -51,6 +51,7 @@ PAIRS = [
     (trends.daily_spikes_by_borough, trends.DAILY_SPIKES_BY_BOROUGH_SQL),
     (neighborhoods.polygon_bounds, neighborhoods.POLYGON_BOUNDS_SQL),
     (neighborhoods.neighborhood_tagging, neighborhoods.NEIGHBORHOOD_TAGGING_SQL),
+    (neighborhoods.map_window_complaints, neighborhoods.MAP_WINDOW_COMPLAINTS_SQL),
     (neighborhoods.count_by_year_offense_neighborhood,
      neighborhoods.COUNT_BY_YEAR_OFFENSE_NEIGHBORHOOD_SQL),
     (neighborhoods.area_burglary_totals, neighborhoods.AREA_BURGLARY_TOTALS_SQL),

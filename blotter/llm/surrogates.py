@@ -1,19 +1,21 @@
 """Replace personal data by keyed surrogates of the same kind and format.
 
 Detected are e-mail addresses, phone numbers, IP addresses, card and account
-numbers, access keys, and names that follow a form of address, with all other
-mentions of these names in the same text.  Names that no form of address
-introduces anywhere in their text are not found.  A value gets
-the same surrogate wherever it occurs, so references stay intact, and two
-values never share one: all distinct values of the corpus draw together, and a
-surrogate that another value drew first, or that is itself a value found in
-the texts, is drawn again.  Digits stay digits, letters keep case and script,
-separators stay, card numbers keep a valid check digit, and names keep gender
-and script.  Given names and surnames are values of their own, so a family
-keeps one surname in all texts.
+numbers, access keys, and names: behind a form of address, or a usual given name with a
+capitalized word behind it.  Other mentions of a detected name in the same text are
+replaced too, unless the word stands alone and is an ordinary word as well
+("Will you come?").  Other names are not found.
+
+A value gets the same surrogate wherever it occurs, so references stay intact, and two
+values never share one.  Digits stay digits, letters keep case and script,
+separators stay, and card numbers keep their check sum: the key permutes all values of one
+format, and no value stays where it is.  So numbers cannot collide, even if a corpus holds every value of
+a short format.  Names keep gender and script; all distinct names of the corpus
+draw together, and a surrogate that is taken is drawn again, longer in the end.  Given names
+and surnames are values of their own, so a family keeps one surname in all texts.
 
 Defined results: null and empty texts stay as they are; texts without personal
-data come back unchanged, byte for byte.
+data come back unchanged, byte for byte; a column ``n_replaced`` is replaced.
 """
 
 from __future__ import annotations
@@ -37,24 +39,39 @@ GIVEN = {("latin", "f"): "Anna Clara Elena Julia Laura Maria Nora Sofia Vera Ali
          ("latin", "m"): "Adam David Felix Hugo Leon Martin Oscar Paul Simon Victor".split(),
          ("cyrillic", "f"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга".split(),
          ("cyrillic", "m"): "Антон Борис Виктор Иван Лев Олег Павел Роман".split()}
+# Usual given names that mark a name without a form of address.
+USUAL = """Andrew Anthony Barbara Brian Charles Christopher Daniel Deborah Dennis Donald Dorothy Edward Elizabeth Emily
+Eric Frances Gary George Gregory Helen Henry James Jane Jason Jeffrey Jennifer Jessica John Jonathan Joseph Joshua
+Karen Kathleen Kenneth Kevin Kimberly Larry Linda Lisa Margaret Mary Matthew Melissa Michael Michelle Nancy Nicholas
+Patricia Peter Raymond Rebecca Richard Robert Ronald Ryan Samuel Sandra Sarah Scott Sharon Stephen Steven Susan Thomas
+Timothy William Hans Jürgen Klaus Wolfgang Ursula Monika Petra Jean Pierre Jacques François Isabelle Carlos José Juan
+Carmen Miguel Иван Мария""".split()
+# Ordinary words that are names too.
+ORDINARY = set("""art baker bell bill black brown bush carpenter cook cross dawn day drew drop faith field fisher
+forest glass grace grant gray green hall hart hill hope house hunter joy king klein lane lang long
+mark may miller moon north page park penny pool price reed rich rock rose rush sage short singer
+stone storm sue summer taylor violet walker ward white will wolf wood young""".split())
 VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу"}
 CONSONANTS = {"latin": "bdfgklmnprstvz", "cyrillic": "бвгдзклмнпрст"}
 _CAP = r"[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+(?:-[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+)?"
 _TITLE = rf"(?:{'|'.join(TITLES)})"
 _NAME = rf"(?!{_TITLE}(?!\w)){_CAP}"
-MENTION = re.compile(rf"(?<!\w){_CAP}(?!\w)")
+MENTION = re.compile(rf"(?<!\w){_CAP}(?: {_CAP})*(?!\w)")
 PATTERN = re.compile("|".join([
     r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})",
     r"(?P<key>(?<![A-Za-z0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|(?:sk|pk|ghp|xox[bp])[_-][A-Za-z0-9_-]{16,})(?![A-Za-z0-9]))",
     r"(?P<account>(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9]))",
     r"(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))",
+    r"(?P<ip6>(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:]))",
     r"(?P<phone>(?<![\w+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,5}(?!\d)"
     r"|(?<![\w+(])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d))",
     r"(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))",
     r"(?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
-    rf"(?P<name>(?<!\w){_TITLE}\.? (?:{_TITLE}\.? )*{_NAME}(?: {_NAME})?)"]))
+    rf"(?P<name>(?<!\w){_TITLE}\.? (?:{_TITLE}\.? )*{_NAME}(?: {_NAME})?"
+    rf"|(?<!\w)(?:{'|'.join(USUAL)}) {_NAME}(?!\w))"]))
 # Texts without a digit, an at sign or a form of address need no closer look.
-SCREEN = "[0-9@]|" + "|".join(TITLES)
+SCREEN = "[0-9@]|::|" + "|".join([*TITLES, *USUAL])
 
 
 class Draw:
@@ -71,29 +88,75 @@ class Draw:
         return choice
 
 
-def _same_classes(text: str, draw: Draw) -> str:
+def _keyed(value: int, size: int, key: str, back: bool = False) -> int:
+    """A keyed permutation of the numbers below ``size``, or its inverse.
+
+    A Feistel network permutes the next power of four; results beyond ``size`` go through it again.
+    """
+    half = max(1, ((size - 1).bit_length() + 1) // 2)
+    mask, width = (1 << half) - 1, half // 8 + 1
+    turns = range(8)[::-1] if back else range(8)
+    while True:
+        left, right = value >> half, value & mask
+        if back:
+            left, right = right, left
+        for turn in turns:
+            mixed = hashlib.shake_256(f"{key}\x1f{turn}\x1f{right}".encode()).digest(width)
+            left, right = right, left ^ int.from_bytes(mixed, "big") & mask
+        if back:
+            left, right = right, left
+        value = left << half | right
+        if value < size:
+            return value
+
+
+def other_number(value: int, size: int, key: str) -> int:
+    """Another number below ``size``: one step along a keyed cycle through all of them."""
+    return _keyed((_keyed(value, size, key) + 1) % size, size, key, back=True)
+
+
+def _same_classes(text: str, key: str, fixed: str = "") -> str:
     """Digits for digits and letters for letters; hexadecimal text stays hexadecimal."""
-    hexadecimal = re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text) and len(text) >= 32
+    hexadecimal = re.fullmatch(r"[0-9a-f:]+|[0-9A-F:]+", text) and (len(text) >= 32 or ":" in text)
     letters = "abcdef" if hexadecimal else "abcdefghijklmnopqrstuvwxyz"
-    return "".join(str(draw.below(10)) if c.isdigit() else
-                   letters[draw.below(len(letters))] if "a" <= c <= "z" else
-                   letters[draw.below(len(letters))].upper() if "A" <= c <= "Z" else c for c in text)
+    classes = {"0": "0123456789", "a": letters, "A": letters.upper()}
+    kinds = ["0" if c in classes["0"] else "a" if c in classes["a"] else "A" if c in classes["A"] else c for c in text]
+    value, size = 0, 1
+    for c, kind in zip(text, kinds):
+        if kind in classes:
+            value, size = value * len(classes[kind]) + classes[kind].index(c), size * len(classes[kind])
+    value, out = other_number(value, size, "\x1f".join([key, fixed, letters, *kinds])), []
+    for kind in reversed(kinds):
+        if kind in classes:
+            value, place = divmod(value, len(classes[kind]))
+            kind = classes[kind][place]
+        out.append(kind)
+    return "".join(reversed(out))
 
 
 def _check_sum(digits: list[int]) -> int:
     return sum(d if i % 2 == 0 else (2 * d - 1) % 9 + 1 if d else 0 for i, d in enumerate(reversed(digits))) % 10
 
 
-def _card(text: str, draw: Draw) -> str:
+def _card(text: str, key: str) -> str:
+    """Keeps the first digit and the check sum; the digits between are others."""
     old = [int(c) for c in text if c.isdigit()]
-    new = [old[0], *(draw.below(10) for _ in old[1:])]
-    if _check_sum(old) == 0:
-        new[-1] = 0
-        new[-1] = -_check_sum(new) % 10
+    total, middle = _check_sum(old), "".join(map(str, old[1:-1]))
+    new = [old[0], *map(int, _same_classes(middle, key, f"card {old[0]} {total} {re.sub('[0-9]', '0', text)}")), 0]
+    new[-1] = (total - _check_sum(new)) % 10
     digits = iter(new)
     return "".join(str(next(digits)) if c.isdigit() else c for c in text)
 
 
+def _address(text: str, key: str) -> str:
+    """Another IP address; first numbers without ordinary hosts (0, from 224) stay."""
+    first, *rest = map(int, text.split("."))
+    value, usual = int.from_bytes(bytes(rest), "big"), 1 <= first < 224
+    size = 223 << 24 if usual else 1 << 24
+    new = other_number((first - 1 << 24 if usual else 0) + value, size, f"{key}\x1fip{'' if usual else first}")
+    return ".".join(map(str, [(new >> 24) + 1 if usual else first, *(new & 0xFFFFFF).to_bytes(3, "big")]))
+
+
 def _surname(word: str, key: str, attempt: int) -> str:
     script = "cyrillic" if re.search("[А-я]", word) else "latin"
     draw = Draw(key, "surname", word, attempt)
@@ -120,31 +183,29 @@ def _given(word: str, gender: str, key: str, attempt: int) -> str:
 def name_parts(name: str) -> tuple[list[str], list[tuple[str, str]]]:
     """The forms of address of a name, and (kind, word) for each word behind them."""
     words = name.split(" ")
-    n = next(i for i, w in enumerate(words) if w.rstrip(".") not in TITLES)
+    n = next(i for i, w in enumerate(words) if w.rstrip(".") not in TITLES)      # 0 without a form of address
     gender = next((g for w in words[:n] if (g := TITLES[w.rstrip(".")]) != "n"), "n")
     return words[:n], [*((f"given {gender}", w) for w in words[n:-1]), ("surname", words[-1])]
 
 
 def surrogate(kind: str, value: str, key: str, attempt: int = 0) -> str:
-    """The ``attempt``-th surrogate of a value; later ones may grow longer."""
-    draw = Draw(key, kind, value, attempt)
+    """The surrogate of a value; only names have more than one, for later attempts."""
     if kind == "surname":
         return _surname(value, key, attempt)
     if kind.startswith("given "):
         return _given(value, kind[-1], key, attempt)
     if kind == "ip":
-        return ".".join(str(1 + draw.below(254)) for _ in range(4))
+        return _address(value, key)
     if kind == "card":
-        return _card(value, draw)
+        return _card(value, key)
     if kind == "phone" and value[0] == "+":
         code = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
-        return code + _same_classes(value[len(code):], draw)
+        return code + _same_classes(value[len(code):], key, code)
     if kind == "email":
         local, domain = value.rsplit("@", 1)
         host, _, top = domain.rpartition(".")
-        return (_same_classes(local, draw) + "x" * (attempt // 8) + "@"
-                + _same_classes(host, Draw(key, "domain", domain)) + "." + top)
-    return _same_classes(value, draw)
+        return f"{_same_classes(local, key, 'local')}@{_same_classes(host, key, 'host')}.{top}"
+    return _same_classes(value, key)
 
 
 def find(text: str) -> list[tuple[str, str]]:
@@ -163,13 +224,17 @@ def substitute(text: str, new: dict[tuple[str, str], str]) -> tuple[str, int]:
     names = {v: s for (k, v), s in sorted(new.items()) if k == "surname" or k.startswith("given ")}
     if not names:
         return PATTERN.subn(value, text)
+    ordinary = {n for n in names if n.lower() in ORDINARY or re.search(rf"(?<!\w){re.escape(n.lower())}(?!\w)", text)}
     out, at, count = [], 0, 0
 
     def mention(m: re.Match) -> str:
         nonlocal count
-        word = names.get(m[0]) or "-".join(names.get(w, w) for w in m[0].split("-"))
-        count += word != m[0]
-        return word
+        words = m[0].split(" ")
+        if not any(w in names and w not in ordinary for w in re.split("[ -]", m[0])) and sum(w in names for w in words) < 2:
+            return m[0]
+        others = [names.get(w) or "-".join(names.get(part, part) for part in w.split("-")) for w in words]
+        count += sum(w != other for w, other in zip(words, others))
+        return " ".join(others)
 
     for m in PATTERN.finditer(text):
         out += [MENTION.sub(mention, text[at:m.start()]), value(m)]
@@ -179,13 +244,20 @@ def substitute(text: str, new: dict[tuple[str, str], str]) -> tuple[str, int]:
 
 
 def assign(values: DataFrame, key: str) -> DataFrame:
-    """(kind, value, surrogate) for distinct (kind, value), without collisions."""
+    """(kind, value, surrogate) for distinct (kind, value), without collisions.
+
+    Only names draw against each other; for them there are always longer ones left.
+    """
+    is_name = (F.col("kind") == "surname") | F.col("kind").startswith("given ")
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             b["surrogate"] = [surrogate(k, v, key, a) for k, v, a in zip(b["kind"], b["value"], b["attempt"])]
             yield b
 
     schema = "kind string, value string, attempt int, surrogate string"
+    numbers = (values.where(~is_name).withColumn("attempt", F.lit(0)).mapInPandas(draw, schema)
+               .select("kind", "value", "surrogate"))
+    values = values.where(is_name)
     taken = values.select(F.col("value").alias("surrogate"), F.lit(-1).alias("attempt"),
                           F.lit("").alias("kind"), F.lit("").alias("value"))
     settled, waiting, attempt = None, values, 0
@@ -199,7 +271,7 @@ def assign(values: DataFrame, key: str) -> DataFrame:
         settled = ranked.where("place = 1 AND attempt >= 0").drop("place")
         waiting = ranked.where("place > 1 AND attempt >= 0").select("kind", "value")
         if waiting.isEmpty():
-            return settled.select("kind", "value", "surrogate")
+            return settled.select("kind", "value", "surrogate").unionByName(numbers)
         attempt += 1
 
 
@@ -209,6 +281,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     Only texts that may hold personal data leave the scan; their surrogates
     are matched by a hash of the text, so no document key is needed.
     """
+    docs = docs.drop("n_replaced")
     suspect = F.coalesce(F.col(text).rlike(SCREEN), F.lit(False))
     held = docs.where(suspect).withColumn("_hash", F.xxhash64(text))
 

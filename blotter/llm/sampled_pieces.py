@@ -20,11 +20,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 SPACE = 0x2581                 # the vocabulary's mark for a blank
 LITERAL = 0x7FFFFFFF           # stands for that mark where a text itself holds it
-LONGEST = 48                   # characters of a word filtered together; longer words are cut
+LONGEST = 1536                 # characters filtered at once; longer words pass their sums on from part to part
+CELLS = 1 << 18                # characters of padded words held at once
 ROWS = 512                     # texts handled at once
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -87,17 +88,20 @@ def _look_up(vocab: Vocabulary, value: np.ndarray) -> np.ndarray:
     return found
 
 
-def _filter(vocab: Vocabulary, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _filter(vocab: Vocabulary, codes: np.ndarray, lengths: np.ndarray,
+            before: np.ndarray = np.ones(1)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Forward filtering of padded words.
 
     Returns, for each word and end position, the running share of each piece
-    length in the probability of ending there, and the piece ids.
+    length in the probability of ending there, the piece ids, and the sums at
+    all positions.  ``before`` holds the sums at the first positions; only ratios
+    between sums of neighbouring positions count.
     """
     n, longest = codes.shape
     width = min(vocab.width, longest)
     ids = np.full((n, longest + 1, width), -1, np.int32)
     total = np.zeros((n, longest + 1))
-    total[:, 0] = 1.0
+    total[:, :len(before)] = before
     part = np.zeros((n, longest + 1, width))
     value = np.zeros((n, longest), np.uint64)
     for size in range(1, width + 1):
@@ -108,13 +112,41 @@ def _filter(vocab: Vocabulary, codes: np.ndarray, lengths: np.ndarray) -> tuple[
         ids[row, start + size, size - 1] = _look_up(vocab, value[row, start])
     weight = np.where(ids >= 0, vocab.weights[ids], 0.0)
     weight[:, :, 0] = np.where(ids[:, :, 0] >= 0, weight[:, :, 0], FALLBACK * GROWTH)
-    for end in range(1, longest + 1):
+    for end in range(len(before), longest + 1):
         size = min(width, end)
-        before = total[:, end - size:end][:, ::-1]
-        part[:, end, :size] = before * weight[:, end, :size]
+        part[:, end, :size] = total[:, end - size:end][:, ::-1] * weight[:, end, :size]
         total[:, end] = part[:, end, :size].sum(1)
+        if end % 32 == 0:                               # keep long products within floating-point range
+            near = total[:, max(0, end - width):end + 1]
+            near /= np.maximum(near.max(1, keepdims=True), 1e-300)
     share = np.cumsum(part, axis=2)
-    return share / np.maximum(share[:, :, -1:], 1e-300), ids
+    return share / np.maximum(share[:, :, -1:], 1e-300), ids, total
+
+
+def _long_word(vocab: Vocabulary, codes: np.ndarray, seed: np.ndarray) -> tuple[list[int], list[int]]:
+    """Starts and ids of the sampled pieces of a word of any length.
+
+    Sums are carried from one part to the next, so pieces cross the parts; on the way
+    back each part is filtered again, so only one is held.
+    """
+    parts, carried, lead = [], np.ones(1), 0
+    for start in range(0, len(codes), LONGEST):
+        parts.append((start - lead, carried))
+        piece = codes[None, start - lead:start + LONGEST]
+        total = _filter(vocab, piece, np.array([piece.shape[1]]), carried)[2][0]
+        lead = min(vocab.width, len(total) - 1)
+        carried = total[-lead - 1:]
+    left, turn, starts, found = len(codes), 0, [], []
+    for first, carried in reversed(parts):
+        piece = codes[None, first:first + len(carried) - 1 + LONGEST]
+        share, ids, _ = _filter(vocab, piece, np.array([piece.shape[1]]), carried)
+        while left - first >= len(carried):
+            size = int((share[0, left - first] <= _random(seed, turn)[0]).sum())
+            size = min(size, share.shape[2] - 1)
+            found.append(int(ids[0, left - first, size]))
+            left, turn = left - size - 1, turn + 1
+            starts.append(left)
+    return starts, found
 
 
 def _random(seed: np.ndarray, turn: int) -> np.ndarray:
@@ -141,30 +173,33 @@ def encode_batch(vocab: Vocabulary, texts: list[str], seeds: np.ndarray) -> tupl
     cut[begins[sizes > 0]] = True
     start = np.flatnonzero(cut)
     length = np.diff(np.r_[start, len(codes)])
-    if length.max() > LONGEST:                          # cut very long words evenly
-        pieces = -(-length // LONGEST)
-        inner = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        start = np.repeat(start, pieces) + inner * LONGEST
-        length = np.diff(np.r_[start, len(codes)])
     row = np.searchsorted(begins, start, "right") - 1
     seed = (seeds[row] + (start - begins[row]).astype(np.uint64) * _MIX) * _BASE
+    ids_at = np.full(len(codes), -2, np.int32)          # the piece that starts at a character
+    for i in np.flatnonzero(length > LONGEST):
+        at, ids = _long_word(vocab, codes[start[i]:start[i] + length[i]], seed[i:i + 1])
+        ids_at[start[i] + np.array(at)] = ids
+    short = length <= LONGEST
+    start, length, seed = start[short], length[short], seed[short]
 
     value = np.zeros(len(start), np.uint64)             # word hashes, a character at a time
-    for at in range(int(length.max())):
-        live = np.flatnonzero(length > at) if at else slice(None)
+    live = np.arange(len(start))
+    for at in range(int(length.max(initial=0))):
+        live = live[length[live] > at]
         value[live] = value[live] * _BASE + codes[start[live] + at] + np.uint64(1)
     _, first, word = np.unique(value, return_index=True, return_inverse=True)
-    ids_at = np.full(len(codes), -2, np.int32)          # the piece that starts at a character
-    upper = 0
-    for upper_next in (*range(1, 13), 16, 24, LONGEST):   # short words need no padding
+    upper, groups = 0, []
+    for upper_next in (*range(1, 13), 16, 24, 48, 96, 192, 384, 768, LONGEST):   # short words need no padding
         chosen = np.flatnonzero((length[first] > upper) & (length[first] <= upper_next))
+        groups += np.split(chosen, range(CELLS // upper_next, len(chosen), CELLS // upper_next))
         upper = upper_next
+    for chosen in groups:
         if not len(chosen):
             continue
         width = length[first[chosen]]
         place = np.arange(int(width.max()))
         grid = codes[np.minimum(start[first[chosen], None] + place, len(codes) - 1)]
-        share, ids = _filter(vocab, grid, width)
+        share, ids, _ = _filter(vocab, grid, width)
         number = np.full(len(first), -1)
         number[chosen] = np.arange(len(chosen))
         which = np.flatnonzero(number[word] >= 0)
@@ -197,14 +232,18 @@ def decode(vocab: Vocabulary, ids: list[int]) -> str:
 
 
 def encode_texts(docs: DataFrame, vocab: Vocabulary, key: str = "doc_id", text: str = "text",
-                 seed: int = 0, check: bool = True) -> DataFrame:
-    """``docs`` with ``pieces`` (ids) and ``n_pieces``.
+                 seed: int = 0, check: bool = True, copy: Column | None = None) -> DataFrame:
+    """``docs`` with ``pieces`` (ids) and ``n_pieces``; columns of these names are replaced.
+
+    Rows with equal keys are cut alike, unless ``copy`` tells them apart.
 
     With ``check``, every text is decoded again and compared; a difference
     ends the job.
     """
+    docs = docs.drop("pieces", "n_pieces")
     names = docs.columns
-    rows = docs.selectExpr(*[f"`{c}`" for c in names], f"xxhash64(CAST({seed} AS INT), `{key}`) AS _seed")
+    rows = docs.select(*[F.col(f"`{c}`") for c in names],
+                       F.xxhash64(F.lit(seed), F.col(f"`{key}`"), *([] if copy is None else [copy])).alias("_seed"))
     schema = T.StructType([*docs.schema.fields, T.StructField("pieces", T.ArrayType(T.IntegerType())),
                            T.StructField("n_pieces", T.IntegerType())])
 

@@ -50,10 +50,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def sample_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Subword pieces of every document."""
+    """Subword pieces of every document; copies that the mix added are cut differently."""
     ship_library(spark)
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sampled_pieces.encode_texts(docs, sampled_pieces.load_vocabulary(model))
+    return sampled_pieces.encode_texts(docs, sampled_pieces.load_vocabulary(model), copy=F.monotonically_increasing_id())
 
 
 STAGES = [

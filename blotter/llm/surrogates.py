@@ -54,6 +54,8 @@ stone storm sue summer taylor violet walker ward white will wolf wood young""".s
 VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу"}
 CONSONANTS = {"latin": "bdfgklmnprstvz", "cyrillic": "бвгдзклмнпрст"}
 _CAP = r"[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+(?:-[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+)?"
+# Only capitals are compared with the lists of names.
+_CAPITAL = "(?=[" + "".join(sorted({n[0] for n in [*TITLES, *USUAL]})) + "])"
 _TITLE = rf"(?:{'|'.join(TITLES)})"
 _NAME = rf"(?!{_TITLE}(?!\w)){_CAP}"
 MENTION = re.compile(rf"(?<!\w){_CAP}(?: {_CAP})*(?!\w)")
@@ -62,16 +64,16 @@ PATTERN = re.compile("|".join([
     r"(?P<key>(?<![A-Za-z0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|(?:sk|pk|ghp|xox[bp])[_-][A-Za-z0-9_-]{16,})(?![A-Za-z0-9]))",
     r"(?P<account>(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9]))",
     r"(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))",
-    r"(?P<ip6>(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"(?P<ip6>(?=[0-9A-Fa-f]{1,4}:)(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
     r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:]))",
     r"(?P<phone>(?<![\w+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,5}(?!\d)"
     r"|(?<![\w+(])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d))",
     r"(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))",
     r"(?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
-    rf"(?P<name>(?<!\w){_TITLE}\.? (?:{_TITLE}\.? )*{_NAME}(?: {_NAME})?"
-    rf"|(?<!\w)(?:{'|'.join(USUAL)}) {_NAME}(?!\w))"]))
+    rf"(?P<name>{_CAPITAL}(?<!\w){_TITLE}\.? (?:{_TITLE}\.? )*{_NAME}(?: {_NAME})?"
+    rf"|{_CAPITAL}(?<!\w)(?:{'|'.join(USUAL)}) {_NAME}(?!\w))"]))
 # Texts without a digit, an at sign or a form of address need no closer look.
-SCREEN = "[0-9@]|::|" + "|".join([*TITLES, *USUAL])
+SCREEN = f"[0-9@]|::|{_CAPITAL}(?:{'|'.join([*TITLES, *USUAL])})"
 
 
 class Draw:

@@ -213,3 +213,47 @@ def assign_neighborhood(points: DataFrame, vertices: DataFrame, x: str = "x", y:
     named = joined.withColumn(out, F.when(F.col("settled"), F.col("settled_name"))
                               .otherwise(containing_name(F.col("candidates"), F.col(x), F.col(y))))
     return named.select(*points.columns, out)
+
+
+def _distance(e: Column, x: Column, y: Column) -> Column:
+    """Distance from (x, y) to the nearest point of edge ``e``."""
+    dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+    along = F.coalesce(F.try_divide((x - e["x1"]) * dx + (y - e["y1"]) * dy, dx * dx + dy * dy), F.lit(0.0))
+    along = F.greatest(F.lit(0.0), F.least(F.lit(1.0), along))
+    return F.hypot(x - e["x1"] - along * dx, y - e["y1"] - along * dy)
+
+
+def nearest_polygon(places: DataFrame, vertices: DataFrame, sizes: tuple[float, ...] = (DEFAULT_CELL_SIZE, 20_000.0),
+                    tie: float = 0.001) -> DataFrame:
+    """Adds the polygon with the nearest edge to (x, y) rows: ``polygon_id``, ``neighborhood`` and ``distance``.
+
+    Edges are listed under every map cell within one cell of them, so a
+    place looks up its own cell and any edge closer than the cell's side is found there.
+    What is further away looks again in larger cells, and at last among all edges.
+    Polygons within ``tie`` of the smallest distance are equally near; the lowest id wins.
+    """
+    edges = polygon_edges(vertices).select(
+        F.struct("x1", "y1", "x2", "y2", "polygon_id", "nta_name").alias("edge"))
+    found = places.withColumn("_near", F.lit(None).cast("struct<distance:double,polygon_id:bigint,nta_name:string>"))
+    for size in (*sizes, None):
+        if size:
+            def near(a: str, b: str) -> Column:
+                lo, hi = F.least(f"edge.{a}", f"edge.{b}"), F.greatest(f"edge.{a}", f"edge.{b}")
+                return F.explode(_cells(lo - size, hi + size, size))
+            listed = edges.withColumn("_cx", near("x1", "x2")).withColumn("_cy", near("y1", "y2"))
+            at = [F.floor(F.col(c) / size).cast("long") for c in ("x", "y")]
+        else:
+            listed, at = edges.withColumns({"_cx": F.lit(0).cast("long"), "_cy": F.lit(0).cast("long")}), [F.lit(0).cast("long")] * 2
+        index = listed.groupBy("_cx", "_cy").agg(F.collect_list("edge").alias("_edges"))
+        open_ = F.col("_near").isNull()
+        keyed = found.withColumns({"_cx": F.when(open_, at[0]), "_cy": F.when(open_, at[1])}).join(index, ["_cx", "_cy"], "left")
+        scored = keyed.withColumn("_scored", F.transform("_edges", lambda e: F.struct(
+            _distance(e, F.col("x"), F.col("y")).alias("distance"), e["polygon_id"].alias("polygon_id"), e["nta_name"].alias("nta_name"))))
+        scored = scored.withColumn("_least", F.array_min("_scored")["distance"])
+        first = F.array_min(F.transform(F.filter("_scored", lambda s: s["distance"] <= F.col("_least") + tie),
+                                        lambda s: F.struct(s["polygon_id"], s["nta_name"])))
+        hit = F.struct(F.col("_least").alias("distance"), first["polygon_id"].cast("bigint").alias("polygon_id"),
+                       first["nta_name"].alias("nta_name"))
+        sure = F.col("_least") + tie <= size if size else F.col("_least").isNotNull()
+        found = scored.withColumn("_near", F.coalesce("_near", F.when(sure, hit))).select(*places.columns, "_near")
+    return found.select(*places.columns, "_near.polygon_id", F.col("_near.nta_name").alias("neighborhood"), "_near.distance")

@@ -9,14 +9,14 @@ from blotter.operators.counts import count_rows, with_level
 from blotter.operators.reshape import pivot_levels
 from blotter.functions.parsing import integer, plain_decimal, text_key
 from blotter.operators.series import daily_counts, spikes
-from blotter.operators.spatial import assign_neighborhood
+from blotter.operators.spatial import assign_neighborhood, nearest_polygon
 from blotter.operators.spatial import polygon_bounds as bounds_of
 from blotter.operators.spatial import polygon_layer as layer_of
 from blotter.plans.common import COMPLAINTS_CTE, decimal_sql, integer_sql, report_complaints
 from blotter.plans.exchange import slice_line_repair
 from blotter.session import new_output_dir
 from blotter.sources import tables
-from blotter.sources.sinks import write_for_maps, write_partitioned, write_sorted
+from blotter.sources.sinks import write_for_maps, write_partitioned, write_sorted, write_table
 from blotter.sources.slices import SLICE_FIELDS, SLICE_LINES_SQL
 
 # Felony offenses that make up the burglary-type total of a sales area.
@@ -155,6 +155,17 @@ def neighborhood_daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.join(names, "polygon_id").select("polygon_id", "neighborhood", "date", "n", "mean", "sd", "kind")
 
 
+def stray_complaint_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest neighborhood of every complaint that lies in none, and how far it is.
+
+    Each place is looked up once, however many complaints name it.
+    """
+    strays = write_table(tagged_complaints(spark, data_dir).where("neighborhood IS NULL").select("cmplnt_num", "x", "y"),
+                         new_output_dir(spark, "stray_complaints"))
+    places = nearest_polygon(strays.select("x", "y").distinct(), tables.nta_vertices(spark, data_dir))
+    return strays.join(places, ["x", "y"]).select("cmplnt_num", "x", "y", "polygon_id", "neighborhood", "distance")
+
+
 # DuckDB statements of the results: containment by a set-based crossing count over all
 # edges whose vertical extent holds the point, independent of any grid.
 _POINTS = (
@@ -163,7 +174,7 @@ _POINTS = (
     f"{decimal_sql('x_coord_cd')} AS x, {decimal_sql('y_coord_cd')} AS y FROM c "
     "WHERE lvl IS NOT NULL AND rdate IS NOT NULL), "
     "located AS (SELECT * FROM pts WHERE x IS NOT NULL AND y IS NOT NULL)")
-_INSIDE = (
+INSIDE_SQL = (
     "e AS (SELECT * FROM (SELECT polygon_id, nta_name, part, ring, x AS x1, y AS y1, "
     "lead(x) OVER w AS x2, lead(y) OVER w AS y2 FROM nta_vertices "
     "WINDOW w AS (PARTITION BY polygon_id, part, ring ORDER BY seq)) WHERE x2 IS NOT NULL), "
@@ -183,7 +194,7 @@ _TAGGED = (
     "GROUP BY px, py), "
     "tagged AS (SELECT l.cmplnt_num, l.level, l.year, l.offense, l.borough, l.x, l.y, "
     "b.neighborhood FROM located l LEFT JOIN best b ON l.x = b.px AND l.y = b.py)")
-_CONTAINMENT = f"{_INSIDE}, {_TAGGED}"
+_CONTAINMENT = f"{INSIDE_SQL}, {_TAGGED}"
 
 NEIGHBORHOOD_TAGGING_SQL = f"WITH {_POINTS}, {_CONTAINMENT} SELECT * FROM tagged"
 COUNT_BY_YEAR_OFFENSE_NEIGHBORHOOD_SQL = (
@@ -215,7 +226,7 @@ SLICE_NEIGHBORHOOD_COUNTS_SQL = (
 _POLYGON_OF_ROW = (
     f"WITH {COMPLAINTS_CTE}, located AS (SELECT * FROM (SELECT coalesce(boro_nm, '') AS recorded, edate, "
     f"{decimal_sql('x_coord_cd')} AS x, {decimal_sql('y_coord_cd')} AS y FROM c) WHERE x IS NOT NULL AND y IS NOT NULL), "
-    f"{_INSIDE}, lowest AS (SELECT px, py, min(polygon_id) AS polygon_id FROM inside GROUP BY px, py), "
+    f"{INSIDE_SQL}, lowest AS (SELECT px, py, min(polygon_id) AS polygon_id FROM inside GROUP BY px, py), "
     "names AS (SELECT polygon_id, min(nta_name) AS neighborhood, upper(min(boro_name)) AS located "
     "FROM nta_vertices GROUP BY polygon_id), "
     "placed AS (SELECT l.recorded, l.edate, n.* FROM located l LEFT JOIN lowest b ON l.x = b.px AND l.y = b.py "
@@ -233,3 +244,14 @@ NEIGHBORHOOD_DAILY_SPIKES_SQL = (
     "WHERE (nn * n - s)::HUGEINT * (nn * n - s) > 9 * (nn::HUGEINT * q - s::HUGEINT * s)")
 MAP_WINDOW_COMPLAINTS_SQL = (
     f"SELECT * FROM ({NEIGHBORHOOD_TAGGING_SQL}) WHERE x BETWEEN 980000 AND 1000000 AND y BETWEEN 180000 AND 200000")
+# Distance to every edge, without any grid.
+STRAY_COMPLAINT_NEIGHBORHOODS_SQL = (
+    f"WITH {_POINTS}, {_CONTAINMENT}, s AS (SELECT cmplnt_num, x, y FROM tagged WHERE neighborhood IS NULL), "
+    "q AS (SELECT DISTINCT x, y FROM s), f AS (SELECT q.x, q.y, polygon_id, nta_name, x1, y1, x2 - x1 AS dx, y2 - y1 AS dy, "
+    "CASE WHEN x1 = x2 AND y1 = y2 THEN 0 ELSE greatest(0, least(1, ((q.x - x1) * (x2 - x1) + (q.y - y1) * (y2 - y1)) "
+    "/ ((x2 - x1) ** 2 + (y2 - y1) ** 2))) END AS t FROM q, e), "
+    "d AS (SELECT x, y, polygon_id, nta_name, min(sqrt((x - x1 - t * dx) ** 2 + (y - y1 - t * dy) ** 2)) AS far FROM f GROUP BY ALL), "
+    "m AS (SELECT *, min(far) OVER (PARTITION BY x, y) AS least FROM d), "
+    "w AS (SELECT x, y, min(polygon_id) AS polygon_id, arg_min(nta_name, polygon_id) AS neighborhood, min(least) AS distance "
+    "FROM m WHERE far <= least + 0.001 GROUP BY x, y) "
+    "SELECT cmplnt_num, s.x, s.y, polygon_id, neighborhood, distance FROM s JOIN w ON s.x = w.x AND s.y = w.y")

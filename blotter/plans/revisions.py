@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from blotter.functions.calendar import offense_level
 from blotter.functions.parsing import mdy_date, text_key
-from blotter.operators.dedupe import latest_versions
+from blotter.operators.dedupe import latest_versions, repeated_keys
 from blotter.plans.common import LEVEL_SQL, mdy_sql
 from blotter.plans.quality import CURRENT_COMPLAINTS_SQL
+from blotter.sources import tables
 from blotter.sources.store import complete_layers, live_layers, write_layer
 from blotter.sources.tables import COMPLAINT_COLUMNS
 from blotter.streaming.store import newest, newest_path
@@ -98,3 +99,35 @@ CURRENT_COUNTS_SQL = (
     f"SELECT {LEVEL_SQL} AS level, coalesce(boro_nm, '') AS borough, CAST(year({mdy_sql('rpt_dt')}) AS INTEGER) AS year, "
     f"count(*) AS n FROM ({CURRENT_COMPLAINTS_SQL}) WHERE {LEVEL_SQL} IS NOT NULL AND {mdy_sql('rpt_dt')} IS NOT NULL "
     "GROUP BY ALL")
+
+
+def changes_between_versions(raw: DataFrame, key: str = KEY) -> DataFrame:
+    """One row per value that differs between a version of a complaint and the version before.
+
+    Versions are distinct rows in the order of ``latest_versions``.  Numbers
+    with a single version are set aside by their hashes first, so only revised complaints are sorted.
+    """
+    columns = [c for c in raw.columns if c != key]
+    revised = repeated_keys(raw, key).where("n_versions > 1").select(key)
+    versions = raw.join(revised, key, "left_semi").distinct()
+    order = Window.partitionBy(key).orderBy(mdy_date("rpt_dt"), *columns)
+    row = F.struct(*columns)
+    beside = versions.select(key, F.row_number().over(order).alias("version"), row.alias("new"), F.lag(row).over(order).alias("old"))
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("old")[c].alias("old_value"), F.col("new")[c].alias("new_value"))
+                      for c in columns])
+    changed = F.filter(cells, lambda cell: ~cell["old_value"].eqNullSafe(cell["new_value"]))
+    return beside.where("version > 1").select(key, "version", F.inline(changed))
+
+
+def complaint_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that a revision changed, with the text before and after."""
+    return changes_between_versions(tables.spread(tables.complaints(spark, data_dir)))
+
+
+_VERSION_ORDER = f"{mdy_sql('rpt_dt')} NULLS FIRST, " + ", ".join(f"{c} NULLS FIRST" for c in COMPLAINT_COLUMNS[1:])
+COMPLAINT_REVISIONS_SQL = (
+    f"WITH v AS (SELECT *, CAST(row_number() OVER (PARTITION BY cmplnt_num ORDER BY {_VERSION_ORDER}) AS INTEGER) AS version "
+    "FROM (SELECT DISTINCT * FROM complaints)) "
+    + " UNION ALL ".join(f"SELECT n.cmplnt_num, n.version, '{c}' AS column_name, o.{c} AS old_value, n.{c} AS new_value "
+                         f"FROM v n JOIN v o ON o.cmplnt_num = n.cmplnt_num AND o.version = n.version - 1 WHERE o.{c} IS DISTINCT FROM n.{c}"
+                         for c in COMPLAINT_COLUMNS[1:]))

@@ -5,13 +5,19 @@ from __future__ import annotations
 import pytest
 
 from blotter.plans import (
-    displays, exchange, hotspots, neighborhoods, quality, real_estate, reports, restaurants, trends, weather,
+    cleaning, displays, exchange, hotspots, hours, near_repeats, neighborhoods, quality, real_estate, reports, restaurants,
+    revisions, trends, weather,
 )
 from blotter.sources.slices import SLICE_LINES_SQL
 from tests.conftest import assert_same_rows, data_dir, duck
 
 PAIRS = [
     (exchange.typed_complaints, exchange.TYPED_COMPLAINTS_SQL),
+    (cleaning.cleaned_complaints, cleaning.CLEANED_COMPLAINTS_SQL),
+    (hours.offense_hour_profile, hours.OFFENSE_HOUR_PROFILE_SQL),
+    (near_repeats.near_repeat_burglaries, near_repeats.NEAR_REPEAT_BURGLARIES_SQL),
+    (revisions.complaint_revisions, revisions.COMPLAINT_REVISIONS_SQL),
+    (neighborhoods.stray_complaint_neighborhoods, neighborhoods.STRAY_COMPLAINT_NEIGHBORHOODS_SQL),
     (exchange.slice_line_repair, SLICE_LINES_SQL),
     (hotspots.crime_hotspots, hotspots.CRIME_HOTSPOTS_SQL),
     (hotspots.offense_yearly_change, hotspots.OFFENSE_YEARLY_CHANGE_SQL),

@@ -9,7 +9,9 @@ from blotter.functions.parsing import plain_decimal
 from blotter.operators.dedupe import latest_versions
 from blotter.plans.common import EVENT_DATE_SQL, decimal_sql
 from blotter.plans.quality import CURRENT_COMPLAINTS_SQL
+from blotter.session import new_output_dir
 from blotter.sources import tables
+from blotter.sources.sinks import write_table
 
 FEET = [400, 800, 1200]        # upper limits of the distance bands
 DAYS = [7, 14, 28]             # upper limits of the gap bands
@@ -42,7 +44,8 @@ def near_repeats(events: DataFrame, feet: list[int] = FEET, days: list[int] = DA
         "a.year", _band(apart, feet).alias("max_feet"), _band(F.datediff("b.date", "a.date"), days).alias("max_days"),
         (F.col("a.n") * F.col("b.n")).alias("pairs"))
     same = places.where("n > 1").select("year", F.lit(feet[0]).alias("max_feet"), F.lit(days[0]).alias("max_days"), twice.alias("pairs"))
-    near = pairs.unionByName(same).groupBy("year", "max_feet", "max_days").agg(F.sum("pairs").alias("pairs"))
+    near = pairs.unionByName(same).groupBy("year", "max_feet").agg(
+        F.sum("pairs").alias("in_distance"), *[F.sum(F.when(F.col("max_days") == d, F.col("pairs"))).alias(f"within_{d}") for d in days])
 
     daily = places.groupBy("year", "date").agg(F.sum("n").alias("n"))
     later = daily.withColumn("gap", F.explode(F.sequence(F.lit(1), F.lit(days[-1])))).select(
@@ -52,10 +55,9 @@ def near_repeats(events: DataFrame, feet: list[int] = FEET, days: list[int] = DA
             .groupBy("year", _band(F.col("gap"), days).alias("max_days")).agg(F.sum("pairs").alias("in_gap")))
 
     years = daily.groupBy("year").agg(F.sum("n").alias("n")).where("n > 1").select("year", twice.alias("all_pairs"))
-    bands = F.array(*[F.struct(F.lit(f).alias("max_feet"), F.lit(d).alias("max_days")) for f in feet for d in days])
-    at_distance = near.groupBy("year", "max_feet").agg(F.sum("pairs").alias("in_distance"))
-    rows = (years.select("*", F.inline(bands)).join(near, ["year", "max_feet", "max_days"], "left")
-            .join(at_distance, ["year", "max_feet"], "left").join(gaps, ["year", "max_days"], "left"))
+    by_gap = F.array(*[F.struct(F.lit(d).alias("max_days"), F.col(f"within_{d}").alias("pairs")) for d in days])
+    rows = (years.withColumn("max_feet", F.explode(F.lit(feet))).join(near, ["year", "max_feet"], "left")
+            .select("year", "max_feet", "all_pairs", "in_distance", F.inline(by_gap)).join(gaps, ["year", "max_days"], "left"))
     expected = (F.coalesce("in_distance", F.lit(0)).cast("double") * F.coalesce("in_gap", F.lit(0)) / F.col("all_pairs"))
     return rows.select("year", "max_feet", "max_days", F.coalesce("pairs", F.lit(0)).alias("pairs"), expected.alias("expected")).withColumn(
         "ratio", F.when(F.col("expected") > 0, F.col("pairs") / F.col("expected")))
@@ -66,7 +68,9 @@ def near_repeat_burglaries(spark: SparkSession, data_dir: str, offense: str = "B
     current = latest_versions(tables.spread(tables.complaints(spark, data_dir))).where(F.col("ofns_desc") == offense)
     events = current.select(event_date("cmplnt_fr_dt", "cmplnt_to_dt", "rpt_dt").alias("date"),
                             plain_decimal("x_coord_cd").alias("x"), plain_decimal("y_coord_cd").alias("y"))
-    return near_repeats(events.where("date IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL"))
+    located = events.where("date IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL")
+    # Saved, because the complaints would be reduced to current ones again for every count.
+    return near_repeats(write_table(located, new_output_dir(spark, "near_repeat_events")))
 
 
 NEAR_REPEAT_BURGLARIES_SQL = (

@@ -138,7 +138,7 @@ def borough_location_check(spark: SparkSession, data_dir: str) -> DataFrame:
     known = (F.trim("recorded") != "") & F.col("located").isNotNull()
     checked = located.withColumn("agrees", F.when(known, F.upper(F.trim("recorded")) == F.col("located")))
     saved = write_partitioned(checked, new_output_dir(spark, "borough_location_check"),
-                              {"agrees": F.col("agrees")}, rebalance=False)
+                              {"agrees": F.col("agrees")})
     return saved.groupBy("recorded", "located", "agrees").agg(F.count("*").alias("n")).select(
         "recorded", "located", "agrees", "n")
 

@@ -1,9 +1,9 @@
 """Neighborhood polygons and point-in-polygon assignment.
 
 Polygons arrive as vertex rows.  Assignment is an equi-join on a grid cell
-instead of a nested loop: each polygon is listed under every cell its
-bounding box touches, with only the edges that pass through that cell's
-horizontal band, and each point looks up its own cell.  The containment test
+instead of a nested loop: a quadtree lists small cells along the borders, with
+the edges that can decide about their points, and large cells with one answer
+between the borders; each point looks up its own cell.  The containment test
 is an even-odd crossing count written with higher-order array functions, so
 it runs in the JVM without Python.
 
@@ -62,34 +62,73 @@ def _cells(lo: Column, hi: Column, size: float) -> Column:
     return F.sequence(F.floor(lo / size).cast("long"), F.floor(hi / size).cast("long"))
 
 
-def cell_index(vertices: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
-    """Per grid cell ``(cx, cy)``: its candidate polygons in ``polygon_id`` order.
+def _border_cells(edges: DataFrame, size: float) -> DataFrame:
+    """(cx, cy) of every cell of side ``size`` that an edge runs through, row by row along the edge."""
+    slope = F.try_divide(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))
+    low, high = F.least("x1", "x2"), F.greatest("x1", "x2")
+    at = [F.col("x1") + (F.greatest(F.least("y1", "y2"), F.least(F.greatest("y1", "y2"), y)) - F.col("y1")) * slope
+          for y in (F.col("cy") * F.lit(size), (F.col("cy") + 1) * F.lit(size))]
+    room = F.lit(size * 1e-6)      # rounding of the crossing points
+    first = F.coalesce(F.greatest(low, F.least(*at) - room), low)
+    last = F.coalesce(F.least(high, F.greatest(*at) + room), high)
+    rows = edges.withColumn("cy", F.explode(_cells(F.least("y1", "y2"), F.greatest("y1", "y2"), size)))
+    return rows.select(F.explode(F.when(slope.isNull(), _cells(low, high, size)).otherwise(_cells(first, last, size)))
+                       .alias("cx"), "cy").distinct()
+
+
+def _clear_cells(border: DataFrame, levels: int) -> DataFrame:
+    """(level, cx, cy) of the largest cells without an edge beside those with one.
+
+    A cell of one level holds four by four cells of the level below.  Each
+    border cell marks its ancestors; what an ancestor leaves unmarked is clear.
+    """
+    level = F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))
+    marked = border.select(level.alias("level"), "cx", "cy").select(
+        "level", *[F.expr(f"shiftright({c}, 2 * level)").alias(c) for c in ("cx", "cy")])
+    held = marked.groupBy("level", F.shiftright("cx", 2).alias("px"), F.shiftright("cy", 2).alias("py")).agg(
+        F.collect_set((F.pmod("cx", F.lit(4)) * 4 + F.pmod("cy", F.lit(4))).cast("int")).alias("held"))
+    clear = held.withColumn("at", F.explode(F.array_except(F.sequence(F.lit(0), F.lit(15)), "held")))
+    return clear.select("level", (F.col("px") * 4 + F.floor(F.col("at") / 4)).alias("cx"),
+                        (F.col("py") * 4 + F.col("at") % 4).alias("cy"))
+
 
-    A candidate carries its parts, each part an outer edge list and hole edge
-    lists, trimmed to the edges whose vertical extent meets the cell's band
-    and that reach the cell's left side or further right: only those can be
-    crossed by a ray running right from a point in the cell, or hold it.
+def cell_index(vertices: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """A quadtree over the polygons: per cell ``(level, cx, cy)`` its answer, or the candidates to test.
+
+    Cells of level 0 have sides of ``cell_size``, those of each further level
+    four times as long ones.  Only cells that an edge runs through are that
+    small; the space between borders is covered by the largest cells that fit,
+    so the index grows with the length of the borders and not with the area.
+
+    No boundary passes through a clear cell, so all its points share the
+    answer for its center: ``settled_name``.  Clear cells outside all polygons
+    are left out.  A border cell lists its candidate polygons in
+    ``polygon_id`` order.  A candidate carries its parts, each part an outer
+    edge list and hole edge lists, trimmed to the edges that a ray running
+    right from a point in the cell can cross, or that can hold the point.
     """
+    def cell(value: Column) -> Column:
+        return F.floor(value / cell_size).cast("long")
+
     edges = polygon_edges(vertices)
-    bounds = polygon_bounds(vertices)
-    cells = bounds.select(
-        "polygon_id",
-        F.explode(_cells(F.col("min_x"), F.col("max_x"), cell_size)).alias("cx"),
-        "min_y", "max_y")
-    cells = cells.select("polygon_id", "cx",
-                         F.explode(_cells(F.col("min_y"), F.col("max_y"), cell_size)).alias("cy"))
-    band_lo = F.col("cy") * F.lit(cell_size)
-    band_hi = (F.col("cy") + 1) * F.lit(cell_size)
-    cell_left = F.col("cx") * F.lit(cell_size)
-    banded = (cells.join(edges, "polygon_id")
-              .where((F.greatest("y1", "y2") >= band_lo) & (F.least("y1", "y2") <= band_hi)
-                     & (F.greatest("x1", "x2") >= cell_left)))
-    per_ring = (banded.groupBy("cx", "cy", "polygon_id", "nta_name", "part", "ring")
+    left = F.min(F.least("x1", "x2")).over(Window.partitionBy("polygon_id"))
+    in_rows = edges.select("*", cell(left).alias("from"), cell(F.greatest("x1", "x2")).alias("to"),
+                           F.explode(_cells(F.least("y1", "y2"), F.greatest("y1", "y2"), cell_size)).alias("row"))
+    border = _border_cells(edges, cell_size)
+    side = F.pow(F.lit(4.0), F.col("level")) * F.lit(cell_size)
+    tree = border.select(F.lit(0).alias("level"), "cx", "cy", F.lit(False).alias("clear")).unionByName(
+        _clear_cells(border, _levels(vertices, cell_size)).withColumn("clear", F.lit(True)))
+    tree = tree.withColumns({"mid_x": (F.col("cx") + 0.5) * side, "mid_y": (F.col("cy") + 0.5) * side})
+    tree = tree.withColumns({"col": F.when(F.col("clear"), cell(F.col("mid_x"))).otherwise(F.col("cx")),
+                             "row": F.when(F.col("clear"), cell(F.col("mid_y"))).otherwise(F.col("cy"))})
+    key = ["level", "cx", "cy", "clear", "mid_x", "mid_y"]
+    per_ring = (tree.join(in_rows, "row").where(F.col("col").between(F.col("from"), F.col("to")))
+                .groupBy(*key, "polygon_id", "nta_name", "part", "ring")
                 .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges")))
-    per_part = (per_ring.groupBy("cx", "cy", "polygon_id", "nta_name", "part")
+    per_part = (per_ring.groupBy(*key, "polygon_id", "nta_name", "part")
                 .agg(F.collect_list(F.struct("ring", "edges")).alias("rings")))
     per_part = per_part.select(
-        "cx", "cy", "polygon_id", "nta_name",
+        *key, "polygon_id", "nta_name",
         F.struct(
             F.coalesce(F.get(F.transform(F.filter("rings", lambda r: r["ring"] == 0),
                                          lambda r: r["edges"]), 0),
@@ -97,41 +136,24 @@ def cell_index(vertices: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> Dat
             .alias("outer"),
             F.transform(F.filter("rings", lambda r: r["ring"] > 0),
                         lambda r: r["edges"]).alias("holes")).alias("part"))
-    per_poly = (per_part.groupBy("cx", "cy", "polygon_id", "nta_name")
+    per_poly = (per_part.groupBy(*key, "polygon_id", "nta_name")
                 .agg(F.collect_list("part").alias("parts")))
-    cells = (per_poly.groupBy("cx", "cy")
+    cells = (per_poly.groupBy(*key)
              .agg(F.array_sort(F.collect_list(F.struct("polygon_id", "nta_name", "parts")))
                   .alias("candidates")))
-    return _settle_clean_cells(cells, cell_size)
-
-
-def _all_edges(candidates: Column) -> Column:
-    return F.flatten(F.transform(candidates, lambda c: F.flatten(F.transform(
-        c["parts"], lambda p: F.concat(p["outer"], F.flatten(p["holes"]))))))
-
+    return cells.select(
+        "level", "cx", "cy", F.when(~F.col("clear"), F.col("candidates")).alias("candidates"),
+        F.when(F.col("clear"), containing_name(F.col("candidates"), F.col("mid_x"), F.col("mid_y")))
+        .alias("settled_name")).where("candidates IS NOT NULL OR settled_name IS NOT NULL")
 
-def _settle_clean_cells(cells: DataFrame, cell_size: float) -> DataFrame:
-    """Answer once for every cell that no polygon edge touches.
 
-    If no candidate edge's bounding box meets the closed cell, no boundary
-    passes through the cell, so every point in it has the same containing
-    polygon as the cell's center.  Such cells carry ``settled`` true and
-    that answer in ``settled_name`` and drop their candidate lists, so the
-    index holds edges only for cells a boundary crosses; only points in those
-    cells run the crossing test.  The test is conservative: a cell wrongly
-    judged touched only loses the shortcut.
-    """
-    x0, y0 = F.col("cx") * F.lit(cell_size), F.col("cy") * F.lit(cell_size)
-    x1, y1 = x0 + F.lit(cell_size), y0 + F.lit(cell_size)
-    touched = F.exists(_all_edges(F.col("candidates")), lambda e: (
-        (F.greatest(e["x1"], e["x2"]) >= x0) & (F.least(e["x1"], e["x2"]) <= x1)
-        & (F.greatest(e["y1"], e["y2"]) >= y0) & (F.least(e["y1"], e["y2"]) <= y1)))
-    center_x, center_y = x0 + F.lit(cell_size / 2), y0 + F.lit(cell_size / 2)
-    return cells.select(
-        "cx", "cy", F.when(touched, F.col("candidates")).alias("candidates"),
-        (~touched).alias("settled"),
-        F.when(~touched, containing_name(F.col("candidates"), center_x, center_y))
-        .alias("settled_name"))
+def _levels(vertices: DataFrame, cell_size: float) -> int:
+    """Levels until one cell is as wide as the whole layer."""
+    extent = vertices.agg(F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))).first()[0] or 0.0
+    levels = 1
+    while cell_size * 4 ** levels < extent:
+        levels += 1
+    return levels
 
 
 def _cross_product(e: Column, x: Column, y: Column) -> Column:
@@ -184,6 +206,10 @@ def saved_cell_index(vertices: DataFrame, cell_size: float) -> DataFrame:
     of the session over the same polygon files, as long as their sizes and
     modification times stay the same.
     """
+    return vertices.sparkSession.read.parquet(_saved_index_path(vertices, cell_size))
+
+
+def _saved_index_path(vertices: DataFrame, cell_size: float) -> str:
     spark = vertices.sparkSession
     files = () if not vertices.inputFiles() else tuple(sorted(map(tuple, vertices.select(
         "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct().collect())))
@@ -191,28 +217,41 @@ def saved_cell_index(vertices: DataFrame, cell_size: float) -> DataFrame:
     path = _SAVED_INDEXES.get(key) if key[1] else None
     if path is None:
         path = new_output_dir(spark, "cell_index")
-        cell_index(vertices, cell_size).write.parquet(path)
+        cell_index(vertices, cell_size).write.partitionBy("level").parquet(path)
         if key[1]:
             _SAVED_INDEXES[key] = path
-    return spark.read.parquet(path)
+    return path
 
 
 def assign_neighborhood(points: DataFrame, vertices: DataFrame, x: str = "x", y: str = "y",
                         out: str = "neighborhood", cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """Left join of points to the polygon containing them; one output row per input row.
 
-    The cell index is built once per session (``saved_cell_index``).  Spark
-    broadcasts it when its size in bytes allows, and otherwise shuffles both
-    sides on the cell, splitting a cell that holds a large share of the points.
+    The cell index is built once per session (``saved_cell_index``).  A point
+    looks up its cell on each level that holds any and finds at most one.
+    Spark broadcasts a level when its size in bytes allows, and otherwise
+    shuffles both sides on the cell, splitting a cell that holds a large share
+    of the points.  Only level 0 carries edges; the others stay small.
     """
-    side = saved_cell_index(vertices, cell_size)
-    keyed = points.withColumns({
+    path = _saved_index_path(vertices, cell_size)
+    spark = points.sparkSession
+    levels = sorted(r["level"] for r in spark.read.parquet(path).select("level").distinct().collect())
+    found = points.withColumns({
         "_cx": F.floor(F.col(x) / cell_size).cast("long"),
-        "_cy": F.floor(F.col(y) / cell_size).cast("long")})
-    joined = keyed.join(side, (keyed["_cx"] == side["cx"]) & (keyed["_cy"] == side["cy"]), "left")
-    named = joined.withColumn(out, F.when(F.col("settled"), F.col("settled_name"))
-                              .otherwise(containing_name(F.col("candidates"), F.col(x), F.col(y))))
-    return named.select(*points.columns, out)
+        "_cy": F.floor(F.col(y) / cell_size).cast("long"),
+        "_settled": F.lit(None).cast("string")})
+    kept = list(found.columns)
+    for level in reversed(levels):
+        carried = ["candidates"] if level == 0 else []
+        side = spark.read.parquet(f"{path}/level={level}").select("cx", "cy", "settled_name", *carried).toDF(
+            "_at_x", "_at_y", "_name", *[f"_{c}" for c in carried])
+        found = found.join(side, (F.shiftright("_cx", 2 * level) == F.col("_at_x"))
+                           & (F.shiftright("_cy", 2 * level) == F.col("_at_y")), "left").withColumn(
+            "_settled", F.coalesce("_settled", "_name")).select(*kept, *[f"_{c}" for c in carried])
+    name = F.col("_settled")
+    if 0 in levels:
+        name = F.coalesce(name, containing_name(F.col("_candidates"), F.col(x), F.col(y)))
+    return found.withColumn(out, name).select(*points.columns, out)
 
 
 def _distance(e: Column, x: Column, y: Column) -> Column:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
 
-from blotter.operators.spatial import assign_neighborhood, polygon_bounds, polygon_layer
+from blotter.operators.spatial import assign_neighborhood, cell_index, polygon_bounds, polygon_layer
 
 # Made-up polygons: a square with a square hole, and a triangle overlapping it.
 SQUARE = [(0, 0), (10, 0), (10, 10), (0, 10), (0, 0)]
@@ -96,3 +99,49 @@ def test_cell_index_is_saved_once_per_session(spark):
     assert first.inputFiles() == again.inputFiles()
     other = saved_cell_index(vertices, 4321.0)
     assert other.inputFiles() != first.inputFiles()
+
+
+def _holds(rings, x, y):
+    """Even-odd rule over all rings, one edge at a time."""
+    inside = False
+    for ring in rings:
+        for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+            if (y1 > y) != (y2 > y) and x < x1 + (y - y1) * (x2 - x1) / (y2 - y1):
+                inside = not inside
+    return inside
+
+
+def test_large_ragged_polygons_match_a_plain_crossing_count(spark):
+    # Made-up star shapes, one with a hole, up to 300 cells wide and partly at negative coordinates.
+    rng = random.Random(5)
+
+    def star(cx, cy, radius, corners):
+        turns = [2 * math.pi * i / corners for i in range(corners)]
+        ring = [(cx + radius * rng.uniform(0.5, 1) * math.cos(t), cy + radius * rng.uniform(0.5, 1) * math.sin(t))
+                for t in turns]
+        return ring + ring[:1]
+
+    shapes = {"A": [star(0, 0, 150, 40), star(0, 0, 40, 9)], "B": [star(90, 60, 150, 5)], "C": [star(-170, 80, 30, 200)]}
+    rows = [(pid, f"C{pid}", name, "Borough", 0, ring, seq, *point) for pid, (name, rings) in enumerate(shapes.items())
+            for ring, points in enumerate(rings) for seq, point in enumerate(points)]
+    layer = spark.createDataFrame(rows, "polygon_id long, nta_code string, nta_name string, boro_name string, "
+                                        "part int, ring int, seq int, x double, y double")
+    places = [(rng.uniform(-250, 250), rng.uniform(-250, 250)) for _ in range(4000)]
+    want = {p: next((name for name, rings in shapes.items() if _holds(rings, *p)), None) for p in places}
+    got = assign_neighborhood(spark.createDataFrame(places, "x double, y double"), layer, cell_size=1.0).collect()
+    assert len(got) == len(places) and set(want.values()) == {None, "A", "B", "C"}
+    assert {(r.x, r.y): r.neighborhood for r in got} == want
+
+
+def test_index_grows_with_the_border_and_not_with_the_area(spark):
+    def cells(side):
+        # A made-up diamond, so that its long edges cross many cells.
+        ring = [(0.5, side), (side, 0.5), (2 * side, side), (side, 2 * side), (0.5, side)]
+        rows = [(0, "C0", "Diamond", "Borough", 0, 0, seq, float(x), float(y)) for seq, (x, y) in enumerate(ring)]
+        return cell_index(spark.createDataFrame(
+            rows, "polygon_id long, nta_code string, nta_name string, boro_name string, part int, ring int, seq int, "
+                  "x double, y double"), 1.0).count()
+
+    small, large = cells(100), cells(400)
+    assert 3 < large / small < 5
+    assert large < 16 * 4 * 400

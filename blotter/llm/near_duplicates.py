@@ -35,6 +35,7 @@ BANDS, ROWS = 40, 6
 REGISTERS = BANDS * ROWS
 MANTISSA = 10                  # bits kept below the leading one
 DRAWN = 3                      # further sets that a split bucket is compared with
+PART = 1_000                   # sets of a bucket that one task compares with those drawn
 BLOCK = 100_000                # word runs in a block of sets; a set counts for at least SET
 SET = 300
 CHANCE = 0.169919487159739     # share of 2 ** -MANTISSA at which registers of disjoint, equally large sets agree
@@ -277,8 +278,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     sets = saved(sketches.where("n > 0").groupBy("low", "high", "n").agg(
         F.min("id").alias("id"), F.first("registers").alias("registers")), "distinct_sets")
     buckets = _bucketed(sets)
-    frequent = saved(buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket"),
-                     "shared_buckets")
+    frequent = saved(buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "shared_buckets")
     shared = saved(buckets.join(frequent, "bucket"), "bucket_members")
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -298,21 +298,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     for turns in ([None], range(DRAWN)):
         # Sets of different size are never similar enough, whatever they share.
         fits = F.least("na", "nb") >= threshold * F.greatest("na", "nb")
-        one = members.select("bucket", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-        two = members.select("bucket", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
+        parts = F.ceil(F.col("size") / PART)
+        one = members.select("bucket", "size", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
+        two = members.select("bucket", F.pmod(F.xxhash64("id"), parts).alias("part"),
+                             F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
         center = F.struct("a", "na", "ca")
-        one = one.groupBy("bucket").agg(F.array_distinct(F.array(*[
+        one = one.groupBy("bucket", "size").agg(F.array_distinct(F.array(*[
             F.min_by(center, F.col("a") if t is None else F.xxhash64("a", F.lit(t))) for t in turns])).alias("c"))
-        one = one.select("bucket", F.explode("c").alias("c")).select("bucket", "c.*")
-        pairs = one.join(two, "bucket").where((F.col("ca") != F.col("cb")) & fits).select(
+        # A large bucket is dealt over several tasks, and each gets the few sets to compare with.
+        one = one.select("bucket", "c", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("part"))
+        one = one.select("bucket", "part", F.explode("c").alias("c")).select("bucket", "part", "c.*")
+        pairs = one.join(two, ["bucket", "part"]).where((F.col("ca") != F.col("cb")) & fits).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         new = saved(_linked(saved(_likely(pairs, sets, threshold), "near_pairs"), full, threshold), "new_links")
         found = joined(new)
         members = saved(shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")),
                         "bucket_components")
-        split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                              F.count("*").alias("size"))
-        members = saved(members.join(saved(split.where("low < high").select("bucket", "size"), "split_buckets"), "bucket"),
+        split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        members = saved(members.join(saved(split.where("low < high").select("bucket"), "split_buckets"), "bucket"),
                         "split_members")
     found = joined(_links_across(members, sets, full, threshold))
     classes = sets.join(found, "id", "left").select("low", "high", "n", F.coalesce("component", "id").alias("component_id"))

@@ -7,7 +7,27 @@ its input split, not a re-run of the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+OPEN_FILES = 64                      # folders that a task writes to at once
+OPEN_FILE_BYTES = 8 * 1024 * 1024    # row group of each of these files
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Holds a session setting while a table is written."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def write_sorted(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
@@ -90,7 +110,10 @@ def write_partitioned(df: DataFrame, path: str, partitions: dict, rebalance: boo
     lands on one task.  Without it the write is narrow: each task writes its
     own rows into every folder they touch, which suits outputs that are many
     times their input per folder (such as one row per checked cell), where a
-    shuffle would cost more than the extra files.  ``max_records_per_file``
+    shuffle would cost more than the extra files.  A task then keeps one file
+    open per folder, for up to ``OPEN_FILES`` folders, instead of sorting its
+    rows by folder, which would spill many times its input.  Their row groups
+    are small, so that all of them fit in memory.  ``max_records_per_file``
     bounds the size of one file either way.
     """
     names = list(partitions)
@@ -98,7 +121,12 @@ def write_partitioned(df: DataFrame, path: str, partitions: dict, rebalance: boo
     staged = df.select("*", *copies)
     if rebalance:
         staged = staged.hint("rebalance", *names)
-    (staged.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
-     .partitionBy(*names).parquet(path))
+    writer = (staged.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
+              .partitionBy(*names))
+    if rebalance:
+        writer.parquet(path)
+    else:
+        with _setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+            writer.option("parquet.block.size", OPEN_FILE_BYTES).parquet(path)
     back = df.sparkSession.read.schema(staged.schema).option("basePath", path).parquet(path)
     return back.select(*df.columns)

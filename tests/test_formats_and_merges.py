@@ -7,10 +7,11 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter, functions as F
 
 from blotter.operators.dedupe import first_rows, latest_versions, repeated_keys
 from blotter.sources.count_files import read_count_lines, split_last, write_count_lines
+from blotter.sources.sinks import write_partitioned
 from blotter.sources.slices import repair_slice_lines
 from blotter.sources.store import merge_into
 from blotter.sources.tables import COMPLAINT_SCHEMA
@@ -169,3 +170,14 @@ def test_a_key_holding_a_third_of_the_rows(spark):
     assert latest.pd_desc == max(f"DETAIL {i}" for i in hot_ids)
     counts = {(r.column_name, r.status): r.n for r in status_counts(rows).collect()}
     assert counts[("rpt_dt", "VALID")] == 1200
+
+
+def test_narrow_writes_keep_a_file_open_per_folder(spark, tmp_path, monkeypatch):
+    """Without the setting, every task sorts its rows by folder before it writes them."""
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: seen.append(int(spark.conf.get(name))) or write(self, *a, **k))
+    before = spark.conf.get(name)
+    rows = spark.range(200).selectExpr("id", "id % 22 AS folder")
+    saved = write_partitioned(rows, str(tmp_path / "out"), {"folder": F.col("folder")}, rebalance=False)
+    assert seen[0] >= 22 and spark.conf.get(name) == before
+    assert sorted(map(tuple, saved.collect())) == [(i, i % 22) for i in range(200)]

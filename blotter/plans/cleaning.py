@@ -18,10 +18,14 @@ from blotter.sources import tables
 from blotter.sources.sinks import write_table
 
 
-def without_bad_values(raw: DataFrame) -> DataFrame:
-    """Typed complaints in which every value that fails its quality rule is NULL."""
-    rules = complaint_rules()
-    checked = with_parts(raw).select("cmplnt_num", *[F.when(r.status() == VALID, F.col(r.column)).alias(r.column) for r in rules])
+def valid_texts(raw: DataFrame) -> DataFrame:
+    """Raw complaints in which every text that fails its quality rule is NULL."""
+    return with_parts(raw).select(
+        "cmplnt_num", *[F.when(r.status() == VALID, F.col(r.column)).alias(r.column) for r in complaint_rules()])
+
+
+def typed_valid(checked: DataFrame) -> DataFrame:
+    """Typed complaints from ``valid_texts``; what was removed stays NULL."""
     typed = normalize_complaints(checked)
     texts = [name for name, kind in typed.dtypes if kind == "string" and name != "complaint_id"]
     # A valid text is never empty, so empty text stands for a value that was removed.
@@ -40,11 +44,12 @@ def cleaned_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the clean current complaints and, apart from them, the unusable ones with raw values and reason.
 
     A complaint without a valid report date or level is unusable.  The folder
-    holds ``current`` (latest versions), ``cleaned`` and ``quarantine``.
+    holds ``current`` (latest versions), ``valid`` (their valid texts), ``cleaned`` and ``quarantine``.
+    The valid texts are saved because each is read several times below, and would be checked anew each time.
     """
     folder = new_output_dir(spark, "cleaned_complaints")
     current = write_table(latest_versions(tables.spread(tables.complaints(spark, data_dir))), os.path.join(folder, "current"))
-    clean = without_bad_values(current)
+    clean = typed_valid(write_table(valid_texts(current), os.path.join(folder, "valid")))
     reason = F.concat_ws(", ", F.when(F.col("report_date").isNull(), "no valid report date"),
                          F.when(F.col("level").isNull(), "no valid level"))
     unusable = clean.select(F.col("complaint_id").alias("cmplnt_num"), reason.alias("reason")).where("reason != ''")

@@ -64,3 +64,17 @@ def test_cleaned_and_quarantined_complaints_are_all_complaints(spark):
     kept = clean.select(F.col("complaint_id").alias("cmplnt_num")).unionByName(aside.select("cmplnt_num"))
     assert aside.where("reason = ''").count() == 0 < aside.count()
     assert kept.count() == numbers.count() == kept.distinct().count()
+
+
+def test_rules_are_applied_once_to_saved_texts(spark, tmp_path, monkeypatch):
+    """Made-up complaints; typing, quarantine and neighborhoods all read the texts that passed."""
+    row = dict.fromkeys(cleaning.tables.COMPLAINT_COLUMNS) | {"cmplnt_num": "1", "rpt_dt": "02/03/2012", "boro_nm": "NOWHERE"}
+    made = spark.createDataFrame([tuple(row.values())], cleaning.tables.COMPLAINT_SCHEMA)
+    corners = spark.createDataFrame([(1, "Q", "Hill", 4, "Queens", "081", 1.0, 1.0, 0, 0, i, x, y) for i, (x, y) in enumerate(
+        [(0.0, 0.0), (9.0, 0.0), (9.0, 9.0), (0.0, 0.0)])], cleaning.tables.VERTEX_SCHEMA)
+    made.write.parquet(str(tmp_path / "complaints.parquet"))
+    corners.write.parquet(str(tmp_path / "nta_vertices.parquet"))
+    monkeypatch.setattr(cleaning, "new_output_dir", lambda *a: str(tmp_path / "out"))
+    assert cleaning.cleaned_complaints(spark, str(tmp_path)).count() == 0
+    saved = spark.read.parquet(str(tmp_path / "out" / "valid")).first()
+    assert (saved.cmplnt_num, saved.rpt_dt, saved.boro_nm) == ("1", "02/03/2012", None)

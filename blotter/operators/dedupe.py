@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from blotter.functions.parsing import mdy_date
+from blotter.session import new_output_dir
+from blotter.sources.sinks import write_table
 
 
 def latest_versions(raw: DataFrame, key: str = "cmplnt_num") -> DataFrame:
@@ -16,11 +18,19 @@ def latest_versions(raw: DataFrame, key: str = "cmplnt_num") -> DataFrame:
     every task before the shuffle (a key repeated on many rows is reduced
     where it lies), and merging the same rows in any order or batches gives
     the same table.
+
+    Spark sorts whole rows for such a maximum.  So numbers are counted first, and
+    only rows of those that repeat take part; all others pass as they are.
+    The repeated numbers are saved, which tells Spark whether they are few enough to broadcast.
     """
+    counts = raw.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_rows"))
+    repeated = write_table(counts.where("_rows > 1").select("_key"), new_output_dir(raw.sparkSession, "repeated_numbers"))
+    same = F.col(key).eqNullSafe(F.col("_key"))
     others = [c for c in raw.columns if c != key]
     ranked = F.struct(mdy_date("rpt_dt").alias("_rank"), *[F.col(c) for c in others])
-    best = raw.groupBy(key).agg(F.max(ranked).alias("_best"))
-    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in others])
+    best = raw.join(repeated, same, "left_semi").groupBy(key).agg(F.max(ranked).alias("_best"))
+    return raw.join(repeated, same, "left_anti").select(key, *others).unionByName(
+        best.select(key, *[F.col(f"_best.{c}").alias(c) for c in others]))
 
 
 def repeated_keys(raw: DataFrame, key: str = "cmplnt_num") -> DataFrame:

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import DataFrameWriter, functions as F
 
+from blotter.operators import dedupe
 from blotter.operators.dedupe import first_rows, latest_versions, repeated_keys
 from blotter.sources.count_files import read_count_lines, split_last, write_count_lines
 from blotter.sources.sinks import write_partitioned
@@ -90,6 +91,22 @@ def test_latest_versions_merge_in_any_order_and_batches(spark):
         assert {tuple(r) for r in current.collect()} == whole
 
 
+def test_only_repeated_numbers_are_ranked(spark, monkeypatch):
+    """Ranking sorts whole rows, so a complaint with a single row must not take part."""
+    rows = [complaint(str(n), f"1/{n}/2010", "ONCE") for n in range(1, 20)] + [
+        complaint("20", "1/5/2010", "OLD"), complaint("20", "2/5/2010", "NEW"), complaint(None, "1/1/2010", "A"), complaint(None, "1/2/2010", "B")]
+    ranked = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        ranked.add(1)
+        return text
+
+    monkeypatch.setattr(dedupe, "mdy_date", lambda c: F.to_date(F.udf(counted)(c), "M/d/yyyy"))
+    latest = latest_versions(spark.createDataFrame(rows, COMPLAINT_SCHEMA)).collect()
+    assert {(r.cmplnt_num, r.pd_desc) for r in latest} == {(str(n), "ONCE") for n in range(1, 20)} | {("20", "NEW"), (None, "B")}
+    assert len(latest) == 21 and ranked.value == 4
+
+
 def test_repeated_keys_count_versions(spark):
     rows = [complaint("1", "1/5/2010", "A"), complaint("1", "1/5/2010", "A"),
             complaint("1", "1/5/2010", None), complaint("2", "1/1/2011", "B")]

@@ -22,7 +22,9 @@ from blotter.functions.parsing import mdy_date, text_key
 from blotter.operators.dedupe import latest_versions, repeated_keys
 from blotter.plans.common import LEVEL_SQL, mdy_sql
 from blotter.plans.quality import CURRENT_COMPLAINTS_SQL
+from blotter.session import new_output_dir
 from blotter.sources import tables
+from blotter.sources.sinks import write_table
 from blotter.sources.store import complete_layers, live_layers, write_layer
 from blotter.sources.tables import COMPLAINT_COLUMNS
 from blotter.streaming.store import newest, newest_path
@@ -44,23 +46,29 @@ def _version() -> Column:
     return F.struct(mdy_date("rpt_dt").alias("reported"), *[c for c in COMPLAINT_COLUMNS if c != KEY])
 
 
-def stored_complaints(spark: SparkSession, store: str, only: DataFrame | None = None) -> DataFrame | None:
-    """Current version of every stored complaint, or of those whose numbers are in ``only``."""
+def stored_rows(spark: SparkSession, store: str) -> DataFrame | None:
+    """All versions in the live layers."""
     layers = live_layers(spark, f"{store}/complaints")
     if not layers:
         return None
-    rows = spark.read.parquet(*[f"{store}/complaints/layer={n}" for n in layers]).select(*COMPLAINT_COLUMNS)
-    return latest_versions(rows if only is None else rows.join(only.select(KEY), KEY, "left_semi"))
+    return spark.read.parquet(*[f"{store}/complaints/layer={n}" for n in layers]).select(*COMPLAINT_COLUMNS)
 
 
 def changes(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The rows of ``batch`` that are newer than what is stored, with the group ``was`` that each leaves."""
-    new = latest_versions(batch)
+    """The rows of ``batch`` that are newer than all versions in ``stored``, with the group ``was`` that each leaves.
+
+    Only complaints on both sides are compared.  Their numbers are found first
+    and saved, so that the others are neither shuffled nor sorted.
+    """
+    new, first = latest_versions(batch), F.lit(None).cast(GROUP).alias("was")
     if stored is None:
-        return new.withColumn("was", F.lit(None).cast(GROUP))
-    old = stored.select(KEY, _version().alias("old"), counted_group().alias("was"))
-    found = new.withColumn("new", _version()).join(old, KEY, "left")
-    return found.where("old IS NULL OR new > old").select(*new.columns, "was")
+        return new.select("*", first)
+    known = write_table(stored.select(KEY).join(batch.select(KEY), KEY, "left_semi").distinct(),
+                        new_output_dir(batch.sparkSession, "known_numbers"))
+    old = latest_versions(stored.join(known, KEY, "left_semi")).select(KEY, _version().alias("old"), counted_group().alias("was"))
+    again = new.join(known, KEY, "left_semi").withColumn("new", _version()).join(old, KEY)
+    return new.join(known, KEY, "left_anti").select("*", first).unionByName(
+        again.where("new > old").select(*new.columns, "was"))
 
 
 def bring_up_to_date(spark: SparkSession, store: str) -> DataFrame:
@@ -86,10 +94,10 @@ def refresh_counts(batch: DataFrame, store: str, compact_after: int = 8) -> Data
     spark = batch.sparkSession
     root = f"{store}/complaints"
     first = not live_layers(spark, root)
-    changed = changes(batch, stored_complaints(spark, store, only=batch))
+    changed = changes(batch, stored_rows(spark, store))
     write_layer(spark, root, changed.withColumn("change", F.lit(True)), base=first)
     if len(live_layers(spark, root)) > compact_after:
-        whole = stored_complaints(spark, store).withColumns({"was": F.lit(None).cast(GROUP), "change": F.lit(False)})
+        whole = latest_versions(stored_rows(spark, store)).withColumns({"was": F.lit(None).cast(GROUP), "change": F.lit(False)})
         write_layer(spark, root, whole, base=True)
     return bring_up_to_date(spark, store)
 
